@@ -21,9 +21,16 @@ from accesslens.functions.time import (
     week_monday,
 )
 
-ROWS = F.count(F.lit(1))
-DENIED = F.col("result") == 0
-ALLOWED = F.col("result") == 1
+def rows() -> Column:
+    """Number of rows in the group."""
+    return F.count(F.lit(1))
+
+def denied() -> Column:
+    return F.col("result") == 0
+
+def allowed() -> Column:
+    return F.col("result") == 1
+
 
 
 def with_event_ts(df: DataFrame, name: str = "event_ts") -> DataFrame:
@@ -53,7 +60,7 @@ def after_hours_access(enriched: DataFrame) -> DataFrame:
     after = dow.isin(1, 7) | (hour < 7) | (hour >= 19)
     return (
         base.groupBy("user", "db_name", "table_name")
-        .agg(count_when(after).alias("after_hours"), ROWS.alias("total"))
+        .agg(count_when(after).alias("after_hours"), rows().alias("total"))
         .where(F.col("after_hours") > 0)
     )
 
@@ -62,7 +69,7 @@ def audit_dedup(audit: DataFrame) -> DataFrame:
     """One row per event id: how often and when it arrived, and its earliest copy."""
     earliest = F.min_by(F.struct("evtTime", "user", "resource_path", "access", "result"), F.col("logged_at"))
     return audit.groupBy("event_id").agg(
-        ROWS.alias("copies"),
+        rows().alias("copies"),
         F.min("logged_at").alias("first_logged_at"),
         F.max("logged_at").alias("last_logged_at"),
         earliest.alias("_e"),
@@ -75,7 +82,7 @@ def client_ip_spread(audit: DataFrame) -> DataFrame:
     Pre-aggregates per (user, address) so a heavy user moves one row per
     address through the second shuffle.
     """
-    per_ip = audit.where(F.col("user").isNotNull()).groupBy("user", "cliIP").agg(ROWS.alias("n"))
+    per_ip = audit.where(F.col("user").isNotNull()).groupBy("user", "cliIP").agg(rows().alias("n"))
     top = F.min(F.when(F.col("cliIP").isNotNull(), F.struct((-F.col("n")).alias("neg"), F.col("cliIP"))))
     return (
         per_ip.groupBy("user")
@@ -95,9 +102,9 @@ def daily_active_users(audit: DataFrame) -> DataFrame:
     base = with_event_ts(audit).where(F.col("event_ts").isNotNull())
     return base.groupBy(utc_date(F.col("event_ts")).alias("day")).agg(
         F.count_distinct("user").alias("active_users"),
-        ROWS.alias("records"),
-        count_when(DENIED).alias("denied"),
-        F.count_distinct(F.when(DENIED, F.col("user"))).alias("denied_users"),
+        rows().alias("records"),
+        count_when(denied()).alias("denied"),
+        F.count_distinct(F.when(denied(), F.col("user"))).alias("denied_users"),
     )
 
 
@@ -106,10 +113,10 @@ def denied_access_summary(enriched: DataFrame) -> DataFrame:
     return (
         enriched.groupBy("user", "db_name", "table_name")
         .agg(
-            count_when(DENIED).alias("denied"),
-            ROWS.alias("total"),
-            F.min(F.when(DENIED, F.col("evtTime"))).alias("first_denied"),
-            F.max(F.when(DENIED, F.col("evtTime"))).alias("last_denied"),
+            count_when(denied()).alias("denied"),
+            rows().alias("total"),
+            F.min(F.when(denied(), F.col("evtTime"))).alias("first_denied"),
+            F.max(F.when(denied(), F.col("evtTime"))).alias("last_denied"),
         )
         .where(F.col("denied") > 0)
     )
@@ -130,12 +137,12 @@ def denied_then_allowed(enriched: DataFrame, within_minutes: int = 10) -> DataFr
     base = with_event_ts(
         enriched.where(F.col("user").isNotNull() & F.col("table_name").isNotNull() & F.col("evtTime").isNotNull())
     )
-    denials = base.groupBy(*keys).agg(count_when(DENIED).alias("denials"))
+    denials = base.groupBy(*keys).agg(count_when(denied()).alias("denials"))
     points = (
         base.where(F.col("event_ts").isNotNull())
         .withColumn("_us", F.unix_micros("event_ts"))
         .groupBy(*keys, "_us")
-        .agg(count_when(DENIED).alias("_nd"), count_when(ALLOWED).alias("_na"))
+        .agg(count_when(denied()).alias("_nd"), count_when(allowed()).alias("_na"))
     )
     bucket = F.floor(F.col("_us") / F.lit(width))
     den = points.where(F.col("_nd") > 0).select(*keys, "_us", bucket.alias("_b"), "_nd", F.lit(0).alias("_ok"))
@@ -159,8 +166,8 @@ def distinct_users_per_table(enriched: DataFrame) -> DataFrame:
     """Exact distinct users (and denied users) per database table."""
     return enriched.where(F.col("table_name").isNotNull()).groupBy("db_name", "table_name").agg(
         F.count_distinct("user").alias("users"),
-        ROWS.alias("records"),
-        F.count_distinct(F.when(DENIED, F.col("user"))).alias("denied_users"),
+        rows().alias("records"),
+        F.count_distinct(F.when(denied(), F.col("user"))).alias("denied_users"),
     )
 
 
@@ -171,7 +178,7 @@ def dormant_users(audit: DataFrame, silent_days: int = 7) -> DataFrame:
     )
     end = base.agg(F.max("event_ts")).scalar()
     per_user = base.groupBy("user").agg(
-        F.min("event_ts").alias("first_seen"), F.max("event_ts").alias("last_seen"), ROWS.alias("records")
+        F.min("event_ts").alias("first_seen"), F.max("event_ts").alias("last_seen"), rows().alias("records")
     )
     return per_user.where(F.col("last_seen") < end - F.expr(f"INTERVAL {int(silent_days)} DAYS"))
 
@@ -180,9 +187,9 @@ def hourly_access_rates(audit: DataFrame) -> DataFrame:
     """Records per UTC hour of event time, split by decision, with distinct users."""
     base = with_event_ts(audit).where(F.col("event_ts").isNotNull())
     return base.groupBy(utc_hour(F.col("event_ts")).alias("hour")).agg(
-        ROWS.alias("records"),
-        count_when(ALLOWED).alias("allowed"),
-        count_when(DENIED).alias("denied"),
+        rows().alias("records"),
+        count_when(allowed()).alias("allowed"),
+        count_when(denied()).alias("denied"),
         F.count_distinct("user").alias("users"),
     )
 
@@ -191,7 +198,7 @@ def hourly_table_access(enriched: DataFrame) -> DataFrame:
     """Accesses per database table per UTC hour of event time."""
     base = with_event_ts(enriched.where(F.col("table_name").isNotNull())).where(F.col("event_ts").isNotNull())
     return base.groupBy("db_name", "table_name", utc_hour(F.col("event_ts")).alias("hour")).agg(
-        ROWS.alias("records"), F.count_distinct("user").alias("users"), count_when(DENIED).alias("denied")
+        rows().alias("records"), F.count_distinct("user").alias("users"), count_when(denied()).alias("denied")
     )
 
 
@@ -200,7 +207,7 @@ def late_arrivals(audit: DataFrame, late_seconds: int = 3600) -> DataFrame:
     lag = seconds_between(F.col("logged_at"), parse_event_time(F.col("evtTime")))
     base = audit.select("agentHost", utc_date(F.col("logged_at")).alias("arrival_day"), lag.alias("_lag"))
     return base.groupBy("agentHost", "arrival_day").agg(
-        ROWS.alias("records"),
+        rows().alias("records"),
         count_when(F.col("_lag") > late_seconds).alias("late"),
         F.max("_lag").alias("max_lag_seconds"),
     )
@@ -213,8 +220,8 @@ def new_access_pairs_daily(enriched: DataFrame) -> DataFrame:
         enriched.where(F.col("user").isNotNull() & F.col("table_name").isNotNull() & F.col("evtTime").isNotNull())
     ).where(F.col("event_ts").isNotNull())
     pair_days = base.select(*keys, utc_date(F.col("event_ts")).alias("day")).distinct()
-    first = pair_days.groupBy(*keys).agg(F.min("day").alias("day")).groupBy("day").agg(ROWS.alias("new_pairs"))
-    active = pair_days.groupBy("day").agg(ROWS.alias("active_pairs"))
+    first = pair_days.groupBy(*keys).agg(F.min("day").alias("day")).groupBy("day").agg(rows().alias("new_pairs"))
+    active = pair_days.groupBy("day").agg(rows().alias("active_pairs"))
     return first.join(active, "day")
 
 
@@ -225,16 +232,16 @@ def partition_access_counts(enriched: DataFrame) -> DataFrame:
         F.col("partition").isNotNull()
     )
     return base.groupBy("db_name", "table_name", "partition").agg(
-        ROWS.alias("records"), count_when(is_write(F.col("access"))).alias("writes"), F.count_distinct("user").alias("users")
+        rows().alias("records"), count_when(is_write(F.col("access"))).alias("writes"), F.count_distinct("user").alias("users")
     )
 
 
 def policy_usage(audit: DataFrame) -> DataFrame:
     """How often each policy decided, allowed or denied, and for how many users."""
     return audit.groupBy("policy_id").agg(
-        ROWS.alias("records"),
-        count_when(ALLOWED).alias("allowed"),
-        count_when(DENIED).alias("denied"),
+        rows().alias("records"),
+        count_when(allowed()).alias("allowed"),
+        count_when(denied()).alias("denied"),
         F.count_distinct("user").alias("users"),
         F.min("evtTime").alias("first_event"),
         F.max("evtTime").alias("last_event"),
@@ -255,7 +262,7 @@ def statement_kind_counts(audit: DataFrame) -> DataFrame:
     """Mix of SQL statement kinds (first word of the statement) per user."""
     base = audit.where(F.col("req_data").isNotNull())
     return base.groupBy("user", statement_kind(F.col("req_data")).alias("kind")).agg(
-        ROWS.alias("statements"), count_when(DENIED).alias("denied"), F.max(F.length("req_data")).alias("max_length")
+        rows().alias("statements"), count_when(denied()).alias("denied"), F.max(F.length("req_data")).alias("max_length")
     )
 
 
@@ -280,7 +287,7 @@ def tagged_data_access(audit: DataFrame) -> DataFrame:
     tags = F.array_distinct(F.filter(F.col("tags"), lambda t: t.isNotNull()))
     base = audit.select(F.explode(tags).alias("tag"), "user", "result", "resource_path")
     return base.groupBy("tag", "user").agg(
-        ROWS.alias("records"), count_when(DENIED).alias("denied"), F.count_distinct("resource_path").alias("paths")
+        rows().alias("records"), count_when(denied()).alias("denied"), F.count_distinct("resource_path").alias("paths")
     )
 
 
@@ -289,7 +296,7 @@ def top_tables_per_user(enriched: DataFrame, top_n: int = 3) -> DataFrame:
     counts = (
         enriched.where(F.col("user").isNotNull() & F.col("table_name").isNotNull())
         .groupBy("user", "db_name", "table_name")
-        .agg(ROWS.alias("records"))
+        .agg(rows().alias("records"))
     )
     w = Window.partitionBy("user").orderBy(F.desc("records"), F.asc_nulls_last("db_name"), F.asc("table_name"))
     return (
@@ -310,7 +317,7 @@ def user_daily_volume_zscore(audit: DataFrame) -> DataFrame:
     base = with_event_ts(audit.where(F.col("user").isNotNull() & F.col("evtTime").isNotNull())).where(
         F.col("event_ts").isNotNull()
     )
-    daily = base.groupBy("user", utc_date(F.col("event_ts")).alias("day")).agg(ROWS.alias("records"))
+    daily = base.groupBy("user", utc_date(F.col("event_ts")).alias("day")).agg(rows().alias("records"))
     span = daily.agg((F.datediff(F.max("day"), F.min("day")) + 1).cast("bigint")).scalar()
     w = Window.partitionBy("user")
     s = F.sum("records").over(w)
@@ -334,7 +341,7 @@ def week_over_week_table_trend(enriched: DataFrame) -> DataFrame:
         F.col("event_ts").isNotNull()
     )
     weekly = base.groupBy("db_name", "table_name", week_monday(utc_date(F.col("event_ts"))).alias("week_start")).agg(
-        ROWS.alias("records")
+        rows().alias("records")
     )
     prev = weekly.select(
         F.col("db_name").alias("_db"),
@@ -356,7 +363,7 @@ def week_over_week_table_trend(enriched: DataFrame) -> DataFrame:
 def weighted_access_counts(enriched: DataFrame) -> DataFrame:
     """Per table: records and the folded accesses they stand for."""
     return enriched.groupBy("db_name", "table_name").agg(
-        ROWS.alias("records"),
+        rows().alias("records"),
         F.sum("event_count").alias("accesses"),
-        F.coalesce(F.sum(F.when(DENIED, F.col("event_count"))), F.lit(0)).alias("denied_accesses"),
+        F.coalesce(F.sum(F.when(denied(), F.col("event_count"))), F.lit(0)).alias("denied_accesses"),
     )

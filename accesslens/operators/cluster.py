@@ -6,13 +6,16 @@ filled measure struct under ``hadoop`` for their metric set.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from accesslens.functions.time import utc_date, utc_hour
 from accesslens.operators.columns import nested_field
 
-ROWS = F.count(F.lit(1))
+def rows() -> Column:
+    """Number of rows in the group."""
+    return F.count(F.lit(1))
+
 _MICROS_PER_MINUTE = 60_000_000
 
 
@@ -54,7 +57,7 @@ def application_usage_summary(metrics: DataFrame) -> DataFrame:
         _latest("queue").alias("queue"),
         F.min("ts").alias("first_seen"),
         F.max("ts").alias("last_seen"),
-        ROWS.alias("samples"),
+        rows().alias("samples"),
         F.max("mb").alias("peak_mb"),
         F.avg("mb").alias("avg_mb"),
         F.max("v_cores").alias("peak_vcores"),
@@ -67,7 +70,7 @@ def datanode_io_daily(metrics: DataFrame) -> DataFrame:
     dn = "hadoop.datanode."
     docs = of_dataset(metrics, "hadoop.datanode")
     return docs.groupBy(_host(docs).alias("host"), utc_date(F.col("ts")).alias("day")).agg(
-        ROWS.alias("samples"),
+        rows().alias("samples"),
         F.coalesce(F.sum(nested_field(docs, dn + "bytes_read", "bigint")), F.lit(0)).alias("bytes_read"),
         F.coalesce(F.sum(nested_field(docs, dn + "bytes_written", "bigint")), F.lit(0)).alias("bytes_written"),
         F.max(nested_field(docs, dn + "dfs_used_pct", "double")).alias("max_dfs_used_pct"),
@@ -81,7 +84,7 @@ def host_component_rolling_metrics(metrics: DataFrame, size: str = "1 hour", sli
     return (
         metrics.groupBy(_host(metrics).alias("host"), _dataset(metrics).alias("dataset"), w.alias("_w"))
         .agg(
-            ROWS.alias("docs"),
+            rows().alias("docs"),
             F.avg(nested_field(metrics, "hadoop.application.allocated.mb", "bigint")).alias("avg_allocated_mb"),
             F.avg(nested_field(metrics, "hadoop.application.allocated.v_cores", "bigint")).alias("avg_allocated_vcores"),
         )
@@ -115,7 +118,7 @@ def metric_reporting_gaps(metrics: DataFrame, gap_minutes: int = 60) -> DataFram
 def metrics_dedup(metrics: DataFrame, id_column: str = "doc_id") -> DataFrame:
     """Collapse documents equal in every column but the id (nulls equal, all levels)."""
     rest = [c for c in metrics.columns if c != id_column]
-    grouped = metrics.groupBy(*rest).agg(F.min(id_column).alias(id_column), ROWS.alias("copies"))
+    grouped = metrics.groupBy(*rest).agg(F.min(id_column).alias(id_column), rows().alias("copies"))
     return grouped.select(id_column, "copies", "ts", _host(grouped).alias("host"), _dataset(grouped).alias("dataset"))
 
 
@@ -124,7 +127,7 @@ def namenode_gc_hourly(metrics: DataFrame) -> DataFrame:
     nn = "hadoop.namenode."
     docs = of_dataset(metrics, "hadoop.namenode")
     return docs.groupBy(_host(docs).alias("host"), utc_hour(F.col("ts")).alias("hour")).agg(
-        ROWS.alias("samples"),
+        rows().alias("samples"),
         F.coalesce(F.sum(nested_field(docs, nn + "gc_time_ms", "bigint")), F.lit(0)).alias("gc_time_ms"),
         F.coalesce(F.sum(nested_field(docs, nn + "gc_count", "bigint")), F.lit(0)).alias("gc_count"),
         F.max(nested_field(docs, nn + "heap_used_mb", "bigint")).alias("max_heap_used_mb"),
@@ -137,7 +140,7 @@ def node_manager_load(metrics: DataFrame) -> DataFrame:
     nm = "hadoop.node_manager."
     docs = of_dataset(metrics, "hadoop.node_manager")
     return docs.groupBy(_host(docs).alias("host"), utc_hour(F.col("ts")).alias("hour")).agg(
-        ROWS.alias("samples"),
+        rows().alias("samples"),
         F.max(nested_field(docs, nm + "containers_running", "bigint")).alias("max_containers"),
         F.avg(nested_field(docs, nm + "allocated_mb", "bigint")).alias("avg_allocated_mb"),
         F.min(nested_field(docs, nm + "available_mb", "bigint")).alias("min_available_mb"),
@@ -152,7 +155,7 @@ def queue_usage_hourly(metrics: DataFrame) -> DataFrame:
         nested_field(docs, app + "queue", "string").alias("queue"), utc_hour(F.col("ts")).alias("hour")
     ).agg(
         F.count_distinct(nested_field(docs, app + "id", "string")).alias("apps"),
-        ROWS.alias("samples"),
+        rows().alias("samples"),
         F.avg(nested_field(docs, app + "allocated.mb", "bigint")).alias("avg_mb"),
         F.avg(nested_field(docs, app + "allocated.v_cores", "bigint")).alias("avg_vcores"),
     )
@@ -161,10 +164,10 @@ def queue_usage_hourly(metrics: DataFrame) -> DataFrame:
 def host_coverage(metrics: DataFrame, logs: DataFrame) -> DataFrame:
     """Hosts seen in metrics, logs or both, with document counts (per-host rows only meet)."""
     m = metrics.select(_host(metrics).alias("host"), "ts").where(F.col("host").isNotNull()).groupBy("host").agg(
-        ROWS.alias("metric_docs"), F.min("ts").alias("first_metric"), F.max("ts").alias("last_metric")
+        rows().alias("metric_docs"), F.min("ts").alias("first_metric"), F.max("ts").alias("last_metric")
     )
     lg = logs.select(_host(logs).alias("host")).where(F.col("host").isNotNull()).groupBy("host").agg(
-        ROWS.alias("log_docs")
+        rows().alias("log_docs")
     )
     return m.join(lg, "host", "full").select(
         "host",

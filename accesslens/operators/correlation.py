@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from accesslens.functions.time import parse_event_time, utc_hour
 from accesslens.operators.columns import nested_field
 from accesslens.operators.logs import jvm_pauses
 
-ROWS = F.count(F.lit(1))
+def rows() -> Column:
+    """Number of rows in the group."""
+    return F.count(F.lit(1))
+
 _BUCKET_MICROS = 60_000_000
 
 
@@ -19,7 +22,7 @@ def _audit_hours(audit: DataFrame) -> DataFrame:
         audit.select(utc_hour(ts).alias("hour"), "result")
         .where(F.col("hour").isNotNull())
         .groupBy("hour")
-        .agg(ROWS.alias("records"), F.count_if(F.col("result") == 0).alias("denials"))
+        .agg(rows().alias("records"), F.count_if(F.col("result") == 0).alias("denials"))
     )
 
 
@@ -42,7 +45,7 @@ def gc_pause_vs_denials(logs: DataFrame, audit: DataFrame) -> DataFrame:
     pauses = (
         jvm_pauses(logs)
         .groupBy(utc_hour(F.col("ts")).alias("hour"))
-        .agg(ROWS.alias("pauses"), F.sum("pause_ms").alias("pause_ms"))
+        .agg(rows().alias("pauses"), F.sum("pause_ms").alias("pause_ms"))
     )
     records = _audit_hours(audit)
     hours = dense_hours(pauses, records)
@@ -65,7 +68,7 @@ def gc_denial_correlation(hourly: DataFrame) -> DataFrame:
     x, y = F.col("pause_ms").cast("double"), F.col("denials").cast("double")
     paused = F.col("pause_ms") > 0
     return hourly.agg(
-        ROWS.alias("hours"),
+        rows().alias("hours"),
         F.when((F.var_pop(x) > 0) & (F.var_pop(y) > 0), F.corr(x, y)).alias("pearson"),
         _denial_rate(paused).alias("denial_rate_pause_hours"),
         _denial_rate(~paused).alias("denial_rate_other_hours"),
@@ -89,7 +92,7 @@ def heavy_access_host_load(audit: DataFrame, metrics: DataFrame, busy_hours: int
         docs.select(utc_hour(F.col("ts")).alias("hour"), nested_field(docs, "host.name", "string").alias("host"), io.alias("_io"))
         .where(F.col("host").isNotNull())
         .groupBy("hour", "host")
-        .agg(ROWS.alias("samples"), F.sum("_io").alias("io_bytes"))
+        .agg(rows().alias("samples"), F.sum("_io").alias("io_bytes"))
     )
     return F.broadcast(ranked).join(load, "hour").select(
         "hour", F.col("rank").cast("int").alias("rank"), "host", "records", "samples", "io_bytes"
@@ -148,7 +151,7 @@ def apps_running_at_access(enriched: DataFrame, metrics: DataFrame) -> DataFrame
     base = enriched.where(F.col("table_name").isNotNull() & F.col("evtTime").isNotNull()).select(
         "db_name", "table_name", F.unix_micros(parse_event_time(F.col("evtTime"))).alias("_us")
     )
-    per_time = base.groupBy("db_name", "table_name", "_us").agg(ROWS.alias("_n"))
+    per_time = base.groupBy("db_name", "table_name", "_us").agg(rows().alias("_n"))
     running = running_applications(metrics, per_time.where(F.col("_us").isNotNull()))
     joined = per_time.join(running, "_us", "left").withColumn("running", F.coalesce("running", F.lit(0)))
     return joined.groupBy("db_name", "table_name").agg(
@@ -167,10 +170,10 @@ def user_resource_usage(audit: DataFrame, metrics: DataFrame) -> DataFrame:
         nested_field(metrics, app + "allocated.mb", "bigint").alias("_mb"),
     ).where(F.col("_app").isNotNull() & F.col("user").isNotNull())
     apps = docs.groupBy("user").agg(
-        F.count_distinct("_app").alias("apps"), ROWS.alias("app_samples"), F.avg("_mb").alias("avg_allocated_mb")
+        F.count_distinct("_app").alias("apps"), rows().alias("app_samples"), F.avg("_mb").alias("avg_allocated_mb")
     )
     acts = audit.where(F.col("user").isNotNull()).groupBy("user").agg(
-        ROWS.alias("audit_records"), F.count_if(F.col("result") == 0).alias("denied")
+        rows().alias("audit_records"), F.count_if(F.col("result") == 0).alias("denied")
     )
     return apps.join(acts, "user", "full").select(
         "user",

@@ -3,7 +3,7 @@ parsed out of messages (JVM pauses, container exits, slow disk writes)."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from accesslens.functions.text import (
@@ -16,7 +16,10 @@ from accesslens.functions.text import (
 from accesslens.functions.time import utc_hour
 from accesslens.operators.columns import nested_field
 
-ROWS = F.count(F.lit(1))
+def rows() -> Column:
+    """Number of rows in the group."""
+    return F.count(F.lit(1))
+
 ERROR_LEVELS = ["ERROR", "FATAL"]
 
 
@@ -34,14 +37,14 @@ def log_level_counts(logs: DataFrame) -> DataFrame:
         _host(logs).alias("host"),
         nested_field(logs, "event.dataset", "string").alias("dataset"),
         F.upper(nested_field(logs, "log.level", "string")).alias("level"),
-    ).agg(ROWS.alias("logs"), F.max(F.length("message")).cast("bigint").alias("max_message_length"))
+    ).agg(rows().alias("logs"), F.max(F.length("message")).cast("bigint").alias("max_message_length"))
 
 
 def error_rate_hourly(logs: DataFrame) -> DataFrame:
     """Share of error-level lines per host per UTC hour of writing."""
     return (
         logs.groupBy(_host(logs).alias("host"), utc_hour(F.col("ts")).alias("hour"))
-        .agg(ROWS.alias("logs"), F.count_if(is_error(logs)).alias("errors"))
+        .agg(rows().alias("logs"), F.count_if(is_error(logs)).alias("errors"))
         .withColumn("error_share", F.col("errors") / F.col("logs"))
     )
 
@@ -52,7 +55,7 @@ def log_message_templates(logs: DataFrame) -> DataFrame:
         nested_field(logs, "event.dataset", "string").alias("dataset"),
         message_template(F.col("message")).alias("template"),
     ).agg(
-        ROWS.alias("occurrences"),
+        rows().alias("occurrences"),
         F.count_distinct(_host(logs)).alias("hosts"),
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
@@ -82,7 +85,7 @@ def container_outcomes(logs: DataFrame) -> DataFrame:
         )).alias("app_id"),
         extract(msg, CONTAINER_TRANSITION_PATTERN, 6).alias("outcome"),
     ).where(F.col("app_id").isNotNull())
-    return parsed.groupBy("app_id", "outcome").agg(ROWS.alias("containers"), F.count_distinct("host").alias("hosts"))
+    return parsed.groupBy("app_id", "outcome").agg(rows().alias("containers"), F.count_distinct("host").alias("hosts"))
 
 
 def slow_disk_writes(logs: DataFrame) -> DataFrame:
@@ -94,5 +97,5 @@ def slow_disk_writes(logs: DataFrame) -> DataFrame:
         extract(msg, SLOW_DISK_WRITE_PATTERN, 2).alias("volume"),
     ).where(F.col("_ms").isNotNull())
     return parsed.groupBy("host", "volume").agg(
-        ROWS.alias("events"), F.max("_ms").alias("max_ms"), F.avg("_ms").alias("avg_ms")
+        rows().alias("events"), F.max("_ms").alias("max_ms"), F.avg("_ms").alias("avg_ms")
     )
