@@ -56,7 +56,7 @@ def first_match_by_path(paths: DataFrame, path_col: str, canonical: DataFrame,
     trailing '/' removed; paths without a match are left out.
     """
     lengths = prefix_lengths(canonical) if lengths is None else lengths
-    distinct_paths = paths.select(F.col(path_col).alias(_KEY)).where(norm_ok(F.col(_KEY))).distinct()
+    distinct_paths = _spread(paths.select(F.col(path_col).alias(_KEY)).where(norm_ok(F.col(_KEY))).distinct())
     if not lengths:
         return distinct_paths.select(F.col(_KEY).alias(path_col), F.lit(None).alias(MATCH)).where(F.lit(False))
     stripped = strip_trailing_slashes(F.col(_KEY))
@@ -75,6 +75,19 @@ def first_match_by_path(paths: DataFrame, path_col: str, canonical: DataFrame,
     )
 
 
+def _spread(distinct_paths: DataFrame) -> DataFrame:
+    """Hash-partition distinct paths by path before the candidate expansion.
+
+    The expansion multiplies each path by the number of prefix lengths, so
+    it must not run in the few partitions adaptive execution would coalesce
+    a small distinct set into.  An explicit partition count is kept as is;
+    partitioning by a hash of the path keeps this exchange from being merged
+    into the distinct's own.  Only the (few) hits are shuffled again later.
+    """
+    n = int(distinct_paths.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return distinct_paths.repartition(n, F.xxhash64(_KEY))
+
+
 def norm_ok(path: Column) -> Column:
     """Paths that can match at all: not null and not only slashes."""
     return path.isNotNull() & (strip_trailing_slashes(path) != "")
@@ -100,7 +113,7 @@ def longest_segment_match_by_path(paths: DataFrame, path_col: str, canonical: Da
     with p + '/'.  The candidates are therefore the segment prefixes of q, so
     no catalog lengths are needed.  Paths without a match are left out.
     """
-    distinct_paths = paths.select(F.col(path_col).alias(_KEY)).where(norm_ok(F.col(_KEY))).distinct()
+    distinct_paths = _spread(paths.select(F.col(path_col).alias(_KEY)).where(norm_ok(F.col(_KEY))).distinct())
     candidates = distinct_paths.select(
         _KEY, F.explode(segment_prefixes(strip_trailing_slashes(F.col(_KEY)))).alias("prefix")
     ).where(F.col("prefix") != "")
