@@ -176,3 +176,18 @@ def host_coverage(metrics: DataFrame, logs: DataFrame) -> DataFrame:
         "first_metric",
         "last_metric",
     )
+
+
+def metric_allocations(metrics: DataFrame) -> DataFrame:
+    """Per document: id, time, host, metric set and allocated memory and vcores.
+
+    Works on stores that lack some measure structs (null where absent).
+    """
+    return metrics.select(
+        "doc_id",
+        "ts",
+        _host(metrics).alias("host"),
+        _dataset(metrics).alias("dataset"),
+        nested_field(metrics, "hadoop.application.allocated.mb", "bigint").alias("allocated_mb"),
+        nested_field(metrics, "hadoop.application.allocated.v_cores", "bigint").alias("allocated_vcores"),
+    )
