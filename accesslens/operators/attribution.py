@@ -31,14 +31,10 @@ MATCH = "_match"
 _KEY = "_path_key"
 
 
-def prefix_lengths(canonical: DataFrame) -> list[int]:
-    """Distinct prefix lengths of a canonical catalog, in ascending order.
-
-    The result is bounded by the longest prefix, so it is safe to bring to
-    the driver and use as a literal array in the plan.
-    """
-    rows = canonical.select(F.length("prefix").alias("n")).distinct().collect()
-    return sorted(r["n"] for r in rows if r["n"] is not None and r["n"] > 0)
+def prefix_lengths(canonical: DataFrame) -> Column:
+    """Distinct prefix lengths of a canonical catalog, ascending, as a scalar
+    subquery (an array bounded by the longest prefix length)."""
+    return canonical.agg(F.array_sort(F.collect_set(F.length("prefix")))).scalar()
 
 
 def _entry_struct(fields: Sequence[str]) -> Column:
@@ -48,7 +44,7 @@ def _entry_struct(fields: Sequence[str]) -> Column:
 
 def first_match_by_path(paths: DataFrame, path_col: str, canonical: DataFrame,
                         fields: Sequence[str] = ("prefix", "db_name", "table_name"),
-                        lengths: list[int] | None = None) -> DataFrame:
+                        lengths: Column | None = None) -> DataFrame:
     """For each distinct value of ``path_col``: ``(path_col, _match)``.
 
     ``_match`` is a struct ``(first_line, *fields)`` of the catalog entry with
@@ -57,12 +53,10 @@ def first_match_by_path(paths: DataFrame, path_col: str, canonical: DataFrame,
     """
     lengths = prefix_lengths(canonical) if lengths is None else lengths
     distinct_paths = _spread(paths.select(F.col(path_col).alias(_KEY)).where(norm_ok(F.col(_KEY))).distinct())
-    if not lengths:
-        return distinct_paths.select(F.col(_KEY).alias(path_col), F.lit(None).alias(MATCH)).where(F.lit(False))
     stripped = strip_trailing_slashes(F.col(_KEY))
     candidates = (
         distinct_paths.select(_KEY, stripped.alias("_norm"))
-        .select(_KEY, "_norm", F.explode(F.array(*[F.lit(n) for n in lengths])).alias("_n"))
+        .select(_KEY, "_norm", F.explode(lengths).alias("_n"))
         .where(F.col("_n") <= F.length("_norm"))
         .select(_KEY, F.col("_norm").substr(F.lit(1), F.col("_n")).alias("prefix"))
     )
@@ -95,7 +89,7 @@ def norm_ok(path: Column) -> Column:
 
 def attach_first_match(df: DataFrame, path_col: str, canonical: DataFrame,
                        fields: Sequence[str] = ("prefix", "db_name", "table_name"),
-                       lengths: list[int] | None = None) -> DataFrame:
+                       lengths: Column | None = None) -> DataFrame:
     """Add a ``_match`` struct column (null when nothing matches) to every row.
 
     Row count and all other columns are preserved; rows need no unique key.
@@ -134,14 +128,10 @@ def shadowed_entries(canonical: DataFrame) -> DataFrame:
     reported.
     """
     lengths = prefix_lengths(canonical)
-    if not lengths:
-        return canonical.select("prefix", "first_line", "db_name", "table_name",
-                                F.lit(None).cast("string").alias("shadowed_by_prefix"),
-                                F.lit(None).cast("bigint").alias("shadowed_by_line")).where(F.lit(False))
     me = canonical.select("prefix", "first_line", "db_name", "table_name")
     candidates = (
         me.select(F.col("prefix").alias("_own"), F.col("first_line").alias("_own_line"),
-                  F.explode(F.array(*[F.lit(n) for n in lengths])).alias("_n"))
+                  F.explode(lengths).alias("_n"))
         .where(F.col("_n") < F.length("_own"))
         .select("_own", "_own_line", F.col("_own").substr(F.lit(1), F.col("_n")).alias("prefix"))
     )

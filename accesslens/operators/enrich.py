@@ -12,7 +12,7 @@ kept, so the row count never changes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from accesslens.operators.attribution import MATCH, attach_first_match
@@ -27,7 +27,7 @@ from accesslens.operators.columns import (
 
 
 def enrich_with_canonical(events: DataFrame, canonical: DataFrame, path_column: str = "resource_path",
-                          lengths: list[int] | None = None) -> DataFrame:
+                          lengths: Column | None = None) -> DataFrame:
     """Enrich against an already canonical catalog (see ``canonical_catalog``)."""
     with_path = resolve_path_column(events, path_column)
     passthrough = [c for c in with_path.columns if c not in DB_NAME_CANDIDATES + TABLE_NAME_CANDIDATES]

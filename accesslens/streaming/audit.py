@@ -22,7 +22,7 @@ from accesslens.streaming.batch_store import (
 
 class StaticCatalog:
     """A validated catalog prepared once for every micro-batch: its canonical
-    entries are kept in memory and its prefix lengths computed up front."""
+    entries are kept in memory, and the prefix lengths are read from them."""
 
     def __init__(self, catalog_lines: DataFrame):
         self.canonical = canonical_catalog(catalog_lines).persist()
