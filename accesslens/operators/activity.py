@@ -127,38 +127,41 @@ def denied_then_allowed(enriched: DataFrame, within_minutes: int = 10) -> DataFr
 
     A denial at t is retried when an allowed row of the same (user, db,
     table) falls in (t, t + within].  Rows are first collapsed to distinct
-    timestamps per group, then windowed per group and time bucket of the
-    same width; each allowed timestamp is also placed in the previous
-    bucket, so every denial sees all allowed rows it can reach.  A heavy
-    group is thus cut into bounded buckets instead of one task.
+    timestamps per group.  One generator then emits each timestamp's denials
+    into its own time bucket (of the same width) and its allowed rows into
+    their bucket and the previous one, so a window per (group, bucket) sees
+    every allowed row a denial can reach.  A heavy group is thus cut into
+    bounded buckets instead of one task, and the records are read once.
     """
     keys = ["user", "db_name", "table_name"]
     width = within_minutes * 60_000_000
-    base = with_event_ts(
-        enriched.where(F.col("user").isNotNull() & F.col("table_name").isNotNull() & F.col("evtTime").isNotNull())
-    )
-    denials = base.groupBy(*keys).agg(count_when(denied()).alias("denials"))
+    base = enriched.where(F.col("user").isNotNull() & F.col("table_name").isNotNull() & F.col("evtTime").isNotNull())
     points = (
-        base.where(F.col("event_ts").isNotNull())
-        .withColumn("_us", F.unix_micros("event_ts"))
+        base.select(*keys, "result", F.unix_micros(parse_event_time(F.col("evtTime"))).alias("_us"))
         .groupBy(*keys, "_us")
         .agg(count_when(denied()).alias("_nd"), count_when(allowed()).alias("_na"))
     )
     bucket = F.floor(F.col("_us") / F.lit(width))
-    den = points.where(F.col("_nd") > 0).select(*keys, "_us", bucket.alias("_b"), "_nd", F.lit(0).alias("_ok"))
-    alw = points.where(F.col("_na") > 0).select(
-        *keys, "_us", F.explode(F.array(bucket, bucket - 1)).alias("_b"), F.lit(0).alias("_nd"), F.lit(1).alias("_ok")
+    can_retry = (F.col("_na") > 0) & F.col("_us").isNotNull()
+    emitted = F.filter(
+        F.array(
+            F.when(F.col("_nd") > 0, F.struct(bucket.alias("b"), F.col("_nd").alias("nd"), F.lit(0).alias("ok"))),
+            F.when(can_retry, F.struct(bucket.alias("b"), F.lit(0).cast("bigint").alias("nd"), F.lit(1).alias("ok"))),
+            F.when(can_retry, F.struct((bucket - 1).alias("b"), F.lit(0).cast("bigint").alias("nd"),
+                                       F.lit(1).alias("ok"))),
+        ),
+        lambda e: e.isNotNull(),
+    )
+    rows = points.select(*keys, "_us", F.explode(emitted).alias("_e")).select(
+        *keys, "_us", F.col("_e.b").alias("_b"), F.col("_e.nd").alias("_nd"), F.col("_e.ok").alias("_ok")
     )
     w = Window.partitionBy(*keys, "_b").orderBy("_us").rangeBetween(1, width)
-    retried = (
-        den.unionByName(alw)
-        .withColumn("_retry", F.max("_ok").over(w))
-        .where((F.col("_nd") > 0) & (F.col("_retry") == 1))
-        .groupBy(*keys)
-        .agg(F.sum("_nd").alias("retried"))
-    )
-    return denials.join(retried, [denials[k].eqNullSafe(retried[k]) for k in keys]).select(
-        *[denials[k] for k in keys], "denials", "retried"
+    flagged = rows.withColumn("_retry", F.max("_ok").over(w)).where(F.col("_ok") == 0)
+    return (
+        flagged.groupBy(*keys)
+        .agg(F.sum("_nd").alias("denials"),
+             F.sum(F.when(F.col("_retry") == 1, F.col("_nd")).otherwise(0)).alias("retried"))
+        .where(F.col("retried") > 0)
     )
 
 
@@ -367,3 +370,20 @@ def weighted_access_counts(enriched: DataFrame) -> DataFrame:
         F.sum("event_count").alias("accesses"),
         F.coalesce(F.sum(F.when(denied(), F.col("event_count"))), F.lit(0)).alias("denied_accesses"),
     )
+
+
+def user_case_variants(audit: DataFrame) -> DataFrame:
+    """Principals recorded under several spellings that differ only in letter case.
+
+    One row per lower-cased user with two or more spellings: the spellings
+    (sorted), their number and the records under all of them.  The spelling
+    sets are bounded by the number of case variants, not by volume.
+    """
+    per_spelling = audit.where(F.col("user").isNotNull()).groupBy("user").agg(rows().alias("n"))
+    return (
+        per_spelling.groupBy(F.lower("user").alias("user_key"))
+        .agg(F.array_sort(F.collect_list("user")).alias("spellings"), F.sum("n").alias("records"))
+        .withColumn("variants", F.size("spellings").cast("bigint"))
+        .where(F.col("variants") >= 2)
+        .select("user_key", "spellings", "variants", "records")
+    )

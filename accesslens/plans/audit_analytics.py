@@ -311,3 +311,14 @@ WEIGHTED_ACCESS_COUNTS_SQL = with_enriched("""
 SELECT db_name, table_name, count(*) AS records, sum(event_count) AS accesses,
        coalesce(sum(event_count) FILTER (WHERE result = 0), 0) AS denied_accesses
 FROM enriched GROUP BY 1, 2""")
+
+
+def user_case_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Principals recorded under spellings that differ only in letter case."""
+    return activity.user_case_variants(tables.access_audit(spark, folder))
+
+
+USER_CASE_VARIANTS_SQL = """
+SELECT lower("user") AS user_key, list_sort(list(DISTINCT "user")) AS spellings,
+       count(DISTINCT "user") AS variants, count(*) AS records
+FROM access_audit WHERE "user" IS NOT NULL GROUP BY 1 HAVING count(DISTINCT "user") >= 2"""

@@ -186,3 +186,41 @@ FROM access_audit a JOIN hit h USING (resource_path)
 WHERE a."user" IS NOT NULL
 GROUP BY 1, 2, 3, 4
 HAVING count(*) FILTER (WHERE h.m.o IS NULL OR a."user" <> h.m.o) > 0""")
+
+
+def sql_tables_missing_from_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Tables that audit records name (database and table carried on the record)
+    but that no catalog line maps, compared ignoring case and outer spaces.
+
+    File-system accesses to such tables cannot be attributed, so these are the
+    catalog entries most worth adding.  One row per normalised (database,
+    table) with its records, distinct users, time span and the spellings seen.
+    """
+    audit = tables.access_audit(spark, folder).where(F.col("tbl").isNotNull())
+    key_db = F.lower(F.trim(F.col("dbname")))
+    key_table = F.lower(F.trim(F.col("tbl")))
+    named = audit.select(key_db.alias("db_key"), key_table.alias("table_key"), "dbname", "tbl", "user", "evtTime")
+    catalog = load_catalog(spark, folder).where(F.col("table_name").isNotNull()).select(
+        F.lower(F.trim(F.col("db_name"))).alias("db_key"), F.lower(F.trim(F.col("table_name"))).alias("table_key")
+    ).distinct()
+    missing = named.join(catalog, [named["db_key"].eqNullSafe(catalog["db_key"]),
+                                   named["table_key"] == catalog["table_key"]], "left_anti")
+    return missing.groupBy("db_key", "table_key").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_distinct("user").alias("users"),
+        F.min("evtTime").alias("first_event"),
+        F.max("evtTime").alias("last_event"),
+        F.count_distinct("dbname", "tbl").alias("spellings"),
+    )
+
+
+SQL_TABLES_MISSING_FROM_CATALOG_SQL = """
+SELECT lower(trim(a.dbname)) AS db_key, lower(trim(a.tbl)) AS table_key, count(*) AS records,
+       count(DISTINCT a."user") AS users, min(a.evtTime) AS first_event, max(a.evtTime) AS last_event,
+       count(DISTINCT (a.dbname, a.tbl)) FILTER (WHERE a.dbname IS NOT NULL) AS spellings
+FROM access_audit a
+WHERE a.tbl IS NOT NULL AND NOT EXISTS (
+    SELECT 1 FROM path_catalog c
+    WHERE c.table_name IS NOT NULL AND lower(trim(c.table_name)) = lower(trim(a.tbl))
+      AND lower(trim(c.db_name)) IS NOT DISTINCT FROM lower(trim(a.dbname)))
+GROUP BY 1, 2"""
