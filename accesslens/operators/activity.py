@@ -235,7 +235,9 @@ def partition_access_counts(enriched: DataFrame) -> DataFrame:
         F.col("partition").isNotNull()
     )
     return base.groupBy("db_name", "table_name", "partition").agg(
-        rows().alias("records"), count_when(is_write(F.col("access"))).alias("writes"), F.count_distinct("user").alias("users")
+        rows().alias("records"),
+        count_when(is_write(F.col("access"))).alias("writes"),
+        F.count_distinct("user").alias("users"),
     )
 
 
@@ -265,7 +267,9 @@ def statement_kind_counts(audit: DataFrame) -> DataFrame:
     """Mix of SQL statement kinds (first word of the statement) per user."""
     base = audit.where(F.col("req_data").isNotNull())
     return base.groupBy("user", statement_kind(F.col("req_data")).alias("kind")).agg(
-        rows().alias("statements"), count_when(denied()).alias("denied"), F.max(F.length("req_data")).alias("max_length")
+        rows().alias("statements"),
+        count_when(denied()).alias("denied"),
+        F.max(F.length("req_data")).cast("bigint").alias("max_length"),
     )
 
 
@@ -352,7 +356,11 @@ def week_over_week_table_trend(enriched: DataFrame) -> DataFrame:
         F.date_add("week_start", 7).alias("_w"),
         F.col("records").alias("previous"),
     )
-    cond = [weekly["db_name"].eqNullSafe(prev["_db"]), weekly["table_name"] == prev["_t"], weekly["week_start"] == prev["_w"]]
+    cond = [
+        weekly["db_name"].eqNullSafe(prev["_db"]),
+        weekly["table_name"] == prev["_t"],
+        weekly["week_start"] == prev["_w"],
+    ]
     return weekly.join(prev, cond, "left").select(
         "db_name",
         "table_name",

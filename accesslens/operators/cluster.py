@@ -86,7 +86,8 @@ def host_component_rolling_metrics(metrics: DataFrame, size: str = "1 hour", sli
         .agg(
             rows().alias("docs"),
             F.avg(nested_field(metrics, "hadoop.application.allocated.mb", "bigint")).alias("avg_allocated_mb"),
-            F.avg(nested_field(metrics, "hadoop.application.allocated.v_cores", "bigint")).alias("avg_allocated_vcores"),
+            F.avg(nested_field(metrics, "hadoop.application.allocated.v_cores", "bigint"))
+            .alias("avg_allocated_vcores"),
         )
         .select("host", "dataset", F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"),
                 "docs", "avg_allocated_mb", "avg_allocated_vcores")

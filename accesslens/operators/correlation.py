@@ -89,7 +89,11 @@ def heavy_access_host_load(audit: DataFrame, metrics: DataFrame, busy_hours: int
         nested_field(docs, dn + "bytes_written", "bigint"), F.lit(0)
     )
     load = (
-        docs.select(utc_hour(F.col("ts")).alias("hour"), nested_field(docs, "host.name", "string").alias("host"), io.alias("_io"))
+        docs.select(
+            utc_hour(F.col("ts")).alias("hour"),
+            nested_field(docs, "host.name", "string").alias("host"),
+            io.alias("_io"),
+        )
         .where(F.col("host").isNotNull())
         .groupBy("hour", "host")
         .agg(rows().alias("samples"), F.sum("_io").alias("io_bytes"))

@@ -105,7 +105,7 @@ flag AS (
     FROM base d)
 SELECT "user", db_name, table_name, count(*) FILTER (WHERE result = 0) AS denials,
        count(*) FILTER (WHERE retried) AS retried
-FROM flag GROUP BY 1, 2, 3 HAVING count(*) FILTER (WHERE retried) > 0""").replace("enriched AS (", "enriched AS (", 1)
+FROM flag GROUP BY 1, 2, 3 HAVING count(*) FILTER (WHERE retried) > 0""")
 
 
 def distinct_users_per_table(spark: SparkSession, folder: str) -> DataFrame:

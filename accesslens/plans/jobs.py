@@ -67,7 +67,8 @@ def run_report_bundle(spark: SparkSession, store: str, store_format: str = "parq
     replaces ``<output_dir>/<report>/`` as one headed CSV file; without it the
     first rows are printed.
     """
-    enriched = stores.read_store(spark, store, store_format, ENRICHED_SCHEMA if store_format in stores.TEXT_FORMATS else None)
+    schema = ENRICHED_SCHEMA if store_format in stores.TEXT_FORMATS else None
+    enriched = stores.read_store(spark, store, store_format, schema)
     shared_dir(spark)
     summary = reports.user_resource_summary(enriched).checkpoint(eager=True)
     bundle = {

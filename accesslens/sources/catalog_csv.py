@@ -33,9 +33,12 @@ def read_catalog_csv(spark: SparkSession, path: str, extra: tuple[str, ...] = ()
     )
     splits = lowered.groupBy("_file", "_block").agg(F.count(F.lit(1)).alias("_rows"), F.min("_id").alias("_first"))
     before = Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = splits.select("_file", "_block", "_first", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
+    offset = F.coalesce(F.sum("_rows").over(before), F.lit(0))
+    offsets = splits.select("_file", "_block", "_first", offset.alias("_offset"))
     numbered = lowered.join(F.broadcast(offsets), ["_file", "_block"])
     line_no = (F.col("_offset") + F.col("_id") - F.col("_first") + 1).cast("bigint")
     cols = [line_no.alias("line_no")] + list(REQUIRED_CATALOG_COLUMNS)
-    cols += [F.col(e.lower()).alias(e.lower()) if e.lower() in lowered.columns else F.lit(None).cast("string").alias(e) for e in extra]
+    for e in extra:
+        present = e.lower() in lowered.columns
+        cols.append(F.col(e.lower()).alias(e.lower()) if present else F.lit(None).cast("string").alias(e))
     return restore_empty_strings(numbered.select(*cols))

@@ -18,7 +18,8 @@ def _upsert(target: str):
     return each
 
 
-def start_host_allocation(stream: DataFrame, target: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def start_host_allocation(stream: DataFrame, target: str, checkpoint: str,
+                          trigger: dict | None = None) -> StreamingQuery:
     """Running document count and mean allocation per host, kept in the state store."""
     mb = nested_field(stream, "hadoop.application.allocated.mb", "bigint")
     vc = nested_field(stream, "hadoop.application.allocated.v_cores", "bigint")
@@ -41,7 +42,8 @@ def start_error_alerts(stream: DataFrame, target: str, checkpoint: str, trigger:
     errors = stream.where(level.isin(ERROR_LEVELS))
     if lateness:
         errors = errors.withWatermark("ts", lateness)
-    counts = errors.groupBy(nested_field(stream, "host.name", "string").alias("host"), F.window("ts", window).alias("w")).agg(
+    host = nested_field(stream, "host.name", "string").alias("host")
+    counts = errors.groupBy(host, F.window("ts", window).alias("w")).agg(
         F.count(F.lit(1)).alias("errors"), F.min(F.struct("ts", "doc_id", "message")).alias("_first")
     )
     out = counts.select("host", F.col("w.start").alias("window_start"), "errors",

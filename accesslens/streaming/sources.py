@@ -16,11 +16,13 @@ def file_stream(spark: SparkSession, source: str, schema: str, fmt: str = "parqu
     return reader.load(source)
 
 
-def audit_stream(spark: SparkSession, source: str, fmt: str = "parquet", files_per_batch: int | None = None) -> DataFrame:
+def audit_stream(spark: SparkSession, source: str, fmt: str = "parquet",
+                 files_per_batch: int | None = None) -> DataFrame:
     return file_stream(spark, source, AUDIT_COLUMNS, fmt, files_per_batch)
 
 
-def metric_stream(spark: SparkSession, source: str, fmt: str = "parquet", files_per_batch: int | None = None) -> DataFrame:
+def metric_stream(spark: SparkSession, source: str, fmt: str = "parquet",
+                  files_per_batch: int | None = None) -> DataFrame:
     return file_stream(spark, source, METRIC_DOC_SCHEMA, fmt, files_per_batch)
 
 
