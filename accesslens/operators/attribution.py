@@ -3,19 +3,20 @@
 A per-row scan of the catalog costs one prefix test per catalog entry per
 record.  Here the lookup is an equi-join instead:
 
-1. Take the distinct normalised paths (map-side partial aggregation shrinks
-   the records to their paths before any shuffle).
+1. Take the distinct lookup keys: the path without trailing '/', cut to the
+   longest catalog prefix (nothing after it can affect the match).  Map-side
+   partial aggregation shrinks the records to their keys before any shuffle.
 2. Pair each path with each distinct prefix length ``n <= length(path)``
    found in the catalog.  Distinct lengths are few (at most the longest
    prefix length), however large the catalog is.
 3. Equi-join ``substr(path, 1, n)`` to the canonical prefixes.  Adaptive
    execution broadcasts the catalog when its measured size allows it and
    falls back to a shuffle join otherwise.
-4. Keep one entry per path (the smallest ``first_line``), then join the
-   result back to the records on the path.
+4. Keep one entry per key (the smallest ``first_line``), then join the
+   result back to the records on the key.
 
 Hot paths and the null path are handled by adaptive skew-join splitting of
-the record side; the path side holds one row per distinct path.
+the record side; the key side holds one row per distinct key.
 """
 
 from __future__ import annotations
@@ -46,33 +47,46 @@ def _entry_struct(fields: Sequence[str]) -> Column:
     return F.struct("first_line", *[f for f in fields if f != "first_line"])
 
 
+def match_key(path: Column, max_length: int) -> Column:
+    """What a first-match lookup depends on: the path without trailing '/',
+    cut to the longest catalog prefix.  Paths sharing it match alike, so the
+    lookup runs once per key (files of one folder often share it)."""
+    return strip_trailing_slashes(path).substr(F.lit(1), F.lit(max_length))
+
+
+def first_match_by_key(keys: DataFrame, canonical: DataFrame, lengths: list[int],
+                       fields: Sequence[str] = ("prefix", "db_name", "table_name")) -> DataFrame:
+    """For each distinct ``_path_key`` of ``keys``: ``(_path_key, _match)``.
+
+    ``_match`` is a struct ``(first_line, *fields)`` of the catalog entry with
+    the smallest first line whose prefix is a literal prefix of the key;
+    keys without a match are left out.
+    """
+    distinct_keys = _spread(keys.select(_KEY).where(F.col(_KEY).isNotNull() & (F.col(_KEY) != "")).distinct())
+    candidates = (
+        distinct_keys.select(_KEY, F.explode(F.array(*[F.lit(n) for n in lengths])).alias("_n"))
+        .where(F.col("_n") <= F.length(_KEY))
+        .select(_KEY, F.col(_KEY).substr(F.lit(1), F.col("_n")).alias("prefix"))
+    )
+    entries = canonical.select("prefix", _entry_struct(fields).alias("_entry"))
+    return candidates.join(entries, "prefix").groupBy(_KEY).agg(F.min("_entry").alias(MATCH))
+
+
 def first_match_by_path(paths: DataFrame, path_col: str, canonical: DataFrame,
                         fields: Sequence[str] = ("prefix", "db_name", "table_name"),
                         lengths: list[int] | None = None) -> DataFrame:
-    """For each distinct value of ``path_col``: ``(path_col, _match)``.
+    """For each distinct value of ``path_col`` with a match: ``(path_col, _match)``.
 
-    ``_match`` is a struct ``(first_line, *fields)`` of the catalog entry with
-    the smallest first line whose prefix is a literal prefix of the path with
-    trailing '/' removed; paths without a match are left out.
+    The match is the catalog entry with the smallest first line whose prefix
+    is a literal prefix of the path with trailing '/' removed.
     """
     lengths = prefix_lengths(canonical) if lengths is None else lengths
-    distinct_paths = _spread(paths.select(F.col(path_col).alias(_KEY)).where(norm_ok(F.col(_KEY))).distinct())
+    distinct_paths = paths.select(path_col).where(norm_ok(F.col(path_col))).distinct()
     if not lengths:
-        return distinct_paths.select(F.col(_KEY).alias(path_col), F.lit(None).alias(MATCH)).where(F.lit(False))
-    stripped = strip_trailing_slashes(F.col(_KEY))
-    candidates = (
-        distinct_paths.select(_KEY, stripped.alias("_norm"))
-        .select(_KEY, "_norm", F.explode(F.array(*[F.lit(n) for n in lengths])).alias("_n"))
-        .where(F.col("_n") <= F.length("_norm"))
-        .select(_KEY, F.col("_norm").substr(F.lit(1), F.col("_n")).alias("prefix"))
-    )
-    entries = canonical.select("prefix", _entry_struct(fields).alias("_entry"))
-    return (
-        candidates.join(entries, "prefix")
-        .groupBy(_KEY)
-        .agg(F.min("_entry").alias(MATCH))
-        .withColumnRenamed(_KEY, path_col)
-    )
+        return distinct_paths.select(path_col, F.lit(None).alias(MATCH)).where(F.lit(False))
+    keyed = distinct_paths.withColumn(_KEY, match_key(F.col(path_col), max(lengths)))
+    hits = first_match_by_key(keyed, canonical, lengths, fields)
+    return keyed.join(hits, _KEY).select(path_col, MATCH)
 
 
 def _spread(distinct_paths: DataFrame) -> DataFrame:
@@ -100,9 +114,13 @@ def attach_first_match(df: DataFrame, path_col: str, canonical: DataFrame,
 
     Row count and all other columns are preserved; rows need no unique key.
     """
-    hits = first_match_by_path(df, path_col, canonical, fields, lengths).withColumnRenamed(path_col, _KEY)
-    joined = df.join(hits, df[path_col] == hits[_KEY], "left")
-    return joined.drop(_KEY)
+    lengths = prefix_lengths(canonical) if lengths is None else lengths
+    if not lengths:
+        empty = canonical.select(_entry_struct(fields).alias(MATCH)).schema[MATCH].dataType
+        return df.withColumn(MATCH, F.lit(None).cast(empty))
+    keyed = df.withColumn(_KEY, match_key(F.col(path_col), max(lengths)))
+    hits = first_match_by_key(keyed, canonical, lengths, fields)
+    return keyed.join(hits, _KEY, "left").drop(_KEY)
 
 
 def longest_segment_match_by_path(paths: DataFrame, path_col: str, canonical: DataFrame,
