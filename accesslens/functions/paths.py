@@ -30,3 +30,12 @@ def segment_prefixes(path: Column) -> Column:
         F.sequence(F.lit(1), F.size(parts)),
         lambda k: F.array_join(F.slice(parts, 1, k), "/"),
     )
+
+
+# A filesystem scheme and authority at the start of a path, such as 'hdfs://nameservice1'.
+SCHEME_AUTHORITY_PATTERN = r"^[A-Za-z][A-Za-z0-9+.-]*://[^/]*"
+
+
+def loose_path(path: Column) -> Column:
+    """Path without scheme and authority, lower-cased (for near-miss diagnostics only)."""
+    return F.lower(F.regexp_replace(path, SCHEME_AUTHORITY_PATTERN, ""))

@@ -12,7 +12,13 @@ from accesslens.operators.attribution import (
     longest_segment_match_by_path,
     shadowed_entries,
 )
-from accesslens.operators.catalog import repeated_paths
+from accesslens.functions.paths import (
+    SCHEME_AUTHORITY_PATTERN,
+    loose_path,
+    starts_with_literal,
+    strip_trailing_slashes,
+)
+from accesslens.operators.catalog import canonical_catalog, repeated_paths
 from accesslens.plans.common import load_canonical, load_catalog
 from accesslens.plans.sql import with_catalog
 from accesslens.sources import tables
@@ -224,3 +230,69 @@ WHERE a.tbl IS NOT NULL AND NOT EXISTS (
     WHERE c.table_name IS NOT NULL AND lower(trim(c.table_name)) = lower(trim(a.tbl))
       AND lower(trim(c.db_name)) IS NOT DISTINCT FROM lower(trim(a.dbname)))
 GROUP BY 1, 2"""
+
+
+def near_miss_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """Accessed paths no catalog entry claims that would be claimed once the
+    scheme and authority are dropped and case is ignored, with the entry that
+    would claim them.
+
+    Both sides are loosened the same way and matched with the first-match
+    rule; ``reason`` says what differed ('scheme', 'case' or 'scheme and case').
+    """
+    canonical = load_canonical(spark, folder)
+    volume = _path_volume(spark, folder)
+    strict = first_match_by_path(volume, "resource_path", canonical)
+    unmapped = volume.join(strict, "resource_path", "left_anti")
+    unschemed_path = F.regexp_replace(F.col("table_path"), SCHEME_AUTHORITY_PATTERN, "")
+    loose_lines = load_catalog(spark, folder).select(
+        "line_no", loose_path(F.col("table_path")).alias("table_path"), "db_name", "table_name",
+        strip_trailing_slashes(unschemed_path).alias("exact_prefix"),
+    )
+    loose_catalog = canonical_catalog(loose_lines, extra=("exact_prefix",))
+    loose = unmapped.withColumn("_loose", loose_path(F.col("resource_path")))
+    hits = first_match_by_path(loose, "_loose", loose_catalog, fields=("prefix", "db_name", "table_name",
+                                                                        "exact_prefix"))
+    has_scheme = F.col("resource_path").rlike(SCHEME_AUTHORITY_PATTERN)
+    unschemed = strip_trailing_slashes(F.regexp_replace(F.col("resource_path"), SCHEME_AUTHORITY_PATTERN, ""))
+    case_differs = ~F.coalesce(starts_with_literal(unschemed, F.col(MATCH + ".exact_prefix")), F.lit(False))
+    reason = (F.when(has_scheme & case_differs, "scheme and case")
+              .when(has_scheme, "scheme").otherwise("case"))
+    return loose.join(hits, "_loose").select(
+        "resource_path",
+        "events",
+        F.col(MATCH + ".prefix").alias("loose_prefix"),
+        F.col(MATCH + ".first_line").alias("matched_line"),
+        F.col(MATCH + ".db_name").alias("db_name"),
+        F.col(MATCH + ".table_name").alias("table_name"),
+        reason.alias("reason"),
+    )
+
+
+_LOOSE = "lower(regexp_replace({}, '^[A-Za-z][A-Za-z0-9+.-]*://[^/]*', ''))"
+NEAR_MISS_PATHS_SQL = with_catalog(f"""
+, lc AS (
+    SELECT rtrim({_LOOSE.format('table_path')}, '/') AS prefix, min(line_no) AS first_line,
+           arg_max(struct_pack(d := db_name, t := table_name,
+                               o := rtrim(regexp_replace(table_path, '^[A-Za-z][A-Za-z0-9+.-]*://[^/]*', ''), '/')),
+                   line_no) AS last
+    FROM path_catalog WHERE rtrim({_LOOSE.format('table_path')}, '/') <> '' GROUP BY 1
+),
+um AS (
+    SELECT resource_path, count(*) AS events FROM access_audit
+    WHERE resource_path IS NOT NULL AND resource_path NOT IN (SELECT resource_path FROM hit) GROUP BY 1
+),
+lh AS (
+    SELECT um.resource_path, any_value(um.events) AS events,
+           arg_min(struct_pack(prefix := lc.prefix, line := lc.first_line, d := lc.last.d, t := lc.last.t,
+                               o := lc.last.o), lc.first_line) AS m
+    FROM um JOIN lc ON starts_with(rtrim({_LOOSE.format('um.resource_path')}, '/'), lc.prefix)
+    GROUP BY 1
+)
+SELECT resource_path, events, m.prefix AS loose_prefix, m.line AS matched_line, m.d AS db_name, m.t AS table_name,
+       CASE WHEN regexp_matches(resource_path, '^[A-Za-z][A-Za-z0-9+.-]*://[^/]*')
+                 AND NOT coalesce(starts_with(rtrim(regexp_replace(resource_path, '^[A-Za-z][A-Za-z0-9+.-]*://[^/]*',
+                                                               ''), '/'), m.o), false) THEN 'scheme and case'
+            WHEN regexp_matches(resource_path, '^[A-Za-z][A-Za-z0-9+.-]*://[^/]*') THEN 'scheme'
+            ELSE 'case' END AS reason
+FROM lh""")
