@@ -1,4 +1,4 @@
-"""Shared DuckDB SQL building blocks for the reference SQL of the queries."""
+"""Shared DuckDB SQL building blocks for the DuckDB SQL that states what queries return."""
 
 # Canonical catalog and first-match enrichment, as common table expressions.
 # A canonical entry keeps the names (and owner) of its last line and the
