@@ -15,8 +15,9 @@ record.  Here the lookup is an equi-join instead:
 4. Keep one entry per key (the smallest ``first_line``), then join the
    result back to the records on the key.
 
-Hot paths and the null path are handled by adaptive skew-join splitting of
-the record side; the key side holds one row per distinct key.
+Records without a path are spread by input partition (see
+``attach_first_match``); hot paths are split by adaptive skew-join handling
+of the record side; the key side holds one row per distinct key.
 """
 
 from __future__ import annotations
@@ -30,6 +31,9 @@ from accesslens.functions.paths import segment_prefixes, strip_trailing_slashes
 
 MATCH = "_match"
 _KEY = "_path_key"
+_JOIN = "_join_key"
+# Number of spread values for records without a lookup key.
+NO_KEY_SPREAD = 1024
 
 
 def prefix_lengths(canonical: DataFrame) -> list[int]:
@@ -120,7 +124,20 @@ def attach_first_match(df: DataFrame, path_col: str, canonical: DataFrame,
         return df.withColumn(MATCH, F.lit(None).cast(empty))
     keyed = df.withColumn(_KEY, match_key(F.col(path_col), max(lengths)))
     hits = first_match_by_key(keyed, canonical, lengths, fields)
-    return keyed.join(hits, _KEY, "left").drop(_KEY)
+    # Records without a lookup key (no path: every SQL-service record) cannot
+    # match.  They join on the empty key, which no hit has, paired with a
+    # spread value taken from their position in the input split (stable
+    # across task retries), so they scatter over the shuffle instead of
+    # piling into the one partition a null key would hash to.  Key and spread
+    # form one struct so that both drive the hash partitioning.
+    nokey = F.col(_KEY).isNull() | (F.col(_KEY) == "")
+    left_key = F.struct(
+        F.when(nokey, F.lit("")).otherwise(F.col(_KEY)).alias("k"),
+        F.when(nokey, F.pmod(F.monotonically_increasing_id(), F.lit(NO_KEY_SPREAD))).otherwise(F.lit(-1)).alias("s"),
+    )
+    records = keyed.withColumn(_JOIN, left_key).drop(_KEY)
+    hits = hits.select(F.struct(F.col(_KEY).alias("k"), F.lit(-1).cast("bigint").alias("s")).alias(_JOIN), MATCH)
+    return records.join(hits, _JOIN, "left").drop(_JOIN)
 
 
 def longest_segment_match_by_path(paths: DataFrame, path_col: str, canonical: DataFrame,
