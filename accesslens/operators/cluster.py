@@ -97,18 +97,19 @@ def host_component_rolling_metrics(metrics: DataFrame, size: str = "1 hour", sli
 def metric_reporting_gaps(metrics: DataFrame, gap_minutes: int = 60) -> DataFrame:
     """Silences longer than ``gap_minutes`` between consecutive documents of a host.
 
-    Consecutive timestamps are compared per (host, UTC day); the silences that
-    cross midnight come from comparing each day's first timestamp with the
-    previous active day's last.  No host's documents meet in a single task.
+    Consecutive timestamps are compared per (host, UTC hour); the silences
+    that cross an hour boundary come from comparing each hour's first
+    timestamp with the previous active hour's last.  No host's documents
+    meet in a single task.
     """
     limit = gap_minutes * _MICROS_PER_MINUTE
     pts = metrics.select(_host(metrics).alias("host"), "ts").where(F.col("host").isNotNull()).distinct()
-    pts = pts.withColumn("_day", utc_date(F.col("ts")))
-    w = Window.partitionBy("host", "_day").orderBy("ts")
+    pts = pts.withColumn("_bucket", utc_hour(F.col("ts")))
+    w = Window.partitionBy("host", "_bucket").orderBy("ts")
     within = pts.select("host", F.lag("ts").over(w).alias("gap_start"), F.col("ts").alias("gap_end"))
-    days = pts.groupBy("host", "_day").agg(F.min("ts").alias("_lo"), F.max("ts").alias("_hi"))
-    w2 = Window.partitionBy("host").orderBy("_day")
-    across = days.select("host", F.lag("_hi").over(w2).alias("gap_start"), F.col("_lo").alias("gap_end"))
+    buckets = pts.groupBy("host", "_bucket").agg(F.min("ts").alias("_lo"), F.max("ts").alias("_hi"))
+    w2 = Window.partitionBy("host").orderBy("_bucket")
+    across = buckets.select("host", F.lag("_hi").over(w2).alias("gap_start"), F.col("_lo").alias("gap_end"))
     gaps = within.unionByName(across).where(F.col("gap_start").isNotNull())
     length = F.unix_micros("gap_end") - F.unix_micros("gap_start")
     return gaps.where(length > limit).select(
