@@ -119,7 +119,13 @@ def read_hourly_table_counts(spark: SparkSession, target: str) -> DataFrame:
     )
 
 
-LATE_SCHEMA = "kind STRING, db_name STRING, table_name STRING, hour TIMESTAMP, records BIGINT, max_event_us BIGINT"
+LATE_SCHEMA = "kind STRING, db_name STRING, table_name STRING, hour TIMESTAMP, records BIGINT"
+_EVENT_TIME_SCHEMA = "max_event_us BIGINT"
+
+
+def _event_time_log(target: str) -> str:
+    """Where each micro-batch's largest event time is kept, one row per batch."""
+    return target.rstrip("/") + "-event-times"
 
 
 def start_late_drop_counts(stream: DataFrame, catalog: StaticCatalog, target: str, checkpoint: str,
@@ -129,14 +135,17 @@ def start_late_drop_counts(stream: DataFrame, catalog: StaticCatalog, target: st
     Like an event-time watermark: the limit for a micro-batch is the largest
     event time of all earlier batches minus the allowance.  Records older
     than the limit are dropped from the counts and tallied per hour as
-    ``dropped``; the rest are ``kept``.
+    ``dropped``; the rest are ``kept``.  Each batch's largest event time is
+    stored as one row under its batch id, so finding the limit reads one row
+    per earlier batch.
     """
     allowance = lateness_hours * 3_600_000_000
     spark = stream.sparkSession
+    times = _event_time_log(target)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        seen = read_batches(spark, target, LATE_SCHEMA).where(F.col(BATCH) < batch_id)
-        limit = seen.agg(F.max("max_event_us") - F.lit(allowance)).scalar()
+        seen = read_batches(spark, times, _EVENT_TIME_SCHEMA).where(F.col(BATCH) < batch_id)
+        limit = seen.agg(F.max("max_event_us")).first()[0]
         enriched = catalog.enrich(batch)
         ts = parse_event_time(F.col("evtTime"))
         rows = (
@@ -144,12 +153,15 @@ def start_late_drop_counts(stream: DataFrame, catalog: StaticCatalog, target: st
             .select("db_name", "table_name", ts.alias("event_ts"))
             .where(F.col("event_ts").isNotNull())
             .withColumn("_us", F.unix_micros("event_ts"))
-            .withColumn("kind", F.when(F.col("_us") < limit, "dropped").otherwise("kept"))
         )
-        counts = rows.groupBy("kind", "db_name", "table_name", utc_hour(F.col("event_ts")).alias("hour")).agg(
-            F.count(F.lit(1)).alias("records"), F.max("_us").alias("max_event_us")
+        late = F.lit(False) if limit is None else F.col("_us") < F.lit(limit - allowance)
+        counts = (
+            rows.withColumn("kind", F.when(late, "dropped").otherwise("kept"))
+            .groupBy("kind", "db_name", "table_name", utc_hour(F.col("event_ts")).alias("hour"))
+            .agg(F.count(F.lit(1)).alias("records"))
         )
         write_batch(counts, target, batch_id)
+        write_batch(batch.agg(F.max(F.unix_micros(ts)).alias("max_event_us")), times, batch_id)
 
     return checkpointed_stream(stream, checkpoint, trigger, "append").foreachBatch(each).start()
 

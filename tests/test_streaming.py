@@ -90,3 +90,29 @@ def test_error_alert_reports_first_message(spark, scratch):
     q.awaitTermination()
     got = [tuple(r) for r in scluster.read_error_alerts(spark, target).collect()]
     assert got == [("h1", dt.datetime(2026, 3, 2, 10, 0), 3, "first")]
+
+
+def test_late_records_beyond_the_allowance_are_counted_apart(spark, scratch):
+    from accesslens.operators.catalog import validate_catalog
+
+    source, target, ck = (os.path.join(scratch, p) for p in ("src", "late", "ck"))
+    catalog = saudit.StaticCatalog(validate_catalog(spark.createDataFrame(
+        [(1, "/w/t", "db", "t")], "line_no bigint, table_path string, db_name string, table_name string")))
+
+    def rows(items):
+        # Made-up records on one catalogued path: (event_id, evtTime).
+        return _audit_rows(spark, [(e, t, "u", 1) for e, t in items]).withColumn("resource_path", F.lit("/w/t/x"))
+
+    _drop_file(rows([("e1", "2026-03-10 12:00:00.000")]), source, "a", 1_700_000_000)
+    q = saudit.start_late_drop_counts(audit_stream(spark, source, files_per_batch=1), catalog, target, ck, 24)
+    q.awaitTermination()
+    _drop_file(rows([("e2", "2026-03-05 12:00:00.000"), ("e3", "2026-03-10 11:00:00.000")]), source, "b",
+               1_700_000_100)
+    q = saudit.start_late_drop_counts(audit_stream(spark, source, files_per_batch=1), catalog, target, ck, 24)
+    q.awaitTermination()
+    got = sorted((r["kind"], r["hour"], r["records"]) for r in saudit.read_late_drop_counts(spark, target).collect())
+    assert got == [
+        ("dropped", dt.datetime(2026, 3, 5, 12), 1),
+        ("kept", dt.datetime(2026, 3, 10, 11), 1),
+        ("kept", dt.datetime(2026, 3, 10, 12), 1),
+    ]
