@@ -1,21 +1,24 @@
 """Attribution of accessed paths to catalog entries by literal prefix.
 
 A per-row scan of the catalog costs one prefix test per catalog entry per
-record.  Here the lookup is an equi-join instead:
+record.  Here the lookup is a pair of equi-joins instead:
 
 1. Take the distinct lookup keys: the path without trailing '/', cut to the
    longest catalog prefix (nothing after it can affect the match).  Map-side
    partial aggregation shrinks the records to their keys before any shuffle.
-2. Pair each path with each distinct prefix length ``n <= length(path)``
-   found in the catalog.  Distinct lengths are few (at most the longest
-   prefix length), however large the catalog is.
-3. Equi-join ``substr(path, 1, n)`` to the canonical prefixes.  Adaptive
-   execution broadcasts the catalog when its measured size allows it and
-   falls back to a shuffle join otherwise.
+2. A matching prefix is a prefix of the key, so its folder (everything up to
+   its last '/') is one of the key's own folders.  Each key is paired with
+   its folders (one row per path depth) and equi-joined to the catalog's
+   folders, each carrying the distinct lengths of the prefixes inside it.
+3. Each key and length gives one candidate ``substr(key, 1, n)``, equi-joined
+   to the canonical prefixes.  Only lengths that occur under the key's own
+   folders are tried, a few per key however large the catalog is.
+   Adaptive execution broadcasts the catalog sides when their measured size
+   allows it and shuffles otherwise.
 4. Keep one entry per key (the smallest ``first_line``), then join the
    result back to the records on the key.
 
-Records without a path are spread by input partition (see
+Records without a path are spread over the shuffle (see
 ``attach_first_match``); hot paths are split by adaptive skew-join handling
 of the record side; the key side holds one row per distinct key.
 """
@@ -36,14 +39,33 @@ _JOIN = "_join_key"
 NO_KEY_SPREAD = 1024
 
 
-def prefix_lengths(canonical: DataFrame) -> list[int]:
-    """Distinct prefix lengths of a canonical catalog, in ascending order.
+def longest_prefix(canonical: DataFrame) -> int:
+    """Length of the longest canonical prefix (0 for an empty catalog); one
+    number, so it is safe to bring to the driver and fix in the plan."""
+    return canonical.agg(F.coalesce(F.max(F.length("prefix")), F.lit(0))).first()[0]
 
-    The result is bounded by the longest prefix, so it is safe to bring to
-    the driver and use as a literal array in the plan.
-    """
-    rows = canonical.select(F.length("prefix").alias("n")).distinct().collect()
-    return sorted(r["n"] for r in rows if r["n"] is not None and r["n"] > 0)
+
+def _folder(path: Column) -> Column:
+    """Everything up to and including the last '/', or '' when there is none."""
+    return F.regexp_extract(path, r"^(.*/)", 1)
+
+
+def _folders_of(key: Column) -> Column:
+    """'' and every prefix of ``key`` that ends with '/'."""
+    parts = F.split(key, "/", -1)
+    folders = F.transform(
+        F.sequence(F.lit(1), F.size(parts) - 1),
+        lambda k: F.concat(F.array_join(F.slice(parts, 1, k), "/"), F.lit("/")),
+    )
+    return F.array_union(F.array(F.lit("")), folders)
+
+
+def folder_lengths(canonical: DataFrame) -> DataFrame:
+    """Per catalog folder, the distinct lengths of the prefixes inside it
+    (bounded by the longest prefix)."""
+    return canonical.groupBy(_folder(F.col("prefix")).alias("_folder")).agg(
+        F.collect_set(F.length("prefix")).alias("_lengths")
+    )
 
 
 def _entry_struct(fields: Sequence[str]) -> Column:
@@ -58,7 +80,7 @@ def match_key(path: Column, max_length: int) -> Column:
     return strip_trailing_slashes(path).substr(F.lit(1), F.lit(max_length))
 
 
-def first_match_by_key(keys: DataFrame, canonical: DataFrame, lengths: list[int],
+def first_match_by_key(keys: DataFrame, canonical: DataFrame,
                        fields: Sequence[str] = ("prefix", "db_name", "table_name")) -> DataFrame:
     """For each distinct ``_path_key`` of ``keys``: ``(_path_key, _match)``.
 
@@ -67,8 +89,10 @@ def first_match_by_key(keys: DataFrame, canonical: DataFrame, lengths: list[int]
     keys without a match are left out.
     """
     distinct_keys = _spread(keys.select(_KEY).where(F.col(_KEY).isNotNull() & (F.col(_KEY) != "")).distinct())
+    key_folders = distinct_keys.select(_KEY, F.explode(_folders_of(F.col(_KEY))).alias("_folder"))
     candidates = (
-        distinct_keys.select(_KEY, F.explode(F.array(*[F.lit(n) for n in lengths])).alias("_n"))
+        key_folders.join(folder_lengths(canonical), "_folder")
+        .select(_KEY, F.explode("_lengths").alias("_n"))
         .where(F.col("_n") <= F.length(_KEY))
         .select(_KEY, F.col(_KEY).substr(F.lit(1), F.col("_n")).alias("prefix"))
     )
@@ -78,25 +102,25 @@ def first_match_by_key(keys: DataFrame, canonical: DataFrame, lengths: list[int]
 
 def first_match_by_path(paths: DataFrame, path_col: str, canonical: DataFrame,
                         fields: Sequence[str] = ("prefix", "db_name", "table_name"),
-                        lengths: list[int] | None = None) -> DataFrame:
+                        longest: int | None = None) -> DataFrame:
     """For each distinct value of ``path_col`` with a match: ``(path_col, _match)``.
 
     The match is the catalog entry with the smallest first line whose prefix
     is a literal prefix of the path with trailing '/' removed.
     """
-    lengths = prefix_lengths(canonical) if lengths is None else lengths
+    longest = longest_prefix(canonical) if longest is None else longest
     distinct_paths = paths.select(path_col).where(norm_ok(F.col(path_col))).distinct()
-    if not lengths:
+    if not longest:
         return distinct_paths.select(path_col, F.lit(None).alias(MATCH)).where(F.lit(False))
-    keyed = distinct_paths.withColumn(_KEY, match_key(F.col(path_col), max(lengths)))
-    hits = first_match_by_key(keyed, canonical, lengths, fields)
+    keyed = distinct_paths.withColumn(_KEY, match_key(F.col(path_col), longest))
+    hits = first_match_by_key(keyed, canonical, fields)
     return keyed.join(hits, _KEY).select(path_col, MATCH)
 
 
 def _spread(distinct_paths: DataFrame) -> DataFrame:
     """Hash-partition distinct paths by path before the candidate expansion.
 
-    The expansion multiplies each path by the number of prefix lengths, so
+    The expansion multiplies each key by its folders and their lengths, so
     it must not run in the few partitions adaptive execution would coalesce
     a small distinct set into.  An explicit partition count is kept as is;
     partitioning by a hash of the path keeps this exchange from being merged
@@ -113,17 +137,17 @@ def norm_ok(path: Column) -> Column:
 
 def attach_first_match(df: DataFrame, path_col: str, canonical: DataFrame,
                        fields: Sequence[str] = ("prefix", "db_name", "table_name"),
-                       lengths: list[int] | None = None) -> DataFrame:
+                       longest: int | None = None) -> DataFrame:
     """Add a ``_match`` struct column (null when nothing matches) to every row.
 
     Row count and all other columns are preserved; rows need no unique key.
     """
-    lengths = prefix_lengths(canonical) if lengths is None else lengths
-    if not lengths:
+    longest = longest_prefix(canonical) if longest is None else longest
+    if not longest:
         empty = canonical.select(_entry_struct(fields).alias(MATCH)).schema[MATCH].dataType
         return df.withColumn(MATCH, F.lit(None).cast(empty))
-    keyed = df.withColumn(_KEY, match_key(F.col(path_col), max(lengths)))
-    hits = first_match_by_key(keyed, canonical, lengths, fields)
+    keyed = df.withColumn(_KEY, match_key(F.col(path_col), longest))
+    hits = first_match_by_key(keyed, canonical, fields)
     # Records without a lookup key (no path: every SQL-service record) cannot
     # match.  They join on the empty key, which no hit has, paired with a
     # spread value taken from their position in the input split (stable
@@ -164,19 +188,16 @@ def longest_segment_match_by_path(paths: DataFrame, path_col: str, canonical: Da
 def shadowed_entries(canonical: DataFrame) -> DataFrame:
     """Entries that an earlier entry's prefix already covers, so they never win.
 
-    Each canonical prefix is looked up like a path; among the entries with a
-    smaller first line whose prefix is a literal prefix of it, the earliest is
-    reported.
+    Each canonical prefix is looked up like a path, among the shorter
+    prefixes under its own folders; of those with a smaller first line, the
+    earliest is reported.
     """
-    lengths = prefix_lengths(canonical)
-    if not lengths:
-        return canonical.select("prefix", "first_line", "db_name", "table_name",
-                                F.lit(None).cast("string").alias("shadowed_by_prefix"),
-                                F.lit(None).cast("bigint").alias("shadowed_by_line")).where(F.lit(False))
     me = canonical.select("prefix", "first_line", "db_name", "table_name")
+    own = me.select(F.col("prefix").alias("_own"), F.col("first_line").alias("_own_line"))
     candidates = (
-        me.select(F.col("prefix").alias("_own"), F.col("first_line").alias("_own_line"),
-                  F.explode(F.array(*[F.lit(n) for n in lengths])).alias("_n"))
+        own.select("_own", "_own_line", F.explode(_folders_of(F.col("_own"))).alias("_folder"))
+        .join(folder_lengths(canonical), "_folder")
+        .select("_own", "_own_line", F.explode("_lengths").alias("_n"))
         .where(F.col("_n") < F.length("_own"))
         .select("_own", "_own_line", F.col("_own").substr(F.lit(1), F.col("_n")).alias("prefix"))
     )

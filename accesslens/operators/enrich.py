@@ -27,11 +27,11 @@ from accesslens.operators.columns import (
 
 
 def enrich_with_canonical(events: DataFrame, canonical: DataFrame, path_column: str = "resource_path",
-                          lengths: list[int] | None = None) -> DataFrame:
+                          longest: int | None = None) -> DataFrame:
     """Enrich against an already canonical catalog (see ``canonical_catalog``)."""
     with_path = resolve_path_column(events, path_column)
     passthrough = [c for c in with_path.columns if c not in DB_NAME_CANDIDATES + TABLE_NAME_CANDIDATES]
-    matched = attach_first_match(with_path, path_column, canonical, ("db_name", "table_name"), lengths)
+    matched = attach_first_match(with_path, path_column, canonical, ("db_name", "table_name"), longest)
     db = first_present(with_path, DB_NAME_CANDIDATES, F.col(MATCH + ".db_name"))
     table = first_present(with_path, TABLE_NAME_CANDIDATES, F.col(MATCH + ".table_name"))
     return matched.select(*[quoted(c) for c in passthrough], db.alias("db_name"), table.alias("table_name"))

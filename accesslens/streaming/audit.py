@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from accesslens.functions.time import parse_event_time, utc_hour
-from accesslens.operators.attribution import prefix_lengths
+from accesslens.operators.attribution import longest_prefix
 from accesslens.operators.catalog import canonical_catalog
 from accesslens.operators.enrich import enrich_with_canonical
 from accesslens.operators.sessions import merge_pieces, session_pieces
@@ -22,14 +22,14 @@ from accesslens.streaming.batch_store import (
 
 class StaticCatalog:
     """A validated catalog prepared once for every micro-batch: its canonical
-    entries are kept in memory and its prefix lengths computed up front."""
+    entries are kept in memory and its longest prefix is computed up front."""
 
     def __init__(self, catalog_lines: DataFrame):
         self.canonical = canonical_catalog(catalog_lines).persist()
-        self.lengths = prefix_lengths(self.canonical)
+        self.longest = longest_prefix(self.canonical)
 
     def enrich(self, batch: DataFrame, path_column: str = "resource_path") -> DataFrame:
-        return enrich_with_canonical(batch, self.canonical, path_column, self.lengths)
+        return enrich_with_canonical(batch, self.canonical, path_column, self.longest)
 
 
 def start_enriched_ingest(stream: DataFrame, catalog: StaticCatalog, target: str, checkpoint: str,
