@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from accesslens.operators.attribution import MATCH, attach_first_match
+from accesslens.operators.attribution import MATCH, attach_first_match, longest_segment_match_by_path
 from accesslens.operators.catalog import canonical_catalog
 from accesslens.operators.columns import (
     DB_NAME_CANDIDATES,
@@ -27,20 +27,34 @@ from accesslens.operators.columns import (
 
 
 def enrich_with_canonical(events: DataFrame, canonical: DataFrame, path_column: str = "resource_path",
-                          longest: int | None = None) -> DataFrame:
-    """Enrich against an already canonical catalog (see ``canonical_catalog``)."""
+                          longest: int | None = None, match: str = "first") -> DataFrame:
+    """Enrich against an already canonical catalog (see ``canonical_catalog``).
+
+    ``match="first"`` (the default) takes the first entry in catalog order
+    whose prefix is a literal prefix of the path.  ``match="longest_segment"``
+    takes the longest prefix that ends on a path-segment boundary.
+    """
     with_path = resolve_path_column(events, path_column)
     passthrough = [c for c in with_path.columns if c not in DB_NAME_CANDIDATES + TABLE_NAME_CANDIDATES]
-    matched = attach_first_match(with_path, path_column, canonical, ("db_name", "table_name"), longest)
+    if match == "first":
+        matched = attach_first_match(with_path, path_column, canonical, ("db_name", "table_name"), longest)
+    elif match == "longest_segment":
+        hits = longest_segment_match_by_path(with_path, path_column, canonical, ("db_name", "table_name"))
+        hits = hits.withColumnRenamed(path_column, "_matched_path")
+        matched = with_path.join(hits, with_path[path_column] == hits["_matched_path"], "left").drop("_matched_path")
+    else:
+        raise ValueError(f"unknown match rule {match!r}; use 'first' or 'longest_segment'")
     db = first_present(with_path, DB_NAME_CANDIDATES, F.col(MATCH + ".db_name"))
     table = first_present(with_path, TABLE_NAME_CANDIDATES, F.col(MATCH + ".table_name"))
     return matched.select(*[quoted(c) for c in passthrough], db.alias("db_name"), table.alias("table_name"))
 
 
-def enrich(events: DataFrame, catalog: DataFrame, path_column: str = "resource_path") -> DataFrame:
+def enrich(events: DataFrame, catalog: DataFrame, path_column: str = "resource_path",
+           match: str = "first") -> DataFrame:
     """Attach ``db_name`` and ``table_name`` to every audit record.
 
     ``catalog`` holds validated catalog lines (``line_no, table_path,
-    db_name, table_name``); see ``catalog.validate_catalog``.
+    db_name, table_name``); see ``catalog.validate_catalog``.  ``match``
+    chooses the rule, as in ``enrich_with_canonical``.
     """
-    return enrich_with_canonical(events, canonical_catalog(catalog), path_column)
+    return enrich_with_canonical(events, canonical_catalog(catalog), path_column, match=match)

@@ -167,3 +167,14 @@ def test_enrichment_preserves_rows_and_ignores_partitioning(spark, catalog):
     one = sorted(map(tuple, enrich(events.repartition(1), catalog).collect()), key=repr)
     many = sorted(map(tuple, enrich(events.repartition(7), catalog).collect()), key=repr)
     assert one == many and len(one) == len(paths)
+
+
+def test_enrichment_can_use_the_longest_segment_rule(spark, catalog):
+    events = spark.createDataFrame([(p,) for p in PATHS] + [(None,)], "resource_path string")
+    rows = enrich(events, catalog, match="longest_segment").collect()
+    assert len(rows) == len(PATHS) + 1
+    for r in rows:
+        want = PATHS[r["resource_path"]][1] if r["resource_path"] is not None else None
+        assert (r["db_name"], r["table_name"]) == (want if want else (None, None)), r["resource_path"]
+    with pytest.raises(ValueError, match="unknown match rule"):
+        enrich(events, catalog, match="longest")
