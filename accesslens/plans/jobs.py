@@ -43,7 +43,7 @@ def load_audit_source(spark: SparkSession, source: str, fmt: str = "json") -> Da
 
 def run_ingest(spark: SparkSession, audit_source: str, catalog_source: str, target: str,
                path_column: str = "resource_path", audit_format: str = "json", catalog_format: str = "csv",
-               target_format: str = "parquet", target_options: dict | None = None) -> DataFrame:
+               target_format: str = "parquet", target_options: dict | None = None, match: str = "first") -> DataFrame:
     """Enrich all audit records and append them to the enriched-event store.
 
     The catalog is validated first, so a catalog without its required
@@ -52,20 +52,21 @@ def run_ingest(spark: SparkSession, audit_source: str, catalog_source: str, targ
     stores every row twice.  Returns the enriched rows this run appended.
     """
     catalog = load_catalog_source(spark, catalog_source, catalog_format)
-    enriched = enrich(load_audit_source(spark, audit_source, audit_format), catalog, path_column)
+    enriched = enrich(load_audit_source(spark, audit_source, audit_format), catalog, path_column, match)
     stores.append(enriched, target, target_format, options=target_options)
     return enriched
 
 
 def run_report_bundle(spark: SparkSession, store: str, store_format: str = "parquet", output_dir: str | None = None,
-                      top_n: int = 10) -> dict[str, DataFrame]:
+                      top_n: int = 10, single_file: bool = True) -> dict[str, DataFrame]:
     """Read the enriched store once and produce the three access reports.
 
     The user/resource summary is computed from the store and saved as a
     reliable checkpoint; the top users and the resource frequency are sums
     over it, so the store is scanned once.  With ``output_dir`` each report
-    replaces ``<output_dir>/<report>/`` as one headed CSV file; without it the
-    first rows are printed.
+    replaces ``<output_dir>/<report>/`` as one headed CSV file (or, with
+    ``single_file=False``, as ordered parts written in parallel); without it
+    the first rows are printed.
     """
     schema = ENRICHED_SCHEMA if store_format in stores.TEXT_FORMATS else None
     enriched = stores.read_store(spark, store, store_format, schema)
@@ -87,7 +88,7 @@ def run_report_bundle(spark: SparkSession, store: str, store_format: str = "parq
             out[name] = df
         else:
             folder = f"{output_dir.rstrip('/')}/{name}"
-            stores.write_report_csv(df, folder, order)
+            stores.write_report_csv(df, folder, order, single_file)
             out[name] = stores.read_report_csv(spark, folder, REPORT_SCHEMAS[name])
     return out
 

@@ -95,17 +95,23 @@ def append(df: DataFrame, location: str, fmt: str = "parquet", partition_by: Seq
     w.save(location)
 
 
-def write_report_csv(df: DataFrame, folder: str, order_by: Sequence[Column] = ()) -> str:
-    """Replace ``folder`` with one headed CSV file holding ``df`` in report order.
-
-    The aggregation upstream stays parallel; only the finished report goes
-    through the single writer task.  Null cells are written empty and empty
-    strings quoted, so the two stay apart when read back.
+def write_report_csv(df: DataFrame, folder: str, order_by: Sequence[Column] = (), single_file: bool = True) -> str:
+    """Replace ``folder`` with ``df`` as headed CSV, in report order.
+
+    With ``single_file`` (the default) the folder holds one file: the
+    aggregation upstream stays parallel and only the finished report goes
+    through the single writer task.  Without it, a large report is written by
+    many tasks as range-sorted parts whose file order is the report order.
+    Null cells are written empty and empty strings quoted, so the two stay
+    apart when read back.
     """
-    single = df.repartition(1)
-    if order_by:
-        single = single.sortWithinPartitions(*order_by)
-    (single.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).option("timestampFormat", TIMESTAMP_FORMAT)
+    if single_file:
+        out = df.repartition(1)
+        if order_by:
+            out = out.sortWithinPartitions(*order_by)
+    else:
+        out = df.orderBy(*order_by) if order_by else df
+    (out.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).option("timestampFormat", TIMESTAMP_FORMAT)
      .csv(folder))
     return folder
 

@@ -117,3 +117,26 @@ def test_host_job_omits_log_count_without_logs_and_writes_nothing_without_metric
     nothing = os.path.join(scratch, "nothing")
     assert jobs.run_host_summary(spark, os.path.join(root, "nomatch-*"), None, nothing) is None
     assert not os.path.exists(nothing)
+
+
+def test_report_parts_keep_report_order_when_not_single_file(spark, scratch):
+    import csv
+
+    target = os.path.join(scratch, "parts")
+    df = spark.range(0, 500).select((F.col("id") % 37).alias("access_count"),
+                                    F.col("id").cast("string").alias("db_name"), F.lit("t").alias("table_name"))
+    order = [F.desc("access_count"), F.asc_nulls_first("db_name")]
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")  # keep several parts even for this small report
+    try:
+        stores.write_report_csv(df.repartition(5), target, order, single_file=False)
+    finally:
+        spark.conf.set(key, before)
+    parts = sorted(f for f in os.listdir(target) if f.endswith(".csv"))
+    assert len(parts) > 1
+    back = []
+    for name in parts:
+        with open(os.path.join(target, name), newline="") as f:
+            back += [(int(r["access_count"]), r["db_name"], r["table_name"]) for r in csv.DictReader(f)]
+    assert back == [tuple(r) for r in df.orderBy(*order).collect()]
