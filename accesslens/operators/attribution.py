@@ -122,11 +122,14 @@ def _spread(distinct_paths: DataFrame) -> DataFrame:
 
     The expansion multiplies each key by its folders and their lengths, so
     it must not run in the few partitions adaptive execution would coalesce
-    a small distinct set into.  An explicit partition count is kept as is;
+    a small distinct set into.  An explicit partition count (the adaptive
+    initial partition number when set, else the shuffle partitions) is kept;
     partitioning by a hash of the path keeps this exchange from being merged
     into the distinct's own.  Only the (few) hits are shuffled again later.
     """
-    n = int(distinct_paths.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    conf = distinct_paths.sparkSession.conf
+    initial = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    n = int(initial or conf.get("spark.sql.shuffle.partitions"))
     return distinct_paths.repartition(n, F.xxhash64(_KEY))
 
 
