@@ -29,6 +29,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StructType
 
 from accesslens.functions.paths import segment_prefixes, strip_trailing_slashes
 
@@ -138,6 +139,15 @@ def norm_ok(path: Column) -> Column:
     return path.isNotNull() & (strip_trailing_slashes(path) != "")
 
 
+def _spread_value(df: DataFrame) -> Column:
+    """A value in [0, NO_KEY_SPREAD) hashed from a record's top-level scalar columns."""
+    scalars = [F.col("`" + f.name.replace("`", "``") + "`") for f in df.schema.fields
+               if not isinstance(f.dataType, (ArrayType, MapType, StructType))]
+    if not scalars:
+        return F.lit(0).cast("bigint")
+    return F.pmod(F.xxhash64(*scalars), F.lit(NO_KEY_SPREAD))
+
+
 def attach_first_match(df: DataFrame, path_col: str, canonical: DataFrame,
                        fields: Sequence[str] = ("prefix", "db_name", "table_name"),
                        longest: int | None = None) -> DataFrame:
@@ -153,14 +163,15 @@ def attach_first_match(df: DataFrame, path_col: str, canonical: DataFrame,
     hits = first_match_by_key(keyed, canonical, fields)
     # Records without a lookup key (no path: every SQL-service record) cannot
     # match.  They join on the empty key, which no hit has, paired with a
-    # spread value taken from their position in the input split (stable
-    # across task retries), so they scatter over the shuffle instead of
-    # piling into the one partition a null key would hash to.  Key and spread
-    # form one struct so that both drive the hash partitioning.
+    # spread value hashed from their own scalar columns, so they scatter over
+    # the shuffle instead of piling into the one partition a null key would
+    # hash to.  The hash is deterministic, so filters on the result still
+    # reach the scan.  Key and spread form one struct so that both drive the
+    # hash partitioning.
     nokey = F.col(_KEY).isNull() | (F.col(_KEY) == "")
     left_key = F.struct(
         F.when(nokey, F.lit("")).otherwise(F.col(_KEY)).alias("k"),
-        F.when(nokey, F.pmod(F.monotonically_increasing_id(), F.lit(NO_KEY_SPREAD))).otherwise(F.lit(-1)).alias("s"),
+        F.when(nokey, _spread_value(df)).otherwise(F.lit(-1)).alias("s"),
     )
     records = keyed.withColumn(_JOIN, left_key).drop(_KEY)
     hits = hits.select(F.struct(F.col(_KEY).alias("k"), F.lit(-1).cast("bigint").alias("s")).alias(_JOIN), MATCH)
