@@ -10,6 +10,7 @@ from accesslens.functions.time import parse_event_time, utc_hour
 from accesslens.operators.attribution import longest_prefix
 from accesslens.operators.catalog import canonical_catalog
 from accesslens.operators.enrich import enrich_with_canonical
+from accesslens.session import shared_dir
 from accesslens.operators.sessions import merge_pieces, session_pieces
 from accesslens.streaming.batch_store import (
     BATCH,
@@ -22,10 +23,12 @@ from accesslens.streaming.batch_store import (
 
 class StaticCatalog:
     """A validated catalog prepared once for every micro-batch: its canonical
-    entries are kept in memory and its longest prefix is computed up front."""
+    entries are written as a reliable checkpoint (nothing stays in memory)
+    and its longest prefix is computed up front."""
 
     def __init__(self, catalog_lines: DataFrame):
-        self.canonical = canonical_catalog(catalog_lines).persist()
+        shared_dir(catalog_lines.sparkSession)
+        self.canonical = canonical_catalog(catalog_lines).checkpoint(eager=True)
         self.longest = longest_prefix(self.canonical)
 
     def enrich(self, batch: DataFrame, path_column: str = "resource_path") -> DataFrame:
