@@ -139,18 +139,25 @@ def norm_ok(path: Column) -> Column:
     return path.isNotNull() & (strip_trailing_slashes(path) != "")
 
 
-def _spread_value(df: DataFrame) -> Column:
-    """A value in [0, NO_KEY_SPREAD) hashed from a record's top-level scalar columns."""
-    scalars = [F.col("`" + f.name.replace("`", "``") + "`") for f in df.schema.fields
-               if not isinstance(f.dataType, (ArrayType, MapType, StructType))]
-    if not scalars:
+# Narrow columns that identify a record, tried in order to spread records
+# without a lookup key; hashing one of them keeps the scan's column pruning.
+SPREAD_COLUMNS = ["event_id", "doc_id", "id"]
+
+
+def _spread_value(df: DataFrame, spread_by: Sequence[str] | None = None) -> Column:
+    """A value in [0, NO_KEY_SPREAD) hashed from ``spread_by``, else from the
+    first identifying column present, else from all top-level scalar columns."""
+    names = list(spread_by) if spread_by else [c for c in SPREAD_COLUMNS if c in df.columns][:1]
+    if not names:
+        names = [f.name for f in df.schema.fields if not isinstance(f.dataType, (ArrayType, MapType, StructType))]
+    if not names:
         return F.lit(0).cast("bigint")
-    return F.pmod(F.xxhash64(*scalars), F.lit(NO_KEY_SPREAD))
+    return F.pmod(F.xxhash64(*[F.col("`" + n.replace("`", "``") + "`") for n in names]), F.lit(NO_KEY_SPREAD))
 
 
 def attach_first_match(df: DataFrame, path_col: str, canonical: DataFrame,
                        fields: Sequence[str] = ("prefix", "db_name", "table_name"),
-                       longest: int | None = None) -> DataFrame:
+                       longest: int | None = None, spread_by: Sequence[str] | None = None) -> DataFrame:
     """Add a ``_match`` struct column (null when nothing matches) to every row.
 
     Row count and all other columns are preserved; rows need no unique key.
@@ -163,15 +170,15 @@ def attach_first_match(df: DataFrame, path_col: str, canonical: DataFrame,
     hits = first_match_by_key(keyed, canonical, fields)
     # Records without a lookup key (no path: every SQL-service record) cannot
     # match.  They join on the empty key, which no hit has, paired with a
-    # spread value hashed from their own scalar columns, so they scatter over
-    # the shuffle instead of piling into the one partition a null key would
-    # hash to.  The hash is deterministic, so filters on the result still
-    # reach the scan.  Key and spread form one struct so that both drive the
+    # spread value hashed from a narrow identifying column, so they scatter
+    # over the shuffle instead of piling into the one partition a null key
+    # would hash to.  The hash is deterministic, so filters on the result
+    # still reach the scan, and it reads one narrow column.  Key and spread form one struct so that both drive the
     # hash partitioning.
     nokey = F.col(_KEY).isNull() | (F.col(_KEY) == "")
     left_key = F.struct(
         F.when(nokey, F.lit("")).otherwise(F.col(_KEY)).alias("k"),
-        F.when(nokey, _spread_value(df)).otherwise(F.lit(-1)).alias("s"),
+        F.when(nokey, _spread_value(df, spread_by)).otherwise(F.lit(-1)).alias("s"),
     )
     records = keyed.withColumn(_JOIN, left_key).drop(_KEY)
     hits = hits.select(F.struct(F.col(_KEY).alias("k"), F.lit(-1).cast("bigint").alias("s")).alias(_JOIN), MATCH)
