@@ -114,10 +114,10 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return pairs.join(first, "a").join(second, "b").mapInPandas(_verify, "a long, b long")
 
 
-def _texts_of(documents: DataFrame, ids: DataFrame) -> DataFrame:
-    """Texts of the given documents; the ids are broadcast only while they are few."""
+def _only(rows: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
+    """Rows with (or, by ``left_anti``, without) one of the ids, which are broadcast only while they are few."""
     few = ids.limit(BROADCAST_IDS + 1).count() <= BROADCAST_IDS
-    return documents.join(F.broadcast(ids) if few else ids, "doc_id", "left_semi")
+    return rows.join(F.broadcast(ids) if few else ids, "doc_id", how)
 
 
 def _cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -227,23 +227,26 @@ def similar_texts(documents: DataFrame) -> DataFrame:
     texts = documents.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     index = save(texts.mapInPandas(_index, INDEX), "index")
     sets = index.where("n > 0").groupBy("set_a", "set_b", "n").agg(F.min("doc_id").alias("first_id"))
-    single = index.join(sets.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    posted = single.select("doc_id", "n", "own", F.explode("keys").alias("key"))
+    copies = save(index.join(sets, ["set_a", "set_b", "n"]).where("doc_id != first_id").select("doc_id"), "copies")
+    single = _only(index.where("n > 0"), copies, "left_anti")
+    is_own = (F.col("key") <= F.col("own")).cast("long")
+    posted = single.select("doc_id", "n", "own", F.explode("keys").alias("key")).select(
+        "key", "doc_id", (F.col("n") * 2 + is_own).alias("n_own"))
     counts = save(posted.groupBy("key").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1"), "counts")
-    shared = save(posted.join(counts, "key").select("doc_id", "n", "key", "texts", (F.col("key") <= F.col("own")).alias("own")), "shared")
+    shared = save(posted.join(counts, "key").select(
+        "doc_id", "key", "texts", F.shiftright("n_own", 1).alias("n"), (F.col("n_own") % 2 == 1).alias("own")), "shared")
 
     rare = shared.where(F.col("texts") <= FREQUENT).select("key", F.struct("n", F.col("doc_id").alias("id")).alias("member"))
     pairs = save(_pairs(rare), "pairs")
     lost = shared.where((F.col("texts") > FREQUENT) & F.col("own")).groupBy("doc_id").agg(F.count(F.lit(1)).alias("lost"))
-    short = index.select("doc_id", "n", "spare").where("n > 0").join(lost, "doc_id", "left").withColumn("lost", F.coalesce("lost", F.lit(0)))
-    heavy_ids = save(short.where(F.col("lost") > F.col("spare")).join(
-        sets.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi").select(
+    short = single.select("doc_id", "n", "spare").join(lost, "doc_id", "left").withColumn("lost", F.coalesce("lost", F.lit(0)))
+    heavy_ids = save(short.where(F.col("lost") > F.col("spare")).select(
         "doc_id", (F.col("lost") / F.col("n")).alias("weight")).dropDuplicates(["doc_id"]), "heavy")
 
     ends = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    links = save(_verified(pairs, save(_texts_of(texts, ends), "candidates")), "links")
+    links = save(_verified(pairs, save(_only(texts, ends), "candidates")), "links")
     if not heavy_ids.isEmpty():
-        heavy = save(_texts_of(texts, heavy_ids.select("doc_id")).join(heavy_ids, "doc_id"), "heavy-texts")
+        heavy = save(_only(texts, heavy_ids.select("doc_id")).join(heavy_ids, "doc_id"), "heavy-texts")
         links = save(_links_of_frequent(heavy, links, save), "all-links")
 
     components = connected_components(links).withColumnRenamed("id", "first_id")
