@@ -44,6 +44,10 @@ END = np.uint64(1)
 START = np.uint64(2)
 
 
+#: Texts whose bigrams a task counts together before it passes them on; bounds its memory.
+TEXTS_AT_ONCE = 500
+
+
 class Model(NamedTuple):
     """``words``: word, texts' log10 probability and backoff; ``bigrams``: history, word and log10 gain over backing off."""
 
@@ -75,12 +79,18 @@ def _words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"word": words.view(np.int64), "n": counts})
 
 
+def _pair_keys(histories: np.ndarray, words: np.ndarray) -> np.ndarray:
+    return mix(histories.view(np.uint64) * np.uint64(3) + mix(words.view(np.uint64)))
+
+
 def _bigrams(frequent: np.ndarray) -> Callable:
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            texts = [coded(_tokens(text), frequent) for text in batch["text"]]
-            pairs = pd.DataFrame({"history": np.concatenate([t[:-1] for t in texts]), "word": np.concatenate([t[1:] for t in texts])})
-            yield pairs.groupby(["history", "word"], sort=False).size().reset_index(name="n")
+            for start in range(0, len(batch), TEXTS_AT_ONCE):
+                texts = [coded(_tokens(text), frequent) for text in batch["text"][start: start + TEXTS_AT_ONCE]]
+                histories, words = np.concatenate([t[:-1] for t in texts]), np.concatenate([t[1:] for t in texts])
+                _, first, counts = np.unique(_pair_keys(histories, words), return_index=True, return_counts=True)
+                yield pd.DataFrame({"history": histories[first], "word": words[first], "n": counts})
 
     return count
 
