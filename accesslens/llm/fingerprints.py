@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from accesslens.llm.text import ascii_lower, word_array
 
-#: Subsets come in groups; those of a group keep one lexicon term in so many.  Short texts are best
+#: Subsets come in groups; those of a group are disjoint and keep one lexicon term in so many.  Short texts are best
 #: compared by the dense groups, long ones by the sparse groups.
-SPARSITIES = (4, 16, 64, 256)
+SPARSITIES = (8, 32, 128, 512)
 GROUP = 8
 LEAST_SHARE = 0.001
 MOST_SHARE = 0.2
@@ -45,31 +45,36 @@ def lexicon(texts: DataFrame, least_share: float = LEAST_SHARE, most_share: floa
 
 def _subset_hash(term_hashes: Column, j: int) -> Column:
     """Hash of the sorted terms in subset ``j``, as 8 hex digits; '-' when it holds none."""
-    kept = F.filter(term_hashes, lambda h: F.pmod(F.xxhash64(h, F.lit(j)), F.lit(SPARSITIES[j // GROUP])) == 0)
+    group = j // GROUP
+    kept = F.filter(term_hashes, lambda h: F.pmod(F.shiftright(h, 12 * group), F.lit(SPARSITIES[group])) == j % GROUP)
     return F.when(F.size(kept) > 0, F.substring(F.lpad(F.hex(F.xxhash64(kept)), 16, "0"), 1, 8)).otherwise("-")
 
 
-def fingerprint(texts: DataFrame, lexicon_terms: DataFrame, keys: list[str], text: str = "text") -> DataFrame:
-    """``keys`` and ``fingerprint`` of every row of ``texts``; rows must be unique by ``keys``.
+def fingerprint(texts: DataFrame, lexicon_terms: DataFrame, keys: list[str], carried: list[str], text: str = "text") -> DataFrame:
+    """``keys``, ``carried`` and ``fingerprint`` of every row of ``texts``; rows must be unique by ``keys``.
 
     A text without lexicon terms is fingerprinted by all its terms, an empty
     or null one gets only '-'.  ``lexicon_terms`` is broadcast: ``lexicon``
     bounds its size.
     """
     known = F.broadcast(lexicon_terms.select(F.col("term"), F.xxhash64("term").alias("hash")))
-    words = texts.select(*keys, terms(F.col(text)).alias("terms")).withColumn("all_terms", F.xxhash64(F.sort_array("terms")))
+    words = texts.select(*keys, *carried, terms(F.col(text)).alias("terms"))
+    last = F.col("term") == ""  # no term is empty: one more row per text keeps what it carries
+    whole_text = F.when(F.size("terms") > 0, F.xxhash64(F.sort_array("terms")))
     found = (
-        words.select(*keys, F.when(F.size("terms") > 0, F.col("all_terms")).alias("all_terms"), F.explode_outer("terms").alias("term"))
+        words.select(*keys, *carried, whole_text.alias("all_terms"), F.explode(F.array_append("terms", "")).alias("term"))
         .join(known, "term", "left")
+        .where(last | F.col("hash").isNotNull())
+        .select(*keys, "hash", *(F.when(last, F.col(c)).alias(c) for c in [*carried, "all_terms"]))
         .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list("hash")).alias("hashes"), F.first("all_terms").alias("all_terms"))
+        .agg(F.sort_array(F.collect_list("hash")).alias("hashes"), *(F.max(c).alias(c) for c in [*carried, "all_terms"]))
     )
     whole = F.substring(F.lpad(F.hex("all_terms"), 16, "0"), 1, 8)
     parts = [
         F.when(F.size("hashes") > 0, _subset_hash(F.col("hashes"), j)).otherwise(F.coalesce(whole, F.lit("-")))
         for j in range(GROUP * len(SPARSITIES))
     ]
-    return found.select(*keys, F.concat_ws(".", *parts).alias("fingerprint"))
+    return found.select(*keys, *carried, F.concat_ws(".", *parts).alias("fingerprint"))
 
 
 def likeness(a: Column, b: Column) -> Column:

@@ -62,8 +62,9 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
                           F.struct(F.lit(True).alias("is_edited"), edited.alias("text")))).alias("version"),
     ).select("doc_id", "next_id", "n_chars", "edited_sha256", "version.*")
     terms = fingerprints.lexicon(documents)
-    printed = fingerprints.fingerprint(both, terms, ["doc_id", "next_id", "n_chars", "edited_sha256", "is_edited"])
-    paired = printed.groupBy("doc_id", "next_id", "n_chars", "edited_sha256").agg(
+    printed = fingerprints.fingerprint(both, terms, ["doc_id", "is_edited"], ["next_id", "n_chars", "edited_sha256"])
+    paired = printed.groupBy("doc_id").agg(
+        *(F.max(c).alias(c) for c in ("next_id", "n_chars", "edited_sha256")),
         F.max(F.when(~F.col("is_edited"), F.col("fingerprint"))).alias("fingerprint"),
         F.max(F.when(F.col("is_edited"), F.col("fingerprint"))).alias("edited_fingerprint"),
     )
