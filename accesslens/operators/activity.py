@@ -7,7 +7,7 @@ Group keys treat null as its own group and compare text exactly.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from accesslens.functions.access import ACCESS_TYPES, access_kind, is_write
@@ -313,6 +313,17 @@ def top_tables_per_user(enriched: DataFrame, top_n: int = 3) -> DataFrame:
     )
 
 
+def variance_numerator(count: str, days: int, window: WindowSpec) -> Column:
+    """``days`` squared times the population variance of daily counts, with absent days as zero.
+
+    Exact in decimals, which also hold the squares of billions of records.
+    """
+    wide = F.col(count).cast("decimal(19,0)")
+    total = F.sum(wide).over(window).cast("decimal(19,0)")
+    squares = F.sum((wide * wide).cast("decimal(28,0)")).over(window).cast("decimal(32,0)")
+    return F.lit(days).cast("decimal(6,0)") * squares - total * total
+
+
 def user_daily_volume_zscore(audit: DataFrame) -> DataFrame:
     """How unusual each user's daily volume is against the user's own history.
 
@@ -328,9 +339,8 @@ def user_daily_volume_zscore(audit: DataFrame) -> DataFrame:
     span = daily.agg((F.datediff(F.max("day"), F.min("day")) + 1).cast("bigint")).scalar()
     w = Window.partitionBy("user")
     s = F.sum("records").over(w)
-    q = F.sum(F.col("records") * F.col("records")).over(w)
     mean = s / span
-    var_num = span * q - s * s
+    var_num = variance_numerator("records", span, w)
     std = F.sqrt(var_num.cast("double")) / span
     return daily.select(
         "user",

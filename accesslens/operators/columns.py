@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructType
 
-from accesslens.functions.time import EVENT_TIME_CANDIDATES
 
 # Columns that may already carry the database or table name on an audit
 # record, in order of precedence; the catalog's names come last.
@@ -84,12 +83,9 @@ def resolve_path_column(df: DataFrame, path_column: str = "resource_path") -> Da
     return df.withColumn(path_column, value)
 
 
-def choose_event_time_column(df: DataFrame) -> str | None:
-    """First present column of eventTime, evtTime, access_time, event_time."""
-    for name in EVENT_TIME_CANDIDATES:
-        if name in df.columns:
-            return name
-    return None
+def present_names(df: DataFrame, names: Sequence[str]) -> list[str]:
+    """Those of ``names`` that are columns, in the order given."""
+    return [name for name in names if name in df.columns]
 
 
 def first_present(df: DataFrame, candidates: Sequence[str], fallback: Column) -> Column:
@@ -97,7 +93,7 @@ def first_present(df: DataFrame, candidates: Sequence[str], fallback: Column) ->
 
     Values are compared as text, so mixed input types cannot fail.
     """
-    cols = [quoted(c).cast("string") for c in candidates if c in df.columns]
+    cols = [quoted(c).cast("string") for c in present_names(df, candidates)]
     return F.coalesce(*cols, fallback.cast("string"))
 
 

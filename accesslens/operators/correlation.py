@@ -59,17 +59,17 @@ def gc_pause_vs_denials(logs: DataFrame, audit: DataFrame) -> DataFrame:
 
 
 def _denial_rate(cond):
-    return F.sum(F.when(cond, F.col("denials"))) / F.sum(F.when(cond, F.col("records"))).cast("double")
+    return F.try_divide(F.sum(F.when(cond, F.col("denials"))).cast("double"), F.sum(F.when(cond, F.col("records"))).cast("double"))
 
 
 def gc_denial_correlation(hourly: DataFrame) -> DataFrame:
     """One row: Pearson correlation of hourly pause time and denials, and denial
     rates in hours with and without pauses."""
     x, y = F.col("pause_ms").cast("double"), F.col("denials").cast("double")
-    paused = F.col("pause_ms") > 0
+    paused = F.col("pauses") > 0
     return hourly.agg(
         rows().alias("hours"),
-        F.when((F.var_pop(x) > 0) & (F.var_pop(y) > 0), F.corr(x, y)).alias("pearson"),
+        F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)).alias("pearson"),
         _denial_rate(paused).alias("denial_rate_pause_hours"),
         _denial_rate(~paused).alias("denial_rate_other_hours"),
     )

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from accesslens.operators.columns import choose_event_time_column, quoted, require_column
+from accesslens.functions.time import EVENT_TIME_CANDIDATES
+from accesslens.operators.columns import present_names, quoted, require_column
 
 
 def user_resource_summary(enriched: DataFrame, user_column: str = "user") -> DataFrame:
@@ -17,9 +18,8 @@ def user_resource_summary(enriched: DataFrame, user_column: str = "user") -> Dat
     """
     require_column(enriched, user_column)
     aggs = [F.count(F.lit(1)).alias("access_count")]
-    time_col = choose_event_time_column(enriched)
-    if time_col is not None:
-        aggs += [F.min(quoted(time_col)).alias("first_event"), F.max(quoted(time_col)).alias("last_event")]
+    for time in present_names(enriched, EVENT_TIME_CANDIDATES)[:1]:
+        aggs += [F.min(quoted(time)).alias("first_event"), F.max(quoted(time)).alias("last_event")]
     return enriched.groupBy(quoted(user_column).alias(user_column), "db_name", "table_name").agg(*aggs)
 
 

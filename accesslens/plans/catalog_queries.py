@@ -216,14 +216,14 @@ def sql_tables_missing_from_catalog(spark: SparkSession, folder: str) -> DataFra
         F.count_distinct("user").alias("users"),
         F.min("evtTime").alias("first_event"),
         F.max("evtTime").alias("last_event"),
-        F.count_distinct("dbname", "tbl").alias("spellings"),
+        F.count_distinct(F.struct("dbname", "tbl")).alias("spellings"),
     )
 
 
 SQL_TABLES_MISSING_FROM_CATALOG_SQL = """
 SELECT lower(trim(a.dbname)) AS db_key, lower(trim(a.tbl)) AS table_key, count(*) AS records,
        count(DISTINCT a."user") AS users, min(a.evtTime) AS first_event, max(a.evtTime) AS last_event,
-       count(DISTINCT (a.dbname, a.tbl)) FILTER (WHERE a.dbname IS NOT NULL) AS spellings
+       count(DISTINCT (a.dbname, a.tbl)) AS spellings
 FROM access_audit a
 WHERE a.tbl IS NOT NULL AND NOT EXISTS (
     SELECT 1 FROM path_catalog c

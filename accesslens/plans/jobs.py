@@ -35,30 +35,32 @@ def load_catalog_source(spark: SparkSession, source: str, fmt: str = "csv") -> D
     return validate_catalog(spark.read.format(fmt).load(source))
 
 
-def load_audit_source(spark: SparkSession, source: str, fmt: str = "json") -> DataFrame:
+def load_audit_source(spark: SparkSession, source: str, fmt: str = "json", options: dict | None = None) -> DataFrame:
+    """Audit records with every field that the source has."""
     if fmt == "json":
-        return read_audit_json(spark, source)
-    return spark.read.format(fmt).load(source)
+        return read_audit_json(spark, source, options=options)
+    return spark.read.format(fmt).options(**(options or {})).load(source)
 
 
 def run_ingest(spark: SparkSession, audit_source: str, catalog_source: str, target: str,
                path_column: str = "resource_path", audit_format: str = "json", catalog_format: str = "csv",
-               target_format: str = "parquet", target_options: dict | None = None, match: str = "first") -> DataFrame:
+               target_format: str = "parquet", target_options: dict | None = None, match: str = "first",
+               audit_options: dict | None = None) -> DataFrame:
     """Enrich all audit records and append them to the enriched-event store.
 
     The catalog is validated first, so a catalog without its required
     columns fails before anything is written.  Records without a path or a
     match are kept.  Appends never replace: a second run over the same input
-    stores every row twice.  Returns the enriched rows this run appended.
+    stores every row twice.  ``audit_options`` go to the reader.  Returns the enriched rows this run appended.
     """
     catalog = load_catalog_source(spark, catalog_source, catalog_format)
-    enriched = enrich(load_audit_source(spark, audit_source, audit_format), catalog, path_column, match)
+    enriched = enrich(load_audit_source(spark, audit_source, audit_format, audit_options), catalog, path_column, match)
     stores.append(enriched, target, target_format, options=target_options)
     return enriched
 
 
 def run_report_bundle(spark: SparkSession, store: str, store_format: str = "parquet", output_dir: str | None = None,
-                      top_n: int = 10, single_file: bool = True) -> dict[str, DataFrame]:
+                      top_n: int = 10, single_file: bool = True, store_options: dict | None = None) -> dict[str, DataFrame]:
     """Read the enriched store once and produce the three access reports.
 
     The user/resource summary is computed from the store and saved as a
@@ -69,7 +71,7 @@ def run_report_bundle(spark: SparkSession, store: str, store_format: str = "parq
     the first rows are printed.
     """
     schema = ENRICHED_SCHEMA if store_format in stores.TEXT_FORMATS else None
-    enriched = stores.read_store(spark, store, store_format, schema)
+    enriched = stores.read_store(spark, store, store_format, schema, store_options)
     shared_dir(spark)
     summary = reports.user_resource_summary(enriched).checkpoint(eager=True)
     bundle = {
@@ -95,7 +97,7 @@ def run_report_bundle(spark: SparkSession, store: str, store_format: str = "parq
 
 def run_host_summary(spark: SparkSession, metrics_pattern: str = "metrics-hadoop.*", logs_pattern: str | None = None,
                      output: str | None = None, source_format: str = "parquet", output_format: str = "parquet",
-                     output_options: dict | None = None) -> DataFrame | None:
+                     output_options: dict | None = None, source_options: dict | None = None) -> DataFrame | None:
     """Average allocated memory and vcores per host with each host's log count.
 
     Reads every metric (and log) store matching the patterns.  With no metric
@@ -103,12 +105,12 @@ def run_host_summary(spark: SparkSession, metrics_pattern: str = "metrics-hadoop
     logs the ``log_count`` column is omitted.  The summary is appended to
     ``output`` when given, else its first rows are printed.
     """
-    metrics = stores.read_pattern(spark, metrics_pattern, source_format, METRIC_DOC_SCHEMA)
+    metrics = stores.read_pattern(spark, metrics_pattern, source_format, METRIC_DOC_SCHEMA, options=source_options)
     if metrics.isEmpty():
         return None
     counts = None
     if logs_pattern is not None:
-        logs = stores.read_pattern(spark, logs_pattern, source_format, LOG_DOC_SCHEMA)
+        logs = stores.read_pattern(spark, logs_pattern, source_format, LOG_DOC_SCHEMA, options=source_options)
         if not logs.isEmpty():
             counts = hosts.logs_per_host(logs)
     summary = hosts.host_summary(hosts.host_allocation_averages(metrics), counts)

@@ -72,7 +72,7 @@ def read_pattern(spark: SparkSession, pattern: str, fmt: str = "parquet", schema
     if fmt == "parquet":
         opts.setdefault("mergeSchema", str(merge_schema).lower())
     try:
-        return _reader(spark, fmt, None, opts).load(pattern)
+        return _reader(spark, fmt, schema if fmt in TEXT_FORMATS else None, opts).load(pattern)
     except AnalysisException as err:
         if schema is None or err.getCondition() != "PATH_NOT_FOUND":
             raise

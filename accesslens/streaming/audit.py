@@ -88,8 +88,11 @@ def start_denial_alerts(stream: DataFrame, target: str, checkpoint: str, trigger
     return checkpointed_stream(out, checkpoint, trigger).foreachBatch(_upsert(target)).start()
 
 
+ALERT_SCHEMA = "user STRING, window_start TIMESTAMP, window_end TIMESTAMP, denied BIGINT"
+
+
 def read_alerts(spark: SparkSession, target: str, threshold: int = 5) -> DataFrame:
-    latest = latest_per_key(read_batches(spark, target), ["user", "window_start"])
+    latest = latest_per_key(read_batches(spark, target, ALERT_SCHEMA), ["user", "window_start"])
     return latest.where(F.col("denied") >= threshold).select("user", "window_start", "window_end", "denied")
 
 
@@ -116,8 +119,11 @@ def start_hourly_table_counts(stream: DataFrame, catalog: StaticCatalog, target:
     return checkpointed_stream(stream, checkpoint, trigger, "append").foreachBatch(each).start()
 
 
+HOURLY_SCHEMA = "db_name STRING, table_name STRING, hour TIMESTAMP, records BIGINT, denied BIGINT"
+
+
 def read_hourly_table_counts(spark: SparkSession, target: str) -> DataFrame:
-    return read_batches(spark, target).groupBy("db_name", "table_name", "hour").agg(
+    return read_batches(spark, target, HOURLY_SCHEMA).groupBy("db_name", "table_name", "hour").agg(
         F.sum("records").alias("records"), F.sum("denied").alias("denied")
     )
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,8 +27,8 @@ def read_batches(spark: SparkSession, location: str, schema: str | None = None)
     """All stored contributions, with their ``batch_id``; empty when nothing was stored."""
     try:
         return spark.read.parquet(location)
-    except Exception:
-        if schema is None:
+    except AnalysisException as error:
+        if schema is None or error.getCondition() != "PATH_NOT_FOUND":
             raise
         return spark.createDataFrame([], schema + f", {BATCH} BIGINT")
 

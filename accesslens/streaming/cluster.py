@@ -29,8 +29,12 @@ def start_host_allocation(stream: DataFrame, target: str, checkpoint: str,
     return checkpointed_stream(running, checkpoint, trigger).foreachBatch(_upsert(target)).start()
 
 
+ALLOCATION_SCHEMA = "host STRING, docs BIGINT, avg_allocated_mb DOUBLE, avg_allocated_vcores DOUBLE"
+ERROR_SCHEMA = "host STRING, window_start TIMESTAMP, errors BIGINT, first_message STRING"
+
+
 def read_host_allocation(spark: SparkSession, target: str) -> DataFrame:
-    return latest_per_key(read_batches(spark, target), ["host"]).select(
+    return latest_per_key(read_batches(spark, target, ALLOCATION_SCHEMA), ["host"]).select(
         "host", "docs", "avg_allocated_mb", "avg_allocated_vcores"
     )
 
@@ -52,5 +56,5 @@ def start_error_alerts(stream: DataFrame, target: str, checkpoint: str, trigger:
 
 
 def read_error_alerts(spark: SparkSession, target: str, threshold: int = 3) -> DataFrame:
-    latest = latest_per_key(read_batches(spark, target), ["host", "window_start"])
+    latest = latest_per_key(read_batches(spark, target, ERROR_SCHEMA), ["host", "window_start"])
     return latest.where(F.col("errors") >= threshold).select("host", "window_start", "errors", "first_message")

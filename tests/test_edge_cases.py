@@ -12,6 +12,7 @@ from accesslens.operators.attribution import first_match_by_path, longest_segmen
 from accesslens.operators.catalog import canonical_catalog, validate_catalog
 from accesslens.operators.enrich import enrich
 from accesslens.sources.audit_json import read_audit_json
+from accesslens.sources.schemas import AUDIT_JSON_SCHEMA
 from accesslens.sources.catalog_csv import read_catalog_csv
 
 # Made-up catalog lines: children before and after parents, a repeated
@@ -153,7 +154,7 @@ def test_json_days_in_nested_folders_and_malformed_line(spark, scratch):
             f.write(json.dumps({"event_id": event, "logged_at": "2025-07-26T10:00:00.123456Z", "tags": []}) + "\n")
     with open(os.path.join(scratch, "2025/07/27", "bad.json"), "w") as f:
         f.write("{not json\n")  # made up for the test: a malformed line
-    rows = read_audit_json(spark, scratch).collect()
+    rows = read_audit_json(spark, scratch, AUDIT_JSON_SCHEMA).collect()
     assert sorted(r["event_id"] for r in rows if r["event_id"]) == ["e1", "e2"]
     bad = [r for r in rows if r["_corrupt_record"] is not None]
     assert len(bad) == 1 and bad[0]["_corrupt_record"] == "{not json" and bad[0]["event_id"] is None
