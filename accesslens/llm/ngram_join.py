@@ -62,7 +62,7 @@ def _index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
             found = shingle_set(text)
             n = len(found)
-            keys = (found >> np.uint64(64 - KEY_BITS)).astype(np.int64)
+            keys = np.unique(found >> np.uint64(64 - KEY_BITS)).astype(np.int64)
             own = int(_indexed_share(n) * top)
             mixed = mix(found + np.uint64(1))
             rows.append((doc_id, n, int(found.sum().view(np.int64)) if n else 0, int(np.bitwise_xor.reduce(mixed).view(np.int64)) if n else 0,
@@ -79,7 +79,7 @@ def _near_sizes(a: Column, b: Column) -> Column:
 
 
 def _pairs(members: DataFrame) -> DataFrame:
-    """Distinct pairs ``a`` < ``b`` that share a key, from rows of ``key`` and ``member`` (n, id).
+    """Pairs ``a`` < ``b`` with the number of keys they share, from rows of ``key`` and ``member`` (n, id).
 
     Only for keys that few texts hold.
     """
@@ -87,7 +87,7 @@ def _pairs(members: DataFrame) -> DataFrame:
     pairs = F.flatten(F.transform("m", lambda x, i: F.transform(
         F.filter(F.slice("m", i + 2, F.size("m")), lambda y: _near_sizes(x["n"], y["n"])),
         lambda y: F.struct(F.least(x["id"], y["id"]).alias("a"), F.greatest(x["id"], y["id"]).alias("b")))))
-    return groups.select(F.explode(pairs).alias("pair")).select("pair.*").distinct()
+    return groups.select(F.explode(pairs).alias("pair")).groupBy("pair.a", "pair.b").agg(F.count(F.lit(1)).alias("shared"))
 
 
 def _similar(a: np.ndarray, b: np.ndarray) -> bool:
@@ -177,7 +177,7 @@ def _links_of_frequent(heavy: DataFrame, links: DataFrame, save) -> DataFrame:
         "doc_id", "n", F.explode("keys").alias("key")).join(heavy.select("doc_id", "weight"), "doc_id"), "combinations")
     counts = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1")
     few = keyed.join(counts.where(F.col("texts") <= FREQUENT), "key").select("key", F.struct("n", F.col("doc_id").alias("id")).alias("member"))
-    pairs = _pairs(few)
+    pairs = _pairs(few).select("a", "b")
 
     common = keyed.join(counts.where(F.col("texts") > FREQUENT), "key")
     ranked = common.withColumn("rank", F.row_number().over(Window.partitionBy("key").orderBy(F.desc("weight"), "doc_id"))).where(
@@ -237,9 +237,15 @@ def similar_texts(documents: DataFrame) -> DataFrame:
         "doc_id", "key", "texts", F.shiftright("n_own", 1).alias("n"), (F.col("n_own") % 2 == 1).alias("own")), "shared")
 
     rare = shared.where(F.col("texts") <= FREQUENT).select("key", F.struct("n", F.col("doc_id").alias("id")).alias("member"))
-    pairs = save(_pairs(rare), "pairs")
     lost = shared.where((F.col("texts") > FREQUENT) & F.col("own")).groupBy("doc_id").agg(F.count(F.lit(1)).alias("lost"))
-    short = single.select("doc_id", "n", "spare").join(lost, "doc_id", "left").withColumn("lost", F.coalesce("lost", F.lit(0)))
+    short = save(single.select("doc_id", "n", "spare").join(lost, "doc_id", "left").withColumn("lost", F.coalesce("lost", F.lit(0))), "spare")
+
+    # A set differs from a similar one in fewer shingles than its prefix has, so they share more than its spare keys.
+    least = F.col("spare") - F.col("lost") + 1
+    pairs = save(
+        _pairs(rare).join(short.select(F.col("doc_id").alias("a"), least.alias("least_a")), "a")
+        .join(short.select(F.col("doc_id").alias("b"), least.alias("least_b")), "b")
+        .where(F.col("shared") >= F.greatest("least_a", "least_b")).select("a", "b"), "pairs")
     heavy_ids = save(short.where(F.col("lost") > F.col("spare")).select(
         "doc_id", (F.col("lost") / F.col("n")).alias("weight")).dropDuplicates(["doc_id"]), "heavy")
 
