@@ -30,9 +30,10 @@ def marked_words(text: Column) -> Column:
     """Words joined by single spaces, with names marked and numbers in one piece.
 
     A name is a capitalised word that does not start a sentence or a line.
+    Words all in capitals are none, since whole texts can be set that way.
     """
     whole_numbers = F.regexp_replace(F.coalesce(text, F.lit("")), r"(?<=\d)[.,](?=\d)", "_")
-    named = F.regexp_replace(whole_numbers, r"(?<=[\p{L}\p{N},;] )(?=\p{Lu})", NAME_MARK)
+    named = F.regexp_replace(whole_numbers, r"(?<=[\p{L}\p{N},;] )(?=\p{Lu}\p{Ll})", NAME_MARK)
     return F.trim(F.regexp_replace(named, r"[^\p{L}\p{M}\p{N}_\x01]+", " "))
 
 
