@@ -30,7 +30,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from accesslens.llm.shingles import mix, word_hashes
+from accesslens.llm.shingles import word_hashes
 from accesslens.session import scratch_path
 
 #: Bigrams seen less often back off, as is usual for the large mass of single occurrences.
@@ -38,11 +38,13 @@ LEAST_COUNT = 2
 #: Good-Turing discounts apply up to this count; higher counts are reliable as they are.
 LARGEST_DISCOUNTED = 7
 #: Least share of all training tokens of a frequent word or bigram; at most ``1 / share`` of them exist.
-FREQUENT_SHARE = 2e-6
+FREQUENT_SHARE = 5e-7
 #: Numbers of the end token, which is scored, and of the start, which is only a history.
 END = np.uint64(1)
 START = np.uint64(2)
-
+#: Stand in for the history where a word is looked up by itself, and where a row holds a text's own sums.
+ALONE = -(1 << 63)
+OWN = ALONE + 1
 
 #: Texts whose bigrams a task counts together before it passes them on; bounds its memory.
 TEXTS_AT_ONCE = 500
@@ -67,30 +69,36 @@ def coded(words: np.ndarray, frequent: np.ndarray) -> np.ndarray:
     return np.where(frequent[place] == words, place, hashed)
 
 
-def _tokens(text: str | None) -> np.ndarray:
-    """Hashes of the start, the words and the end of a text."""
-    return np.concatenate(([START], word_hashes(text), [END]))
+def _tokens(texts: pd.Series) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct hashes of the start, words and end of all texts; each token's place among them; tokens per text."""
+    tokens = [np.concatenate(([START], word_hashes(text), [END])) for text in texts]
+    place, distinct = pd.factorize(np.concatenate(tokens))
+    return distinct, place, np.array([len(t) for t in tokens])
 
 
-def _words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Counts of the tokens of each batch of texts."""
+def _parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The batches in parts of a few texts."""
     for batch in batches:
-        words, counts = np.unique(np.concatenate([_tokens(text) for text in batch["text"]]), return_counts=True)
-        yield pd.DataFrame({"word": words.view(np.int64), "n": counts})
+        for start in range(0, len(batch), TEXTS_AT_ONCE):
+            yield batch.iloc[start: start + TEXTS_AT_ONCE]
 
 
-def _pair_keys(histories: np.ndarray, words: np.ndarray) -> np.ndarray:
-    return mix(histories.view(np.uint64) * np.uint64(3) + mix(words.view(np.uint64)))
+def _words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Counts of the tokens of each batch of texts."""
+    for batch in batches:
+        if len(batch):
+            distinct, place, _ = _tokens(batch["text"])
+            yield pd.DataFrame({"word": distinct.view(np.int64), "n": np.bincount(place)})
 
 
 def _bigrams(frequent: np.ndarray) -> Callable:
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for start in range(0, len(batch), TEXTS_AT_ONCE):
-                texts = [coded(_tokens(text), frequent) for text in batch["text"][start: start + TEXTS_AT_ONCE]]
-                histories, words = np.concatenate([t[:-1] for t in texts]), np.concatenate([t[1:] for t in texts])
-                _, first, counts = np.unique(_pair_keys(histories, words), return_index=True, return_counts=True)
-                yield pd.DataFrame({"history": histories[first], "word": words[first], "n": counts})
+        for part in _parts(batches):
+            distinct, place, lengths = _tokens(part["text"])
+            inside = np.delete(np.arange(len(place)), np.cumsum(lengths) - 1)
+            pair, pairs = pd.factorize(place[inside] * len(distinct) + place[inside + 1])
+            words = coded(distinct, frequent)
+            yield pd.DataFrame({"history": words[pairs // len(distinct)], "word": words[pairs % len(distinct)], "n": np.bincount(pair)})
 
     return count
 
@@ -121,7 +129,7 @@ def train(texts: DataFrame, frequent_share: float = FREQUENT_SHARE) -> Model:
     start = int(START)
     sums = counted.where(F.col("word") != start).agg(F.sum("n"), F.count("n")).first()
     tokens, vocabulary = sums[0] or 0, sums[1]
-    often = counted.where((F.col("n") >= max(2, frequent_share * tokens)) | (F.col("word") == start)).select("word").toPandas()["word"].to_numpy(np.int64)
+    often = counted.where((F.col("n") >= max(2, frequent_share * tokens)) | (F.col("word") == start)).select("word").toArrow()["word"].to_numpy()
     frequent = np.sort(often.view(np.uint64))
 
     def code(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -152,13 +160,43 @@ def train(texts: DataFrame, frequent_share: float = FREQUENT_SHARE) -> Model:
     return Model(save(weighed, "model-words"), save(bigrams, "model-bigrams"), frequent, tokens, vocabulary)
 
 
-def _looked_up(keys: np.ndarray, table: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Values of the keys found in the sorted ``table``, zeros for others, and which were found."""
-    if not len(table):
-        return np.zeros((len(keys), values.shape[1])), np.zeros(len(keys), bool)
-    place = np.minimum(np.searchsorted(table, keys), len(table) - 1)
-    found = table[place] == keys
-    return values[place] * found[:, None], found
+def _sums(frequent: np.ndarray, known: np.ndarray, pair_keys: np.ndarray, gains: np.ndarray) -> Callable:
+    """One row per text with the sums over its frequent words and bigrams, and one per word or bigram to look up."""
+    width = len(frequent)
+
+    def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in _parts(batches):
+            distinct, place, lengths = _tokens(part["text"])
+            ids, text = part["doc_id"].to_numpy(np.int64), np.repeat(np.arange(len(part)), lengths)
+            codes = coded(distinct, frequent)
+            values = np.where(codes[:, None] >= 0, known[np.maximum(codes, 0)], 0.0) if width else np.zeros((len(codes), 2))
+            words = codes[place]
+            ends = np.cumsum(lengths) - 1
+            scored = np.delete(np.arange(len(words)), ends - lengths + 1)
+
+            history, word = words[scored - 1], words[scored]
+            gain, found = np.zeros(len(scored)), np.zeros(len(scored), bool)
+            common = np.flatnonzero((history >= 0) & (word >= 0))
+            if len(pair_keys):
+                keys = history[common] * width + word[common]
+                at = np.minimum(np.searchsorted(pair_keys, keys), len(pair_keys) - 1)
+                hit = pair_keys[at] == keys
+                found[common[hit]], gain[common[hit]] = True, gains[at[hit]]
+
+            def total(of: np.ndarray, weights: np.ndarray) -> np.ndarray:
+                return np.bincount(of, weights, len(part))
+
+            base = total(text, values[place, 0])
+            score = base + total(text, values[place, 1]) + total(text[scored], gain)
+            yield pd.DataFrame({"doc_id": ids, "history": OWN, "word": ids, "n_tokens": lengths - 1,
+                                "n_known": total(text[scored], word >= 0).astype(np.int64), "base": base, "score": score})
+            rare = word < 0
+            yield pd.DataFrame({
+                "doc_id": ids[text[scored]][np.concatenate((np.flatnonzero(rare), np.flatnonzero(~found)))],
+                "history": np.concatenate((np.full(rare.sum(), ALONE), history[~found])),
+                "word": np.concatenate((word[rare], word[~found])), "n_tokens": 0, "n_known": 0, "base": 0.0, "score": 0.0})
+
+    return look_up
 
 
 def score_texts(documents: DataFrame, model: Model, frequent_share: float = FREQUENT_SHARE) -> DataFrame:
@@ -167,41 +205,30 @@ def score_texts(documents: DataFrame, model: Model, frequent_share: float = FREQ
     Returns ``doc_id``, ``n_tokens`` (words and the end), ``n_known`` (seen in
     training), ``base_score`` (log10 probability by words alone, with one
     added to each count) and ``score`` (log10 probability by the model).  Null
-    and empty texts have only the end token.  Rows are told apart by
-    ``doc_id``; equal rows give one result.
+    and empty texts have only the end token.  Equal rows give one result; different texts of one
+    ``doc_id`` give their mean.  Rows without ``doc_id`` are left out.
     """
-    frequent, width = model.frequent_words, len(model.frequent_words)
-    least = max(2, frequent_share * model.tokens)
-    known = model.words.where("word >= 0").orderBy("word").select("log_p", "log_backoff").toPandas().to_numpy(float)
-    pairs = model.bigrams.where((F.col("n") >= least) & (F.col("history") >= 0) & (F.col("word") >= 0)).select(
-        (F.col("history") * width + F.col("word")).alias("pair"), "gain").toPandas().sort_values("pair")
-    pair_keys, gains = pairs["pair"].to_numpy(np.int64), pairs[["gain"]].to_numpy(float)
-
-    def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                words = coded(_tokens(text), frequent)
-                common = words[words >= 0]
-                gain, found = _looked_up(np.where((words[:-1] >= 0) & (words[1:] >= 0), words[:-1] * width + words[1:], -1), pair_keys, gains)
-                base, backoff = known[common].sum(axis=0) if len(common) else (0.0, 0.0)
-                rows.append((doc_id, len(words) - 1, (words[1:] >= 0).sum(), base, base + backoff + gain.sum(), words[1:][words[1:] < 0],
-                             words[:-1][~found], words[1:][~found]))
-            yield pd.DataFrame(rows, columns=["doc_id", "n_tokens", "n_known", "base", "score", "words", "histories", "followers"])
-
-    looked_up = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInPandas(
-        look_up, "doc_id long, n_tokens long, n_known long, base double, score double, words array<long>, histories array<long>, followers array<long>")
-    unknown = -math.log10(model.tokens + model.vocabulary + 1)
-    nothing = F.lit(0).cast("long")
-    own = looked_up.select("doc_id", "n_tokens", "n_known", "base", "score")
-    rare = looked_up.select("doc_id", F.explode("words").alias("word")).join(model.words.where("word < 0"), "word", "left").select(
-        "doc_id", nothing.alias("n_tokens"), F.when(F.col("n").isNotNull(), 1).otherwise(0).cast("long").alias("n_known"),
-        F.coalesce("log_p", F.lit(unknown)).alias("base"),
-        (F.coalesce("log_p", F.lit(unknown)) + F.coalesce("log_backoff", F.lit(0.0))).alias("score"))
-    followed = looked_up.select("doc_id", F.explode(F.arrays_zip("histories", "followers")).alias("pair")).select(
-        "doc_id", F.col("pair.histories").alias("history"), F.col("pair.followers").alias("word"))
-    gained = followed.join(model.bigrams, ["history", "word"]).select(
-        "doc_id", nothing.alias("n_tokens"), nothing.alias("n_known"), F.lit(0.0).alias("base"), F.col("gain").alias("score"))
-    return own.unionByName(rare).unionByName(gained).groupBy("doc_id").agg(
-        F.sum("n_tokens").alias("n_tokens"), F.sum("n_known").alias("n_known"),
-        F.sum("base").alias("base_score"), F.sum("score").alias("score"))
+    width = len(model.frequent_words)
+    is_frequent = (F.col("n") >= max(2, frequent_share * model.tokens)) & (F.col("history") >= 0) & (F.col("word") >= 0)
+    known = model.words.where("word >= 0").select("word", "log_p", "log_backoff").toArrow().to_pandas().sort_values("word")
+    pairs = model.bigrams.where(is_frequent).select(
+        (F.col("history") * width + F.col("word")).alias("pair"), "gain").toArrow().to_pandas().sort_values("pair")
+    look_up = _sums(model.frequent_words, known[["log_p", "log_backoff"]].to_numpy(float),
+                    pairs["pair"].to_numpy(np.int64), pairs["gain"].to_numpy(float))
+
+    sought = documents.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInPandas(
+        look_up, "doc_id long, history long, word long, n_tokens long, n_known long, base double, score double")
+    nothing = F.lit(0.0)
+    entries = model.words.where("word < 0").select(
+        F.lit(ALONE).alias("history"), "word", F.col("log_p").alias("word_log_p"), (F.col("log_p") + F.col("log_backoff")).alias("gain")
+    ).unionByName(model.bigrams.where(~is_frequent).select("history", "word", nothing.alias("word_log_p"), "gain"))
+    # Entries are unique and spread evenly by their hashes, so a partition's share of them fits a hash table.
+    joined = sought.join(entries.hint("shuffle_hash"), ["history", "word"], "left")
+    alone, seen = F.col("history") == ALONE, F.col("gain").isNotNull()
+    missing = F.when(alone, -math.log10(model.tokens + model.vocabulary + 1)).otherwise(0.0)
+    copies = F.count(F.when(F.col("history") == OWN, 1))
+    return joined.groupBy("doc_id").agg(
+        F.floor(F.sum("n_tokens") / copies).alias("n_tokens"),
+        F.floor(F.sum(F.col("n_known") + (alone & seen).cast("long")) / copies).alias("n_known"),
+        (F.sum(F.col("base") + F.coalesce("word_log_p", missing)) / copies).alias("base_score"),
+        (F.sum(F.col("score") + F.coalesce("gain", missing)) / copies).alias("score"))

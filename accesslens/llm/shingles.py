@@ -26,17 +26,35 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.cumprod(factors, dtype=np.uint64)
 
 
+#: Bytes of text that are hashed together.
+PIECE = 1 << 15
+_BASE = 0xD6E8FEB86659FD93
+_INVERSE = pow(_BASE, -1, 1 << 64)
+_FORWARD, _BACK = _powers(_BASE, PIECE), _powers(_INVERSE, PIECE)
+
+
 def word_hashes(text: str | None) -> np.ndarray:
-    """A 64-bit hash of each word, in order; A-Z count as a-z, ASCII white space separates."""
+    """A 64-bit hash of each word, in order; A-Z count as a-z, ASCII white space separates.
+
+    A word's hash is a difference of running sums over the text, shifted to
+    the word's start.  Sums run over pieces of whole words, to stay small.
+    """
     data = np.frombuffer((text or "").encode("utf-8", "replace").lower(), np.uint8)
-    inside = ~_SPACE[data]
-    starts = np.flatnonzero(inside & ~np.concatenate(([False], inside[:-1])))
-    if not len(starts):
-        return np.zeros(0, np.uint64)
-    data, inside, starts = data[starts[0]:], inside[starts[0]:], starts - starts[0]
-    place = np.arange(len(data)) - np.repeat(starts, np.diff(starts, append=len(data)))
-    values = np.where(inside, _BYTE[data] * _powers(0xD6E8FEB86659FD93, int(place.max()) + 1)[place], np.uint64(0))
-    return mix(np.add.reduceat(values, starts))
+    edges = np.flatnonzero(np.diff(_SPACE[data], prepend=True, append=True))
+    starts, ends = edges[::2], edges[1::2]
+    values = np.zeros(len(starts), np.uint64)
+    first = 0
+    while first < len(starts):
+        low = starts[first]
+        last = max(first + 1, int(np.searchsorted(ends, low + PIECE, "right")))
+        length = int(ends[last - 1] - low)
+        forward, back = (_FORWARD, _BACK) if length <= PIECE else (_powers(_BASE, length), _powers(_INVERSE, length))
+        sums = np.zeros(length + 1, np.uint64)
+        np.cumsum(_BYTE[data[low: low + length]] * forward[:length], out=sums[1:])
+        begin = starts[first:last] - low
+        values[first:last] = (sums[ends[first:last] - low] - sums[begin]) * back[begin]
+        first = last
+    return mix(values)
 
 
 def shingle_set(text: str | None, width: int = SHINGLE_WORDS) -> np.ndarray:

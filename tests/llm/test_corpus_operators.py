@@ -108,6 +108,8 @@ def test_language_model_sums_to_one_and_prefers_its_corpus(spark):
         spark.createDataFrame([(1, "a b"), (2, "b z"), (3, None)], "doc_id long, text string"), model).collect()}
     assert (model.tokens, model.vocabulary) == (12, 4)
     assert [(rows[i]["n_tokens"], rows[i]["n_known"]) for i in (1, 2, 3)] == [(3, 3), (3, 2), (1, 1)]
+    repeated = language_model.score_texts(spark.createDataFrame([(1, "a b"), (1, "a b"), (None, "a")], "doc_id long, text string"), model)
+    assert [row.asDict() for row in repeated.collect()] == [rows[1].asDict()]
     vocabulary = ["a", "b", "c", "unseen"]
     ends = spark.createDataFrame([(0, "a")] + [(i + 1, f"a {w}") for i, w in enumerate(vocabulary)], "doc_id long, text string")
     assert all(row["score"] < 0 for row in language_model.score_texts(ends, model).collect())
