@@ -8,6 +8,7 @@ Training this against document labels finds the sentences that explain them.
 from __future__ import annotations
 
 import re
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -39,35 +40,33 @@ def features(word: str) -> list[str]:
     return [f"{word}$", *(word[:n] for n in STARTS if len(word) > n)]
 
 
-def sentence_features(text: str) -> list[set[str]]:
-    """Distinct features of each sentence that has words."""
-    found = ({f for word in set(WORD.findall(s)) for f in features(word)} for s in SENTENCE.findall(text.lower()))
-    return [sentence for sentence in found if sentence]
-
-
 def fit(texts: list[str], toxic: list[int], penalty: float = 2e-4, rate: float = 0.3) -> Model:
     """Fit feature weights so that noisy-or over sentences explains the labels.
 
     A fixed share of toxic labels is taken as noise that no sentence explains.
     Weights are kept non-negative and sparse by an L1 penalty.
     """
-    documents = [sentence_features(text) for text in texts]
-    seen = Counter(f for sentences in documents for f in set().union(*sentences))
-    hits = Counter(f for sentences, label in zip(documents, toxic, strict=True) if label for f in set().union(*sentences))
+    seen, hits = Counter(), Counter()
+    for text, label in zip(texts, toxic, strict=True):
+        found = {f for word in set(WORD.findall(text.lower())) for f in features(word)}
+        seen.update(found)
+        if label:
+            hits.update(found)
     base = (sum(toxic) + 1) / (len(toxic) + 2)
     names = sorted(f for f, n in seen.items() if n >= LEAST_DOCUMENTS and hits[f] > 1.5 * base * n)
     if not names:
         return Model({})
     number = {f: i for i, f in enumerate(names)}
-    column, sentence, owner = [], [], []
-    for i, sentences in enumerate(documents):
-        for found in sentences:
-            known = [number[f] for f in found if f in number]
+    del seen, hits
+    column, sentence, owner = array("q"), array("q"), array("q")
+    for i, text in enumerate(texts):
+        for part in SENTENCE.findall(text.lower()):
+            known = {number[f] for word in set(WORD.findall(part)) for f in features(word) if f in number}
             if known:
-                column += known
-                sentence += [len(owner)] * len(known)
+                column.extend(sorted(known))
+                sentence.extend([len(owner)] * len(known))
                 owner.append(i)
-    column, sentence, owner = (np.array(x, np.int64) for x in (column, sentence, owner))
+    column, sentence, owner = (np.frombuffer(x, np.int64) if x else np.zeros(0, np.int64) for x in (column, sentence, owner))
     label = np.array(toxic, float)
     noise = 0.02
     weights, mean, square = np.zeros(len(names)), np.zeros(len(names)), np.zeros(len(names))
