@@ -3,7 +3,7 @@ accessed paths resolve against the catalog (attributed, unmapped, unused)."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accesslens.operators.attribution import (
@@ -232,6 +232,11 @@ WHERE a.tbl IS NOT NULL AND NOT EXISTS (
 GROUP BY 1, 2"""
 
 
+def _scheme(path: str) -> Column:
+    """Lower-case scheme and authority of a path column; empty when it has none."""
+    return F.lower(F.regexp_extract(path, SCHEME_AUTHORITY_PATTERN, 0))
+
+
 def near_miss_paths(spark: SparkSession, folder: str) -> DataFrame:
     """Accessed paths no catalog entry claims that would be claimed once the
     scheme and authority are dropped and case is ignored, with the entry that
@@ -247,17 +252,17 @@ def near_miss_paths(spark: SparkSession, folder: str) -> DataFrame:
     unschemed_path = F.regexp_replace(F.col("table_path"), SCHEME_AUTHORITY_PATTERN, "")
     loose_lines = load_catalog(spark, folder).select(
         "line_no", loose_path(F.col("table_path")).alias("table_path"), "db_name", "table_name",
-        strip_trailing_slashes(unschemed_path).alias("exact_prefix"),
+        strip_trailing_slashes(unschemed_path).alias("exact_prefix"), _scheme("table_path").alias("scheme"),
     )
-    loose_catalog = canonical_catalog(loose_lines, extra=("exact_prefix",))
+    loose_catalog = canonical_catalog(loose_lines, extra=("exact_prefix", "scheme"))
     loose = unmapped.withColumn("_loose", loose_path(F.col("resource_path")))
     hits = first_match_by_path(loose, "_loose", loose_catalog, fields=("prefix", "db_name", "table_name",
-                                                                        "exact_prefix"))
-    has_scheme = F.col("resource_path").rlike(SCHEME_AUTHORITY_PATTERN)
+                                                                        "exact_prefix", "scheme"))
+    scheme_differs = _scheme("resource_path") != F.col(MATCH + ".scheme")
     unschemed = strip_trailing_slashes(F.regexp_replace(F.col("resource_path"), SCHEME_AUTHORITY_PATTERN, ""))
     case_differs = ~F.coalesce(starts_with_literal(unschemed, F.col(MATCH + ".exact_prefix")), F.lit(False))
-    reason = (F.when(has_scheme & case_differs, "scheme and case")
-              .when(has_scheme, "scheme").otherwise("case"))
+    reason = (F.when(scheme_differs & case_differs, "scheme and case")
+              .when(scheme_differs, "scheme").otherwise("case"))
     return loose.join(hits, "_loose").select(
         "resource_path",
         "events",
@@ -274,6 +279,7 @@ NEAR_MISS_PATHS_SQL = with_catalog(f"""
 , lc AS (
     SELECT rtrim({_LOOSE.format('table_path')}, '/') AS prefix, min(line_no) AS first_line,
            arg_max(struct_pack(d := db_name, t := table_name,
+                               s := lower(regexp_extract(table_path, '^[A-Za-z][A-Za-z0-9+.-]*://[^/]*')),
                                o := rtrim(regexp_replace(table_path, '^[A-Za-z][A-Za-z0-9+.-]*://[^/]*', ''), '/')),
                    line_no) AS last
     FROM path_catalog WHERE rtrim({_LOOSE.format('table_path')}, '/') <> '' GROUP BY 1
@@ -285,14 +291,14 @@ um AS (
 lh AS (
     SELECT um.resource_path, any_value(um.events) AS events,
            arg_min(struct_pack(prefix := lc.prefix, line := lc.first_line, d := lc.last.d, t := lc.last.t,
-                               o := lc.last.o), lc.first_line) AS m
+                               s := lc.last.s, o := lc.last.o), lc.first_line) AS m
     FROM um JOIN lc ON starts_with(rtrim({_LOOSE.format('um.resource_path')}, '/'), lc.prefix)
     GROUP BY 1
 )
 SELECT resource_path, events, m.prefix AS loose_prefix, m.line AS matched_line, m.d AS db_name, m.t AS table_name,
-       CASE WHEN regexp_matches(resource_path, '^[A-Za-z][A-Za-z0-9+.-]*://[^/]*')
+       CASE WHEN lower(regexp_extract(resource_path, '^[A-Za-z][A-Za-z0-9+.-]*://[^/]*')) <> m.s
                  AND NOT coalesce(starts_with(rtrim(regexp_replace(resource_path, '^[A-Za-z][A-Za-z0-9+.-]*://[^/]*',
                                                                ''), '/'), m.o), false) THEN 'scheme and case'
-            WHEN regexp_matches(resource_path, '^[A-Za-z][A-Za-z0-9+.-]*://[^/]*') THEN 'scheme'
+            WHEN lower(regexp_extract(resource_path, '^[A-Za-z][A-Za-z0-9+.-]*://[^/]*')) <> m.s THEN 'scheme'
             ELSE 'case' END AS reason
 FROM lh""")

@@ -11,6 +11,7 @@ from accesslens.operators import hosts, reports
 from accesslens.operators.attribution import first_match_by_path, longest_segment_match_by_path
 from accesslens.operators.catalog import canonical_catalog, validate_catalog
 from accesslens.operators.enrich import enrich
+from accesslens.plans.catalog_queries import near_miss_paths
 from accesslens.sources.audit_json import read_audit_json
 from accesslens.sources.schemas import AUDIT_JSON_SCHEMA
 from accesslens.sources.catalog_csv import read_catalog_csv
@@ -179,3 +180,14 @@ def test_enrichment_can_use_the_longest_segment_rule(spark, catalog):
         assert (r["db_name"], r["table_name"]) == (want if want else (None, None)), r["resource_path"]
     with pytest.raises(ValueError, match="unknown match rule"):
         enrich(events, catalog, match="longest")
+
+
+def test_near_miss_names_a_scheme_on_either_side(spark, scratch):
+    spark.createDataFrame(
+        [(1, "hdfs://nn/a", "d", "a"), (2, "/b", "d", "b"), (3, "/C", "d", "c"), (4, "hdfs://nn/E", "d", "e")],
+        "line_no long, table_path string, db_name string, table_name string",
+    ).write.parquet(f"{scratch}/path_catalog.parquet")
+    spark.createDataFrame([("/a/x",), ("s3://k/b/x",), ("/c/x",), ("/e/x",), ("/b/x",)], "resource_path string").write.parquet(
+        f"{scratch}/access_audit.parquet")
+    found = near_miss_paths(spark, str(scratch)).select("resource_path", "reason").collect()
+    assert dict(map(tuple, found)) == {"/a/x": "scheme", "s3://k/b/x": "scheme", "/c/x": "case", "/e/x": "scheme and case"}
