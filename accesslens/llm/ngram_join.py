@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from accesslens.llm.components import connected_components
-from accesslens.llm.shingles import mix, shingle_set
+from accesslens.llm.shingles import distinct, mix, shingle_set
 from accesslens.session import scratch_path
 
 SIMILARITY = Fraction(4, 5)
@@ -62,11 +62,11 @@ def _index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
             found = shingle_set(text)
             n = len(found)
-            keys = np.unique(found >> np.uint64(64 - KEY_BITS)).astype(np.int64)
-            own = int(_indexed_share(n) * top)
-            mixed = mix(found + np.uint64(1))
-            rows.append((doc_id, n, int(found.sum().view(np.int64)) if n else 0, int(np.bitwise_xor.reduce(mixed).view(np.int64)) if n else 0,
-                         keys[keys <= _indexed_share(n * float(SIMILARITY)) * top], own, int((keys <= own).sum()) - _prefix(n)))
+            own, widest = int(_indexed_share(n) * top), int(_indexed_share(n * float(SIMILARITY)) * top)
+            keys = (found >> np.uint64(64 - KEY_BITS)).view(np.int64)
+            keys = distinct(keys[: np.searchsorted(keys, widest, "right")])
+            rows.append((doc_id, n, int(found.sum(dtype=np.uint64).view(np.int64)), int((found * found).sum(dtype=np.uint64).view(np.int64)),
+                         keys, own, int(np.searchsorted(keys, own, "right")) - _prefix(n)))
         yield pd.DataFrame(rows, columns=["doc_id", "n", "set_a", "set_b", "keys", "own", "spare"])
 
 

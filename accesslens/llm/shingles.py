@@ -40,7 +40,9 @@ def word_hashes(text: str | None) -> np.ndarray:
     the word's start.  Sums run over pieces of whole words, to stay small.
     """
     data = np.frombuffer((text or "").encode("utf-8", "replace").lower(), np.uint8)
-    edges = np.flatnonzero(np.diff(_SPACE[data], prepend=True, append=True))
+    space = np.ones(len(data) + 2, bool)
+    space[1:-1] = _SPACE[data]
+    edges = np.flatnonzero(space[1:] != space[:-1])
     starts, ends = edges[::2], edges[1::2]
     values = np.zeros(len(starts), np.uint64)
     first = 0
@@ -57,6 +59,13 @@ def word_hashes(text: str | None) -> np.ndarray:
     return mix(values)
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """Sorted numbers without repeats."""
+    fresh = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=fresh[1:])
+    return values[fresh]
+
+
 def shingle_set(text: str | None, width: int = SHINGLE_WORDS) -> np.ndarray:
     """Sorted distinct hashes of all ``width``-word shingles; fewer words count as one shingle, none give none."""
     words = word_hashes(text)
@@ -68,4 +77,6 @@ def shingle_set(text: str | None, width: int = SHINGLE_WORDS) -> np.ndarray:
     total = np.full(last, width, np.uint64)
     for k in range(width):
         total += words[k: last + k] * factors[k]
-    return np.unique(mix(total))
+    hashes = mix(total)
+    hashes.sort()
+    return distinct(hashes)
