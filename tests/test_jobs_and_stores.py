@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from accesslens.operators import reports
 from accesslens.plans import jobs, stores as keyed
 from accesslens.plans.common import load_enriched
 from accesslens.sources import stores, tables
@@ -119,6 +120,27 @@ def test_host_job_omits_log_count_without_logs_and_writes_nothing_without_metric
     assert not os.path.exists(nothing)
 
 
+def test_host_job_prints_hosts_by_name_with_their_log_counts(spark, scratch, capsys):
+    metric = "doc_id string, host struct<name:string>, hadoop struct<application:struct<allocated:struct<mb:bigint,v_cores:bigint>>>"
+    root = os.path.join(scratch, "stores")
+    spark.createDataFrame(
+        [("1", (host,), (((mb, 1),),)) for host, mb in [("b", 10), ("c", 8), (None, 2), ("b", 30)]], metric,
+    ).write.parquet(os.path.join(root, "metrics-hadoop.app"))
+    spark.createDataFrame([((host,),) for host in ["b", "b", None, "a"]], "host struct<name:string>").write.parquet(
+        os.path.join(root, "logs-app"))
+    summary = jobs.run_host_summary(spark, os.path.join(root, "metrics-hadoop.*"), os.path.join(root, "logs-*"))
+    assert [(r["host"], r["avg_allocated_mb"], r["log_count"]) for r in summary.collect()] == [
+        (None, 2.0, None), ("b", 20.0, 2), ("c", 8.0, None)]
+    printed = capsys.readouterr().out
+    assert "log_count" in printed and printed.index("|b ") < printed.index("|c ")
+
+
+def test_busiest_tables_come_first_and_ties_by_name(spark):
+    names = [("y", "t"), ("x", "t"), ("x", "s"), (None, None), ("y", "t"), ("y", "t"), ("x", "t")]
+    rows = reports.resource_access_frequency(spark.createDataFrame(names, "db_name string, table_name string")).collect()
+    assert [tuple(r) for r in rows] == [("y", "t", 3), ("x", "t", 2), (None, None, 1), ("x", "s", 1)]
+
+
 def test_report_parts_keep_report_order_when_not_single_file(spark, scratch):
     import csv
 
