@@ -1,14 +1,16 @@
 """Find licence statements in texts with ordered signature rules.
 
-Texts are reduced to lower-case words joined by single spaces.  A cheap
-keyword test lets most texts skip all rules; the others are tried only
-against the rules whose own keyword they hold.  Where detections overlap, one
-that lies inside another of higher priority is suppressed.
+Texts are reduced to lower-case words joined by single spaces.  A text is
+tried only against the rules whose own keywords it holds: one of the licence's
+name and one of the way to state it.  Where detections overlap, one that lies
+inside another of higher priority is suppressed.
 """
 
 from __future__ import annotations
 
 import json
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -18,9 +20,6 @@ from accesslens.llm.text import ascii_lower
 
 NOT_IN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
-#: A text with none of these holds no licence statement that the rules know.
-GATES = ("licen", "cc by", "cc0", "public domain", "copyleft")
-
 #: Phrases whose exact words name a licence.
 PHRASES = (
     ("under the mit license", "mit"),
@@ -83,22 +82,23 @@ LICENCES = (
     Licence("public-domain", " public domain", "public domain"),
 )
 
-#: Ways to state a licence, the most certain first; each gives one rule per licence.
+#: Ways to state a licence, each with text that all its forms hold; each gives one rule per licence.
 STATEMENTS = (
-    ("licen[cs]ed under (?:the |a )?(?:terms of the )?{name}", 90),
-    ("(?:released|published|distributed|available|provided) under (?:the |a )?(?:terms of the )?{name}", 85),
-    ("(?:released|dedicated|placed) (?:in|into|to) the {name}", 80),
-    ("subject to (?:the )?(?:terms of the )?{name}", 75),
-    ("(?:governed|covered) by (?:the )?{name}", 70),
-    ("under (?:the )?(?:terms of the )?{name}", 60),
-    ("spdx licen[cs]e identifier {name}", 95),
-    ("licen[cs]e {name}", 50),
+    ("ed under ", "licen[cs]ed under (?:the |a )?(?:terms of the )?{name}", 90),
+    (" under ", "(?:released|published|distributed|available|provided) under (?:the |a )?(?:terms of the )?{name}", 85),
+    (" the ", "(?:released|dedicated|placed) (?:in|into|to) the {name}", 80),
+    ("subject to ", "subject to (?:the )?(?:terms of the )?{name}", 75),
+    ("ed by ", "(?:governed|covered) by (?:the )?{name}", 70),
+    ("under ", "under (?:the )?(?:terms of the )?{name}", 60),
+    ("spdx licen", "spdx licen[cs]e identifier {name}", 95),
+    ("licen", "licen[cs]e {name}", 50),
 )
 
 
 class Rule(NamedTuple):
     label: str
     keyword: str
+    cue: str
     pattern: str
     priority: int
 
@@ -111,9 +111,9 @@ def whole_words(pattern: str) -> str:
 def signature_rules() -> list[Rule]:
     """Every licence in every way to state it."""
     return [
-        Rule(licence.label, licence.keyword, whole_words(statement.format(name=licence.name)), priority)
+        Rule(licence.label, licence.keyword, cue, whole_words(statement.format(name=licence.name)), priority)
         for licence in LICENCES
-        for statement, priority in STATEMENTS
+        for cue, statement, priority in STATEMENTS
     ]
 
 
@@ -150,8 +150,8 @@ def phrase_spans(words: Column, phrase: str, label: str) -> Column:
 def detect(words: Column, rules: list[Rule]) -> Column:
     """Every detection of ``rules`` in normalised words: label, priority, first and last word."""
     rows = json.dumps([rule._asdict() for rule in rules])
-    table = F.from_json(F.lit(rows), "array<struct<label:string,keyword:string,pattern:string,priority:int>>")
-    tried = F.filter(table, lambda r: F.contains(words, r["keyword"]))
+    table = F.from_json(F.lit(rows), "array<struct<label:string,keyword:string,cue:string,pattern:string,priority:int>>")
+    tried = F.filter(table, lambda r: F.contains(words, r["keyword"]) & F.contains(words, r["cue"]))
     return F.flatten(F.transform(tried, lambda r: F.transform(spans(words, r["pattern"]), lambda s: F.struct(
         r["label"].alias("label"), r["priority"].alias("priority"), s["first"].alias("first"), s["last"].alias("last")))))
 
@@ -166,6 +166,12 @@ def unsuppressed(found: Column) -> Column:
     return F.filter(found, lambda d: ~F.exists(found, lambda other: beaten(d, other)))
 
 
+def _holds_any(words: Column, keywords: list[str]) -> Column:
+    """Whether ``words`` hold any of ``keywords``; those that hold another one themselves need no test of their own."""
+    shortest = [k for k in dict.fromkeys(keywords) if not any(other in k for other in keywords if other != k)]
+    return reduce(or_, (F.contains(words, F.lit(k)) for k in shortest))
+
+
 def scan_licenses(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: word count, exact phrases and detected licences.
 
@@ -175,14 +181,13 @@ def scan_licenses(documents: DataFrame, key: str = "doc_id", text: str = "text")
     words = documents.select(F.col(key), normal_words(F.col(text)).alias("words")).select(
         key, "words", F.when(F.col("words") == "", 0).otherwise(_spaces(F.col("words")) + 1).cast("long").alias("n_words")
     )
-    known = F.lit(False)
-    for gate in GATES:
-        known = known | F.contains("words", F.lit(gate))
+    phrased = _holds_any(F.col("words"), [phrase for phrase, _ in PHRASES])
+    named = _holds_any(F.col("words"), [licence.keyword for licence in LICENCES])
     exact = F.concat(*(phrase_spans(F.col("words"), phrase, label) for phrase, label in PHRASES))
     kind = "array<struct<label:string,priority:int,first:int,last:int>>"
     found = words.select(
         key, "n_words",
-        F.when(known, exact).otherwise(F.array().cast("array<struct<label:string,first:int,last:int>>")).alias("phrases"),
-        F.when(known, detect(F.col("words"), signature_rules())).otherwise(F.array().cast(kind)).alias("found"),
+        F.when(phrased, exact).otherwise(F.array().cast("array<struct<label:string,first:int,last:int>>")).alias("phrases"),
+        F.when(named, detect(F.col("words"), signature_rules())).otherwise(F.array().cast(kind)).alias("found"),
     )
     return found.select(key, "n_words", "phrases", unsuppressed(F.col("found")).alias("detections"))

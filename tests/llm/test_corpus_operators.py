@@ -101,6 +101,27 @@ def test_license_phrases_and_suppression(spark):
     assert sum(d["label"] == "apache-2" for d in row["detections"]) == 1
 
 
+def test_every_known_licence_is_found_without_other_words_on_licensing(spark):
+    names = {
+        "mit": "MIT", "apache-1.1": "Apache 1.1", "apache-2": "Apache 2.0", "gpl-2": "GPL v2", "gpl-3": "GPL v3",
+        "lgpl-2.1": "GNU LGPL 2.1", "lgpl-3": "LGPLv3", "agpl-3": "AGPL 3.0", "gfdl-1.3": "GNU Free Documentation License 1.3",
+        "bsd-2-clause": "2-clause BSD", "bsd-3-clause": "new BSD", "isc": "ISC License", "zlib": "zlib License",
+        "mpl-1.1": "Mozilla Public License 1.1", "mpl-2": "MPL 2.0", "epl-1": "Eclipse Public License 1.0",
+        "epl-2": "Eclipse Public License 2.0", "eupl-1.2": "EUPL 1.2", "cddl-1": "CDDL 1.0", "artistic-2": "Artistic License 2.0",
+        "bsl-1": "Boost Software License 1.0", "ofl-1.1": "SIL Open Font License 1.1", "odbl-1": "Open Database License",
+        "wtfpl": "WTFPL", "unlicense": "Unlicense", "cc0": "CC0", "cc-by": "Creative Commons Attribution 4.0",
+        "cc-by-sa": "Creative Commons Attribution-ShareAlike 4.0", "cc-by-nd": "CC BY-ND 4.0",
+        "cc-by-nc": "Creative Commons Attribution-NonCommercial 4.0", "cc-by-nc-sa": "CC BY-NC-SA", "cc-by-nc-nd": "CC BY-NC-ND",
+        "public-domain": "public domain",
+    }
+    assert set(names) == {licence.label for licence in licenses.LICENCES}
+    ways = ["Released under the {}", "distributed under {}", "dedicated to the {}", "subject to {}", "Governed by the {}", "Under {}"]
+    texts = [(label, way.format(name)) for label, name in names.items() for way in ways]
+    found = licenses.scan_licenses(spark.createDataFrame(texts, "doc_id string, text string")).collect()
+    assert len(found) == len(texts)
+    assert [r for r in found if r["doc_id"] not in {d["label"] for d in r["detections"]}] == []
+
+
 def test_language_model_sums_to_one_and_prefers_its_corpus(spark):
     texts = spark.createDataFrame([("a b a b a c",), ("a b c",), (None,)], "text string")
     model = language_model.train(texts)
