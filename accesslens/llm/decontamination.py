@@ -2,18 +2,25 @@
 
 Texts become templates: numbers, names and units turn into typed
 placeholders.  Windows of template words are hash-joined with those of the
-benchmark.  A re-parameterised item is only believed when its slots are
-filled consistently: the same value in the item always meets the same value
-in the document.
+benchmark.  An inserted or left out word shifts all that follows, so the
+matches of nearby alignments are added up.  A re-parameterised item is only
+believed when its slots are filled consistently: the same value in the item
+always meets the same value in the document.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 WINDOW = 8
 LEAST_COVERAGE = 0.3
+#: So many matching words in a row are a leak, however long the item is.
+LEAST_RUN = 30
+#: Alignments of an item that start within this share of its length belong to one place.
+NEARBY = 0.5
+#: Places are compared in this many parts of an item's length.
+PARTS = 1_000_000
 BROADCAST_ROWS = 1_000_000
 
 UNITS = (
@@ -27,14 +34,15 @@ NAME_MARK = "\x01"
 
 
 def marked_words(text: Column) -> Column:
-    """Words joined by single spaces, with names marked and numbers in one piece.
+    """Words joined by single spaces, with names marked and numbers and names in one piece.
 
-    A name is a capitalised word that does not start a sentence or a line.
+    A name is a run of capitalised words that does not start a sentence or a line.
     Words all in capitals are none, since whole texts can be set that way.
     """
     whole_numbers = F.regexp_replace(F.coalesce(text, F.lit("")), r"(?<=\d)[.,](?=\d)", "_")
     named = F.regexp_replace(whole_numbers, r"(?<=[\p{L}\p{N},;] )(?=\p{Lu}\p{Ll})", NAME_MARK)
-    return F.trim(F.regexp_replace(named, r"[^\p{L}\p{M}\p{N}_\x01]+", " "))
+    joined = F.regexp_replace(named, r"(\x01[\p{L}\p{M}\p{N}_]+) (?=\x01)", "$1_")
+    return F.trim(F.regexp_replace(joined, r"[^\p{L}\p{M}\p{N}_\x01]+", " "))
 
 
 def template(marked: Column) -> Column:
@@ -77,16 +85,54 @@ def benchmark_windows(benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     )
 
 
+def _longest_run(places: Column) -> Column:
+    """Length of the longest run of consecutive numbers in sorted distinct ``places``."""
+    start = F.struct(F.lit(-2).alias("last"), F.lit(0).alias("length"), F.lit(0).alias("longest"))
+
+    def step(run: Column, place: Column) -> Column:
+        length = F.when(place == run["last"] + 1, run["length"] + 1).otherwise(1)
+        return F.struct(place.alias("last"), length.alias("length"), F.greatest(run["longest"], length).alias("longest"))
+
+    return F.aggregate(places, start, step, lambda run: run["longest"])
+
+
+def _consistent(slots: Column) -> Column:
+    """Whether every value of the item in distinct ``slots`` meets a single value of the document."""
+    return F.size(F.array_distinct(slots["item_values"])) == F.size(slots)
+
+
+def _added_up(alignments: Column) -> Column:
+    """Item words covered by ``alignments``, the best first, with the slots that they fill.
+
+    Each word of the item and of the document counts once, and an alignment
+    whose slots contradict those of better ones adds nothing.
+    """
+    words, slots = "array<int>", "array<struct<item_values:string,values:string>>"
+    none = F.struct(F.array().cast(words).alias("covered"), F.array().cast(words).alias("used"), F.array().cast(slots).alias("slots"))
+
+    def step(so_far: Column, more: Column) -> Column:
+        new = F.filter(more["covered"], lambda i: ~F.array_contains(so_far["covered"], i)
+                       & ~F.array_contains(so_far["used"], i + more["first_word"]))
+        filled = F.array_union(so_far["slots"], more["slots"])
+        added = F.struct(
+            F.concat(so_far["covered"], new).alias("covered"),
+            F.concat(so_far["used"], F.transform(new, lambda i: i + more["first_word"])).alias("used"), filled.alias("slots"))
+        return F.when((F.size(new) > 0) & _consistent(filled), added).otherwise(so_far)
+
+    return F.aggregate(alignments, none, step)
+
+
 def find_leaks(
-    documents: DataFrame, benchmark: DataFrame, window: int = WINDOW, least_coverage: float = LEAST_COVERAGE
+    documents: DataFrame, benchmark: DataFrame, window: int = WINDOW, least_coverage: float = LEAST_COVERAGE,
+    least_run: int = LEAST_RUN,
 ) -> DataFrame:
     """Benchmark items found in documents: one row per document, item and place.
 
     Returns ``doc_id``, ``item_id``, ``first_word`` (where the item starts, or
     would start, among the document's words), ``coverage`` (share of the
     item's words inside matching windows) and ``same_values`` (false for a
-    re-parameterised item).  Matches below ``least_coverage`` or with
-    inconsistent slots are left out.  Null and empty texts and items match
+    re-parameterised item).  Matches with inconsistent slots are left out, and
+    those below ``least_coverage`` unless ``least_run`` words match in a row.  Null and empty texts and items match
     nothing; repeated documents are reported once.
     """
     sought = benchmark_windows(benchmark, window)
@@ -99,9 +145,12 @@ def find_leaks(
     found = None
     for width in widths:
         placed = texts.select("doc_id", "marked", F.posexplode(_windows(F.col("words"), width)).alias("at", "hash"))
+        first_word = F.col("at") - F.col("item_at")
+        before = F.array_join(F.slice(_word_list(F.col("marked")), F.lit(1), F.greatest(first_word, F.lit(0))), " ")
         matched = placed.join(sought.where(F.col("width") == width), "hash").select(
-            "doc_id", "item_id", "item_at", "item_size", "item_values", "width", (F.col("at") - F.col("item_at")).alias("first_word"),
+            "doc_id", "item_id", "item_at", "item_size", "item_values", "width", first_word.alias("first_word"),
             F.slice(_word_list(F.col("marked")), F.col("at") + 1, width).alias("values"),
+            (F.size(F.split(before, "_" + NAME_MARK)) - 1).alias("more_names"),
         )
         found = matched if found is None else found.unionByName(matched)
     if found is None:
@@ -109,16 +158,27 @@ def find_leaks(
                                 F.lit(0.0).alias("coverage"), F.lit(True).alias("same_values")).limit(0)
     slots = F.filter(F.arrays_zip("item_values", "values"), lambda pair: pair["item_values"].rlike(r"^[\x01\d]"))
     covered = F.transform(F.sequence(F.lit(0), F.col("width") - 1), lambda i: F.col("item_at") + i)
-    return (
-        found.select("doc_id", "item_id", "first_word", "item_size", slots.alias("slots"), covered.alias("covered"))
+    aligned = (
+        found.select("doc_id", "item_id", "first_word", "item_size", "more_names", slots.alias("slots"), covered.alias("covered"))
         .groupBy("doc_id", "item_id", "first_word", "item_size")
         .agg(
             F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots"),
-            F.size(F.array_distinct(F.flatten(F.collect_set("covered")))).alias("n_covered"),
+            F.array_sort(F.array_distinct(F.flatten(F.collect_set("covered")))).alias("covered"),
+            F.min("more_names").alias("more_names"),
         )
-        .withColumn("coverage", F.col("n_covered") / F.col("item_size"))
-        .where(F.col("coverage") >= least_coverage)
-        .where(F.size(F.array_distinct(F.col("slots.item_values"))) == F.size("slots"))
-        .select("doc_id", "item_id", "first_word", "coverage",
-                F.forall("slots", lambda s: s["item_values"] == s["values"]).alias("same_values"))
+        .where(_consistent(F.col("slots")))
+        .withColumn("long_run", _longest_run(F.col("covered")) >= least_run)
+    )
+    in_lengths = F.floor(F.col("first_word").cast("long") * PARTS / F.col("item_size"))
+    around = Window.partitionBy("doc_id", "item_id").orderBy(in_lengths).rangeBetween(-int(NEARBY * PARTS), int(NEARBY * PARTS))
+    # Sorts those with a long run first, then by coverage and place.
+    alignment = F.struct((~F.col("long_run")).alias("short"), (-F.size("covered")).alias("rank"), "first_word", "covered", "slots")
+    return (
+        aligned.withColumn("nearby", F.array_sort(F.collect_list(alignment).over(around)))
+        .where(F.col("nearby")[0]["first_word"] == F.col("first_word"))
+        .withColumn("whole", _added_up(F.col("nearby")))
+        .withColumn("coverage", F.size("whole.covered") / F.col("item_size"))
+        .where((F.col("coverage") >= least_coverage) | F.col("long_run"))
+        .select("doc_id", "item_id", (F.col("first_word") + F.col("more_names")).alias("first_word"), "coverage",
+                F.forall("whole.slots", lambda s: s["item_values"] == s["values"]).alias("same_values"))
     )

@@ -92,6 +92,20 @@ def test_leaks_with_changed_numbers_need_consistent_slots(spark):
     assert {(row["doc_id"], row["same_values"]) for row in found.collect()} == {(0, True), (1, False)}
 
 
+def test_leaks_are_found_across_inserted_words_and_longer_names(spark):
+    words = [f"w{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(400)]
+    short = words[:44]
+    inserted = short[:11] + ["really"] + short[11:22] + ["very"] + short[22:33] + ["quite", "so"] + short[33:]
+    named = [w if i % 11 != 5 else "Tom" for i, w in enumerate(words[350:394])]
+    benchmark = spark.createDataFrame(
+        [(1, " ".join(short)), (2, " ".join(named)), (3, " ".join(words[50:350]))], "item_id long, text string")
+    texts = [" ".join(inserted), "we met Mary Ann. " + " ".join(named).replace("Tom", "Mary Ann"), "text " * 3000 + " ".join(words[100:180]) + " goes on",
+             " ".join(short[:8] + ["other"] * 30), " ".join(short + short)]
+    found = decontamination.find_leaks(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), benchmark)
+    assert sorted((r["doc_id"], r["item_id"], r["first_word"], round(r["coverage"], 2), r["same_values"]) for r in found.collect()) == [
+        (0, 1, 0, 1.0, True), (1, 2, 4, 1.0, False), (2, 3, 2950, 0.27, True), (4, 1, 0, 1.0, True), (4, 1, 44, 1.0, True)]
+
+
 def test_license_phrases_and_suppression(spark):
     text = "Under the MIT License. Licensed under the Apache License, Version 2.0; under the mit license"
     row = licenses.scan_licenses(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
