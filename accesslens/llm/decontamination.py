@@ -64,12 +64,17 @@ def _windows(words: Column, width: Column | int) -> Column:
     return F.when(last >= 0, every).otherwise(F.array().cast("array<bigint>"))
 
 
+def _key(values: Column) -> Column:
+    """Hash of the window's own words where it has to match verbatim, else 0."""
+    return F.when(F.col("verbatim"), F.xxhash64(F.lower(F.array_join(values, " ")))).otherwise(F.lit(0).cast("long"))
+
+
 def benchmark_windows(benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """Template windows of every item with their place, width and the item's own values.
 
     Items shorter than ``window`` words have one window of their own length.
     Windows that are mostly placeholders would match any table of figures;
-    they are left out.
+    they are ``verbatim``, and their ``key`` stands for their words and values.
     """
     items = benchmark.select("item_id", marked_words(F.col("text")).alias("marked")).select(
         "item_id", _word_list(F.col("marked")).alias("item_words"), _word_list(template(F.col("marked"))).alias("words")
@@ -79,10 +84,10 @@ def benchmark_windows(benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     )
     inside = F.slice("words", F.col("item_at") + 1, F.col("width"))
     literal = F.filter(inside, lambda w: ~w.isin("<name>", "<number>", "<unit>"))
-    return placed.where(F.size(literal) * 2 >= F.col("width")).select(
-        "item_id", "width", "item_at", "hash", F.slice("item_words", F.col("item_at") + 1, F.col("width")).alias("item_values"),
-        F.size("words").alias("item_size"),
-    )
+    return placed.select(
+        "item_id", "width", "item_at", "hash", (F.size(literal) * 2 < F.col("width")).alias("verbatim"),
+        F.slice("item_words", F.col("item_at") + 1, F.col("width")).alias("item_values"), F.size("words").alias("item_size"),
+    ).withColumn("key", _key(F.col("item_values")))
 
 
 def _longest_run(places: Column) -> Column:
@@ -138,7 +143,8 @@ def find_leaks(
     sought = benchmark_windows(benchmark, window)
     widths = sorted(r[0] for r in sought.select("width").distinct().collect())
     small = sought.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
-    sought = F.broadcast(sought) if small else sought
+    templates = sought.select("width", "hash", "verbatim").distinct()
+    sought, templates = (F.broadcast(sought), F.broadcast(templates)) if small else (sought, templates)
     texts = documents.select("doc_id", marked_words(F.col("text")).alias("marked")).select(
         "doc_id", "marked", _word_list(template(F.col("marked"))).alias("words")
     )
@@ -147,16 +153,17 @@ def find_leaks(
         placed = texts.select("doc_id", "marked", F.posexplode(_windows(F.col("words"), width)).alias("at", "hash"))
         first_word = F.col("at") - F.col("item_at")
         before = F.array_join(F.slice(_word_list(F.col("marked")), F.lit(1), F.greatest(first_word, F.lit(0))), " ")
-        matched = placed.join(sought.where(F.col("width") == width), "hash").select(
-            "doc_id", "item_id", "item_at", "item_size", "item_values", "width", first_word.alias("first_word"),
-            F.slice(_word_list(F.col("marked")), F.col("at") + 1, width).alias("values"),
+        values = F.slice(_word_list(F.col("marked")), F.col("at") + 1, width)
+        alike = placed.join(templates.where(F.col("width") == width).drop("width"), "hash").withColumn("key", _key(values))
+        matched = alike.drop("verbatim").join(sought.where(F.col("width") == width), ["hash", "key"]).select(
+            "doc_id", "item_id", "item_at", "item_size", "item_values", "width", "verbatim", first_word.alias("first_word"), values.alias("values"),
             (F.size(F.split(before, "_" + NAME_MARK)) - 1).alias("more_names"),
         )
         found = matched if found is None else found.unionByName(matched)
     if found is None:
         return documents.select("doc_id", F.lit(0).alias("item_id"), F.lit(0).alias("first_word"),
                                 F.lit(0.0).alias("coverage"), F.lit(True).alias("same_values")).limit(0)
-    slots = F.filter(F.arrays_zip("item_values", "values"), lambda pair: pair["item_values"].rlike(r"^[\x01\d]"))
+    slots = F.filter(F.arrays_zip("item_values", "values"), lambda pair: ~F.col("verbatim") & pair["item_values"].rlike(r"^[\x01\d]"))
     covered = F.transform(F.sequence(F.lit(0), F.col("width") - 1), lambda i: F.col("item_at") + i)
     aligned = (
         found.select("doc_id", "item_id", "first_word", "item_size", "more_names", slots.alias("slots"), covered.alias("covered"))

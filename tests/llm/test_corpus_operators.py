@@ -106,6 +106,14 @@ def test_leaks_are_found_across_inserted_words_and_longer_names(spark):
         (0, 1, 0, 1.0, True), (1, 2, 4, 1.0, False), (2, 3, 2950, 0.27, True), (4, 1, 0, 1.0, True), (4, 1, 44, 1.0, True)]
 
 
+def test_items_of_mostly_numbers_are_found_verbatim(spark):
+    table = "3 14 15 92 65 35 89 79 32 38 46 26"
+    benchmark = spark.createDataFrame([(1, "Compute 12 * 15 + 3"), (2, table)], "item_id long, text string")
+    texts = ["Please compute 12 * 15 + 3 now", "Please compute 13 * 15 + 3 now", f"figures {table} end", table.replace("5", "6")]
+    found = decontamination.find_leaks(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), benchmark)
+    assert sorted(map(tuple, found.collect())) == [(0, 1, 1, 1.0, True), (2, 2, 1, 1.0, True)]
+
+
 def test_license_phrases_and_suppression(spark):
     text = "Under the MIT License. Licensed under the Apache License, Version 2.0; under the mit license"
     row = licenses.scan_licenses(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
