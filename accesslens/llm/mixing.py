@@ -1,11 +1,12 @@
 """Mix text sources to target weights with a low-discrepancy schedule.
 
-The mix is a sequence of slots, each filled by one block of words.  Slot
-``k`` takes the ``k``-th van der Corput point and finds the source whose
-stretch of the cumulative weights holds it, so every stretch of the mix has
-nearly the target proportions.  The ``r``-th slot of a source takes the
-``r``-th block of that source's shuffled words, starting over when they are
-used up.
+The mix is a sequence of slots, each filled by one block of words.  Every
+source is cut into blocks of equal length and gets as many slots as its target
+holds such blocks, whatever the size of the other sources.  The slots of a
+source are a stretch of whole numbers, put in the order of the van der Corput
+sequence, so every stretch of the mix has nearly the target proportions.  The
+``r``-th slot of a source takes the ``r``-th block of that source's shuffled
+words, starting over when they are used up.
 """
 
 from __future__ import annotations
@@ -16,8 +17,9 @@ from pyspark.sql import functions as F
 SHUFFLE_BUCKETS = 1024
 LOOKUP_BINS = 1024
 SLOT_CHUNK = 4096
-POINT_BITS = 48
 LEAST_SLOTS = 1 << 17
+#: Blocks of a small source; its share of the mix is off by at most half a block.
+LEAST_BLOCKS = 100
 
 
 def source_targets(source_sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most_repeats: int = 3) -> DataFrame:
@@ -45,35 +47,61 @@ def source_targets(source_sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3)
     )
 
 
-def van_der_corput(k: Column) -> Column:
-    """The ``k``-th point of the base-2 van der Corput sequence: the binary digits of ``k`` mirrored."""
-    mirrored = F.conv(F.reverse(F.lpad(F.bin(k), POINT_BITS, "0")), 2, 10)
-    return mirrored.cast("double") / float(1 << POINT_BITS)
+def cut_into_blocks(targets: DataFrame, block_words: int, most_repeats: int) -> DataFrame:
+    """Add to every source its number of ``blocks``, their length and the ``uses`` of blocks that meet its target.
 
+    The first ``n_longer`` blocks have one word more than the ``length`` of the others.
+    """
+    size = F.col("source_size")
+    blocks = F.greatest(F.ceil(size / block_words), F.least(size, F.lit(LEAST_BLOCKS)), F.lit(1))
+    uses = F.round(F.col("target") * F.col("blocks") / size).cast("long")
+    return (
+        targets.withColumn("blocks", blocks.cast("long"))
+        .withColumn("length", F.greatest(F.floor(size / F.col("blocks")), F.lit(1)))
+        .withColumn("n_longer", F.when(size > 0, size % F.col("blocks")).otherwise(0))
+        .withColumn("uses", F.when(size > 0, F.least(F.greatest(uses, F.lit(1)), most_repeats * F.col("blocks"))).otherwise(0))
+    )
+
+
+def block_start(block: Column) -> Column:
+    """First word of a block, by the columns of ``cut_into_blocks``."""
+    return block * F.col("length") + F.least(block, F.col("n_longer"))
+
+
+def block_of(word: Column) -> Column:
+    """Block that holds a word, by the columns of ``cut_into_blocks``."""
+    longer = F.col("n_longer") * (F.col("length") + 1)
+    return F.when(word < longer, F.floor(word / (F.col("length") + 1))).otherwise(
+        F.col("n_longer") + F.floor((word - longer) / F.col("length")))
 
-def schedule(targets: DataFrame, slots: int) -> DataFrame:
-    """``slot``, ``source`` and ``rank`` (from 0, within the source) of every slot of the mix."""
+
+def van_der_corput(k: Column, bits: int) -> Column:
+    """Place of ``k`` in the base-2 van der Corput sequence of ``bits`` binary digits: the digits of ``k`` mirrored."""
+    return F.conv(F.reverse(F.lpad(F.bin(k), bits, "0")), 2, 10).cast("long")
+
+
+def schedule(cut: DataFrame, slots: int) -> DataFrame:
+    """``slot``, ``source`` and ``rank`` (from 0, within the source) of all ``slots`` of the mix.
+
+    Slots give the order of the mix; some numbers are left out.
+    """
     order = Window.orderBy(F.col("source").isNull(), "source")
-    share = F.sum("target").over(order) / F.sum("target").over(Window.partitionBy())
+    width = max(1, -(-slots // LOOKUP_BINS))
     stretches = (
-        targets.where("target > 0")
-        .withColumn("high", share)
-        .withColumn("low", F.lag("high", 1, 0.0).over(order))
-        .withColumn("high", F.when(F.lead("high").over(order).isNull(), 1.0).otherwise(F.col("high")))
+        cut.where("uses > 0")
+        .withColumn("high", F.sum("uses").over(order))
+        .withColumn("low", F.col("high") - F.col("uses"))
         .select(
             "source", "low", "high",
-            F.explode(F.sequence(F.floor(F.col("low") * LOOKUP_BINS), F.floor(F.col("high") * LOOKUP_BINS))).alias("bin"),
+            F.explode(F.sequence(F.floor(F.col("low") / width), F.floor((F.col("high") - 1) / width))).alias("bin"),
         )
     )
-    points = (
-        targets.sparkSession.range(slots)
-        .select(F.col("id").alias("slot"), van_der_corput(F.col("id")).alias("point"))
-        .withColumn("bin", F.floor(F.col("point") * LOOKUP_BINS))
-    )
+    points = cut.sparkSession.range(slots).select(F.col("id").alias("point"), F.floor(F.col("id") / width).alias("bin"))
     filled = (
         points.join(stretches, "bin")
         .where((F.col("low") <= F.col("point")) & (F.col("point") < F.col("high")))
-        .select("slot", "source", F.floor(F.col("slot") / SLOT_CHUNK).alias("chunk"))
+        .select(van_der_corput(F.col("point"), max(1, (slots - 1).bit_length())).alias("slot"), "source")
+        .withColumn("chunk", F.floor(F.col("slot") / SLOT_CHUNK))
     )
     return _running(filled, F.lit(1), "chunk", ["slot"], "rank")
 
@@ -105,9 +133,10 @@ def mix_sources(
 
     Returns the documents with ``source_size``, their source's ``target`` and
     ``taken``, the words that the mix takes from them with repeats, and the
-    schedule (``slot``, ``source``, ``block``) with its block length in words.
-    Blocks are shorter than ``block_words`` in a corpus of fewer than
-    ``LEAST_SLOTS`` full blocks.  No document is taken more than
+    schedule: ``slot``, ``source``, ``block``, its first word among the source's
+    shuffled words and its length in words.  Blocks are shorter than
+    ``block_words`` in a corpus of fewer than ``LEAST_SLOTS`` full blocks and
+    in sources of fewer than ``LEAST_BLOCKS``.  No document is taken more than
     ``most_repeats`` times.  Empty documents are taken with 0 words, repeated
     rows count as documents of their own, and an empty table gives an empty
     plan.  The same input and seed give the same mix.
@@ -122,28 +151,28 @@ def mix_sources(
     shuffled = documents.withColumn("order", order).withColumn("bucket", F.pmod("order", F.lit(SHUFFLE_BUCKETS)))
     placed = _running(shuffled, F.col("size"), "bucket", ["order", "doc_id", "size"], "start").drop("order")
 
-    blocks = F.ceil(F.col("source_size") / block)
-    slots = (
-        schedule(targets, -(-total // block))
-        .join(targets.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")))
-        .where(F.col("rank") < most_repeats * blocks)
-        .select("slot", "source", (F.col("rank") % blocks).alias("block"))
+    cut = cut_into_blocks(targets, block, most_repeats)
+    keyed = cut.withColumnRenamed("source", "_source")
+    same_source = F.col("source").eqNullSafe(F.col("_source"))
+    rank = F.col("rank") % F.col("blocks")
+    slots = schedule(cut, cut.agg(F.sum("uses")).first()[0] or 0).join(keyed, same_source).select(
+        "slot", "source", rank.alias("block"), block_start(rank).alias("first_word"),
+        (F.col("length") + (rank < F.col("n_longer")).cast("int")).alias("block_words"),
     )
     times = slots.groupBy(F.col("source").alias("_source"), F.col("block").alias("_block")).agg(
         F.count(F.lit(1)).alias("times")
     )
     end = F.col("start") + F.col("size")
-    pieces = placed.withColumn(
-        "block", F.explode(F.sequence(F.floor(F.col("start") / block), F.floor((F.greatest(end - 1, "start")) / block)))
+    pieces = placed.join(keyed, same_source).drop("_source").withColumn(
+        "block", F.explode(F.sequence(block_of(F.col("start")), block_of(F.greatest(end - 1, "start"))))
     )
-    overlap = F.least(end, (F.col("block") + 1) * block) - F.greatest(F.col("start"), F.col("block") * block)
+    overlap = F.least(end, block_start(F.col("block") + 1)) - F.greatest(F.col("start"), block_start(F.col("block")))
     taken = (
         pieces.join(times, F.col("source").eqNullSafe(F.col("_source")) & (F.col("block") == F.col("_block")), "left")
-        .groupBy("doc_id", "source", "size", "start")
+        .groupBy("doc_id", "source", "size", "start", "source_size", "target")
         .agg(F.sum(F.coalesce("times", F.lit(0)) * overlap).alias("taken"), F.count(F.lit(1)).alias("n"))
     )
     copies = F.when(F.col("size") == 0, F.col("n").cast("int")).otherwise(1)  # equal empty rows share one start
-    plan = taken.withColumn("copy", F.explode(F.sequence(F.lit(1), copies))).join(
-        targets.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source"))
-    ).select("doc_id", "source", "size", "source_size", "target", "taken")
-    return plan, slots.withColumn("block_words", F.lit(block))
+    plan = taken.withColumn("copy", F.explode(F.sequence(F.lit(1), copies))).select(
+        "doc_id", "source", "size", "source_size", "target", "taken")
+    return plan, slots

@@ -84,6 +84,20 @@ def test_mix_meets_targets_and_limits(spark):
     assert sorted(map(str, plan)) == sorted(map(str, mixing.mix_sources(sized)[0].collect()))
 
 
+def test_small_sources_meet_their_target_in_a_large_mix(spark):
+    small = {"b": 100, "c": 500, "d": 1000, "e": 2100, "f": 5000, "g": 1}
+    rows = [(i, "a", 5_000_000) for i in range(1000)]
+    rows += [(10_000 * k + i, source, size // n) for k, (source, size) in enumerate(small.items(), 1)
+             for n in [min(size, 10)] for i in range(n)]
+    plan, slots = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, source string, size long"))
+    sums = plan.groupBy("source").agg(F.sum("taken").alias("taken"), F.first("target").alias("target")).collect()
+    assert len(sums) == 7
+    assert all(abs(row["taken"] - row["target"]) <= 0.01 * row["target"] for row in sums)
+    assert {row["source"]: row["taken"] for row in sums if row["source"] != "a"} == {s: 3 * n for s, n in small.items()}
+    in_slots = {row["source"]: row["n"] for row in slots.groupBy("source").agg(F.sum("block_words").alias("n")).collect()}
+    assert in_slots == {row["source"]: row["taken"] for row in sums}
+
+
 def test_leaks_with_changed_numbers_need_consistent_slots(spark):
     item = "a shop sells 12 apples every day and 12 pears every week so how many"
     benchmark = spark.createDataFrame([(1, item), (2, None), (3, "")], "item_id long, text string")
