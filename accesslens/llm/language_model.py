@@ -1,6 +1,6 @@
 """Word n-gram language model with Katz backoff.
 
-Bigrams seen often enough keep a Good-Turing discounted share of their
+Every bigram of the training texts keeps a Good-Turing discounted share of its
 history's count.  What the discounts free goes to all other words in
 proportion to their unigram probability, through a backoff weight that makes
 each history's probabilities sum to exactly one.
@@ -33,8 +33,6 @@ from pyspark.sql import functions as F
 from accesslens.llm.shingles import word_hashes
 from accesslens.session import scratch_path
 
-#: Bigrams seen less often back off, as is usual for the large mass of single occurrences.
-LEAST_COUNT = 2
 #: Good-Turing discounts apply up to this count; higher counts are reliable as they are.
 LARGEST_DISCOUNTED = 7
 #: Least share of all training tokens of a frequent word or bigram; at most ``1 / share`` of them exist.
@@ -143,7 +141,7 @@ def train(texts: DataFrame, frequent_share: float = FREQUENT_SHARE) -> Model:
     seen = Observation()
     kinds = [F.count(F.when(F.col("n") == r, 1)).alias(str(r)) for r in range(1, LARGEST_DISCOUNTED + 2)]
     pairs = texts.mapInPandas(_bigrams(frequent), "history long, word long, n long").groupBy("history", "word").agg(F.sum("n").alias("n"))
-    kept = save(pairs.observe(seen, *kinds).where(F.col("n") >= LEAST_COUNT), "bigram-counts")
+    kept = save(pairs.observe(seen, *kinds), "bigram-counts")
     ratios = discounts({int(r): n for r, n in seen.get.items()})
 
     ratio = F.element_at(F.array(*(F.lit(ratios[r]) for r in sorted(ratios)), F.lit(1.0)), F.least("n", F.lit(len(ratios) + 1)).cast("int"))

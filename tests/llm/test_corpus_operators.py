@@ -172,6 +172,14 @@ def test_language_model_sums_to_one_and_prefers_its_corpus(spark):
     assert all(row["score"] < 0 for row in language_model.score_texts(ends, model).collect())
 
 
+def test_language_model_knows_bigrams_seen_once(spark):
+    model = language_model.train(spark.createDataFrame([("x y",), ("q r",)], "text string"))
+    scores = {row["doc_id"]: row for row in language_model.score_texts(
+        spark.createDataFrame([(1, "x y"), (2, "x r")], "doc_id long, text string"), model).collect()}
+    assert scores[1]["base_score"] == pytest.approx(scores[2]["base_score"])
+    assert scores[1]["score"] > scores[2]["score"] + 0.1
+
+
 def test_languages_and_toxicity_from_labels(spark):
     draw = random.Random(1)
     speak = lambda words: " ".join(draw.choice(words) for _ in range(40))
