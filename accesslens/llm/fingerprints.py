@@ -93,6 +93,23 @@ def likeness(a: Column, b: Column) -> Column:
     return F.when(a == b, 1.0).otherwise(F.greatest(*shares))
 
 
+def range_bounds(rows: DataFrame, key: str, ranges: int) -> list[int]:
+    """Ascending first keys of all but the first of ``ranges`` ranges with about the same number of rows."""
+    if ranges < 2:
+        return []
+    shares = [i / ranges for i in range(1, ranges)]
+    return sorted(set(rows.agg(F.percentile_approx(key, shares, max(10_000, 50 * ranges))).first()[0] or []))
+
+
+def range_of(key: Column, bounds: list[int], first: int = 0) -> Column:
+    """Number of the range that holds ``key``, by binary search in ``bounds``."""
+    if not bounds:
+        return F.lit(first)
+    middle = len(bounds) // 2
+    return F.when(key < bounds[middle], range_of(key, bounds[:middle], first)).otherwise(
+        range_of(key, bounds[middle + 1:], first + middle + 1))
+
+
 def next_keys(rows: DataFrame, key: str) -> DataFrame:
     """``key`` and ``next_key``: each distinct key's successor in ascending order, the first after the last.
 
@@ -100,15 +117,15 @@ def next_keys(rows: DataFrame, key: str) -> DataFrame:
     across ranges, so no task sorts all keys.
     """
     ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    width = rows.agg(F.min(key).alias("low"), F.max(key).alias("high")).first()
-    if width is None or width["low"] is None:
+    lowest = rows.agg(F.min(key)).first()[0]
+    if lowest is None:
         return rows.select(F.col(key), F.col(key).alias("next_key")).limit(0)
-    step = max(1, (width["high"] - width["low"] + 1) // ranges)
+    bounds = range_bounds(rows, key, ranges)
     ranged = rows.where(F.col(key).isNotNull()).select(key).distinct().withColumn(
-        "range", F.floor((F.col(key) - F.lit(width["low"])) / step)
+        "range", range_of(F.col(key), bounds)
     )
     firsts = ranged.groupBy("range").agg(F.min(key).alias("first_key"))
-    following = firsts.select("range", F.lead("first_key", 1, width["low"]).over(Window.orderBy("range")).alias("following"))
+    following = firsts.select("range", F.lead("first_key", 1, lowest).over(Window.orderBy("range")).alias("following"))
     within = F.lead(key).over(Window.partitionBy("range").orderBy(key))
     return ranged.withColumn("next_key", within).join(following, "range").select(
         key, F.coalesce("next_key", "following").alias("next_key")

@@ -219,6 +219,15 @@ def test_fingerprints_of_equal_and_unlike_texts(spark):
     assert {row[0]: row[1] for row in following} == {i: (i + 1) % 42 for i in range(42)}
 
 
+def test_one_far_key_leaves_ranges_even(spark):
+    keys = [*range(1000), 10**15]
+    rows = spark.createDataFrame([(k,) for k in keys], "doc_id long")
+    bounds = fingerprints.range_bounds(rows, "doc_id", 8)
+    sizes = rows.groupBy(fingerprints.range_of(F.col("doc_id"), bounds).alias("range")).count().collect()
+    assert len(sizes) == 8 and max(row["count"] for row in sizes) < 150
+    assert dict(map(tuple, fingerprints.next_keys(rows, "doc_id").collect())) == dict(zip(keys, keys[1:] + keys[:1]))
+
+
 def test_odd_and_empty_tables(odd, empty):
     samples = language.learn_samples(odd)
     for documents, n in ((odd, 7), (empty, 0)):
