@@ -6,10 +6,13 @@ page with the figures a reader needs to judge the operator's result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accesslens.llm import decontamination, fingerprints, language, language_model, licenses, mixing, ngram_join, toxicity, url_filter
+from accesslens.llm import (
+    clustering, credentials, decontamination, fingerprints, language, language_model, licenses, mixing, ngram_join, periodic_runs,
+    toxicity, url_filter,
+)
 from accesslens.llm.text import WORD, fold
 from accesslens.sources.tables import read_table
 
@@ -134,3 +137,50 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     return language_model.score_texts(documents, model).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
         "base_score", "score")
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster of every embedding of 64 finite numbers after three rounds, with how tight the clusters are.
+
+    Components count in steps of 1/64.  The first centroids are 16 vectors
+    drawn by a hash of their ids.
+    """
+    sound = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    vectors = read_table(spark, folder, "embeddings").where((F.size("embedding") == 64) & sound).select(
+        F.col("vec_id").alias("id"), F.transform("embedding", lambda x: F.floor(64 * x.cast("double"))).alias("vector"))
+    draw = F.sha2(F.concat(F.lit("1:"), F.col("id").cast("string")), 256)
+    first = vectors.orderBy(draw.asc_nulls_last(), "vector").limit(16).collect()
+    members, centroids = clustering.cluster_vectors(vectors, [row["vector"] for row in first], rounds=3)
+    inertia = {row["cluster"]: row["inertia"] for row in members.groupBy("cluster").agg(F.sum("distance").alias("inertia")).collect()}
+    described = spark.createDataFrame(
+        [(i, inertia.get(i, 0), sum(inertia.values()), ",".join(map(str, c))) for i, c in enumerate(centroids)],
+        "cluster int, cluster_inertia long, inertia long, centroid string")
+    return members.join(F.broadcast(described), "cluster").select(
+        F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia", F.sha2("centroid", 256).alias("centroid_sha256"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets left in every document: counts of the plain kinds, and the places of all."""
+    found = credentials.find_secrets(read_table(spark, folder, "documents"))
+    plain = ["assign", "access", "hex"]
+
+    def places(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return found.select(
+        "doc_id", *(F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in plain),
+        F.sha2(places(F.filter("spans", lambda s: s["kind"].isin(plain))), 256).alias("base_sha256"), places(F.col("spans")).alias("spans"),
+    )
+
+
+def repetition_digests(texts: DataFrame) -> DataFrame:
+    """Number of runs of every text, its most repetitive one, and digests of all runs and of the collapsed text."""
+    found = periodic_runs.find_runs(texts)
+    run = F.array_max(F.transform("runs", lambda r: F.struct(
+        (r["length"] / r["period"]).alias("exponent"), (-r["start"]).alias("start"), (-r["period"]).alias("period"), r["length"].alias("length"))))
+    listed = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    return found.withColumn("_run", run).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("_run.start")).alias("start"), F.col("_run.length").alias("length"),
+        (-F.col("_run.period")).alias("period"), F.expr("1000 * _run.length div -_run.period").alias("exponent_milli"),
+        F.sha2(listed, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
