@@ -193,3 +193,40 @@ def metric_allocations(metrics: DataFrame) -> DataFrame:
         nested_field(metrics, "hadoop.application.allocated.mb", "bigint").alias("allocated_mb"),
         nested_field(metrics, "hadoop.application.allocated.v_cores", "bigint").alias("allocated_vcores"),
     )
+
+
+def application_chargeback(metrics: DataFrame) -> DataFrame:
+    """Memory-hours and vcore-hours per user and scheduler queue, with each one's share of all memory-hours.
+
+    A sampled allocation holds until the application's next sample of that
+    measure; the last one holds for no time.  Samples of one moment count
+    once, with the largest value, so documents sent twice change nothing.
+    Holding times are added up per application and UTC day, then from day to
+    day, so that no task holds all samples of a long-running application.
+    """
+    app = "hadoop.application."
+    samples = metrics.select(
+        nested_field(metrics, app + "id", "string").alias("app_id"), "ts",
+        nested_field(metrics, app + "allocated.mb", "bigint").alias("mb"),
+        nested_field(metrics, app + "allocated.v_cores", "bigint").alias("v_cores"),
+    ).where(F.col("app_id").isNotNull())
+    values = samples.unpivot(["app_id", "ts"], ["mb", "v_cores"], "measure", "value").where(F.col("value").isNotNull())
+    moments = values.groupBy("app_id", "measure", utc_date(F.col("ts")).alias("day"), F.unix_micros("ts").alias("at")).agg(
+        F.max("value").cast("decimal(20,0)").alias("value"))
+    of_day = ["app_id", "measure", "day"]
+    held = (F.lead("at").over(Window.partitionBy(*of_day).orderBy("at")) - F.col("at")).cast("decimal(18,0)")
+    days = moments.withColumn("held", held).groupBy(*of_day).agg(
+        F.coalesce(F.sum(F.col("value") * F.col("held")), F.lit(0)).alias("used"),
+        F.min("at").alias("first"), F.max("at").alias("last"), F.max_by("value", "at").alias("value"))
+    overnight = (F.lead("first").over(Window.partitionBy("app_id", "measure").orderBy("day")) - F.col("last")).cast("decimal(18,0)")
+    used = days.withColumn("used", F.col("used") + F.coalesce(F.col("value") * overnight, F.lit(0)))
+    per_app = used.groupBy("app_id").agg(*(F.sum(F.when(F.col("measure") == m, F.col("used"))).alias(m) for m in ("mb", "v_cores")))
+    owners = application_usage_summary(metrics).select("app_id", "user", "queue")
+
+    def hours(measure: str) -> Column:
+        return (F.coalesce(F.sum(measure), F.lit(0)).cast("double") / (60 * _MICROS_PER_MINUTE)).alias(f"{measure}_hours")
+
+    billed = owners.join(per_app, "app_id", "left").groupBy("user", "queue").agg(rows().alias("apps"), hours("mb"), hours("v_cores"))
+    total = billed.agg(F.sum("mb_hours")).scalar()
+    return billed.select("user", "queue", "apps", "mb_hours", F.col("v_cores_hours").alias("vcore_hours"),
+                         F.try_divide("mb_hours", total).alias("mb_share"))

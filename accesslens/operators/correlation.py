@@ -187,3 +187,37 @@ def user_resource_usage(audit: DataFrame, metrics: DataFrame) -> DataFrame:
         F.coalesce("audit_records", F.lit(0)).alias("audit_records"),
         F.coalesce("denied", F.lit(0)).alias("denied"),
     )
+
+
+def _short_host(name: Column) -> Column:
+    return F.lower(F.substring_index(name, ".", 1))
+
+
+def user_impact_on_hosts(audit: DataFrame, metrics: DataFrame) -> DataFrame:
+    """How each user's hourly accesses move with garbage-collection pressure on the host that served them.
+
+    The correlation covers all hours in which the host reported pressure.
+    Hours without an access of the user add nothing to the sums over accesses,
+    and those over pressure are the host's own, so only hours with accesses
+    ever become rows.
+    """
+    pressure = metrics.groupBy(_short_host(nested_field(metrics, "host.name", "string")).alias("host"), utc_hour(F.col("ts")).alias("hour")).agg(
+        F.avg(nested_field(metrics, "hadoop.namenode.gc_time_ms", "bigint")).alias("gc_ms")
+    ).where(F.col("host").isNotNull() & F.col("gc_ms").isNotNull())
+    hosts = pressure.groupBy("host").agg(
+        rows().alias("hours"), F.sum("gc_ms").alias("host_ms"), F.avg("gc_ms").alias("mean_ms"), F.var_pop("gc_ms").alias("variance"),
+        (F.min("gc_ms") < F.max("gc_ms")).alias("varies"))
+    accesses = audit.select(_short_host(F.col("agentHost")).alias("host"), "user", utc_hour(parse_event_time(F.col("evtTime"))).alias("hour")).where(
+        F.col("host").isNotNull() & F.col("user").isNotNull() & F.col("hour").isNotNull()).groupBy("host", "user", "hour").agg(rows().alias("n"))
+    active = accesses.join(pressure, ["host", "hour"]).join(hosts, "host").groupBy(
+        "host", "user", "hours", "host_ms", "variance", "varies").agg(
+        F.sum("n").alias("records"), rows().alias("active"), F.sum("gc_ms").alias("active_ms"),
+        F.sum(F.col("n").cast("decimal(18,0)") * F.col("n")).alias("squares"),
+        F.sum(F.col("n") * (F.col("gc_ms") - F.col("mean_ms"))).alias("together"))
+    spread = F.col("hours") * F.col("squares") - F.col("records").cast("decimal(18,0)") * F.col("records")
+    pearson = F.col("together") / F.sqrt(spread.cast("double") * F.col("variance"))
+    idle = F.col("hours") - F.col("active")
+    return active.select(
+        "host", "user", "hours", "records", F.when(F.col("varies") & (spread > 0), pearson).alias("pearson"),
+        (F.col("active_ms") / F.col("active")).alias("gc_active_ms"),
+        F.when(idle > 0, (F.col("host_ms") - F.col("active_ms")) / idle).alias("gc_idle_ms"))

@@ -116,3 +116,29 @@ SELECT hadoop.application.queue AS queue, {_HOUR} AS hour, count(DISTINCT hadoop
        count(*) AS samples, avg(hadoop.application.allocated.mb) AS avg_mb,
        avg(hadoop.application.allocated.v_cores) AS avg_vcores
 FROM node_metrics WHERE hadoop.application.id IS NOT NULL GROUP BY 1, 2"""
+
+
+def application_chargeback(spark: SparkSession, folder: str) -> DataFrame:
+    """Memory-hours and vcore-hours that each user consumed in each scheduler queue."""
+    return cluster.application_chargeback(tables.node_metrics(spark, folder))
+
+
+def _held_hours(measure: str) -> str:
+    return f"""(
+    SELECT app_id, sum(value * (coalesce(next_t, t) - t)) / 3600000000.0 AS used
+    FROM (SELECT app_id, epoch_us(ts) AS t, max({measure}) AS value,
+                 lead(epoch_us(ts)) OVER (PARTITION BY app_id ORDER BY epoch_us(ts)) AS next_t
+          FROM a WHERE {measure} IS NOT NULL GROUP BY app_id, ts)
+    GROUP BY 1)"""
+
+
+APPLICATION_CHARGEBACK_SQL = f"""
+WITH a AS (SELECT ts, hadoop.application.id AS app_id, hadoop.application.allocated.mb AS mb,
+                  hadoop.application.allocated.v_cores AS vc
+           FROM node_metrics WHERE hadoop.application.id IS NOT NULL),
+o AS ({APPLICATION_USAGE_SUMMARY_SQL}),
+m AS {_held_hours("mb")},
+v AS {_held_hours("vc")},
+b AS (SELECT "user", queue, count(*) AS apps, coalesce(sum(m.used), 0) AS mb_hours, coalesce(sum(v.used), 0) AS vcore_hours
+      FROM o LEFT JOIN m USING (app_id) LEFT JOIN v USING (app_id) GROUP BY 1, 2)
+SELECT *, mb_hours / nullif(sum(mb_hours) OVER (), 0) AS mb_share FROM b"""
