@@ -112,7 +112,8 @@ def first_match_by_path(paths: DataFrame, path_col: str, canonical: DataFrame,
     longest = longest_prefix(canonical) if longest is None else longest
     distinct_paths = paths.select(path_col).where(norm_ok(F.col(path_col))).distinct()
     if not longest:
-        return distinct_paths.select(path_col, F.lit(None).alias(MATCH)).where(F.lit(False))
+        empty = canonical.select(_entry_struct(fields).alias(MATCH)).schema[MATCH].dataType
+        return distinct_paths.select(path_col, F.lit(None).cast(empty).alias(MATCH)).where(F.lit(False))
     keyed = distinct_paths.withColumn(_KEY, match_key(F.col(path_col), longest))
     hits = first_match_by_key(keyed, canonical, fields)
     return keyed.join(hits, _KEY).select(path_col, MATCH)

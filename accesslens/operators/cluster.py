@@ -195,6 +195,16 @@ def metric_allocations(metrics: DataFrame) -> DataFrame:
     )
 
 
+def metric_measures(metrics: DataFrame) -> DataFrame:
+    """Per document: id, times, host, metric set, and the main measure of each metric set (null where absent)."""
+    measures = {"app_id": ("application.id", "string"), "allocated_mb": ("application.allocated.mb", "bigint"),
+                "bytes_read": ("datanode.bytes_read", "bigint"), "dfs_used_pct": ("datanode.dfs_used_pct", "double"),
+                "gc_time_ms": ("namenode.gc_time_ms", "bigint")}
+    return metrics.select(
+        "doc_id", "ts", nested_field(metrics, "event.ingested", "timestamp").alias("ingested"), _host(metrics).alias("host"),
+        _dataset(metrics).alias("dataset"), *(nested_field(metrics, f"hadoop.{field}", kind).alias(name) for name, (field, kind) in measures.items()))
+
+
 def application_chargeback(metrics: DataFrame) -> DataFrame:
     """Memory-hours and vcore-hours per user and scheduler queue, with each one's share of all memory-hours.
 

@@ -60,15 +60,16 @@ def run_ingest(spark: SparkSession, audit_source: str, catalog_source: str, targ
 
 
 def run_report_bundle(spark: SparkSession, store: str, store_format: str = "parquet", output_dir: str | None = None,
-                      top_n: int = 10, single_file: bool = True, store_options: dict | None = None) -> dict[str, DataFrame]:
+                      top_n: int = 10, single_file: bool = False, store_options: dict | None = None) -> dict[str, DataFrame]:
     """Read the enriched store once and produce the three access reports.
 
     The user/resource summary is computed from the store and saved as a
     reliable checkpoint; the top users and the resource frequency are sums
     over it, so the store is scanned once.  With ``output_dir`` each report
-    replaces ``<output_dir>/<report>/`` as one headed CSV file (or, with
-    ``single_file=False``, as ordered parts written in parallel); without it
-    the first rows are printed.
+    replaces ``<output_dir>/<report>/`` as headed CSV parts, written in
+    parallel and in report order; small reports have one part.  With
+    ``single_file`` every report is one file, written by one task.  Without
+    ``output_dir`` the first rows are printed.
     """
     schema = ENRICHED_SCHEMA if store_format in stores.TEXT_FORMATS else None
     enriched = stores.read_store(spark, store, store_format, schema, store_options)
