@@ -5,7 +5,7 @@ order.  Here rare shingles come before frequent ones.  A text with enough rare
 shingles is found by these alone.  A text made mostly of frequent shingles is
 also indexed by combinations: its shingles are dealt to numbered cells, more
 than similar sets can differ in, and the combination in each cell is a key.
-All candidates are verified on the texts themselves.
+All candidates are verified on their whole sets.
 
 Exact copies are joined once, by one representative.  Keys that very many
 texts hold do not produce all pairs: their texts are compared with a few
@@ -90,28 +90,23 @@ def _pairs(members: DataFrame) -> DataFrame:
     return groups.select(F.explode(pairs).alias("pair")).groupBy("pair.a", "pair.b").agg(F.count(F.lit(1)).alias("shared"))
 
 
-def _similar(a: np.ndarray, b: np.ndarray) -> bool:
-    shared = len(np.intersect1d(a, b, assume_unique=True))
-    return shared * SIMILARITY.denominator >= (len(a) + len(b) - shared) * SIMILARITY.numerator
+def _sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The whole set of every text, so that no text is hashed again for each of its pairs."""
+    for batch in batches:
+        yield pd.DataFrame({"doc_id": batch["doc_id"], "shingles": [shingle_set(text).view(np.int64) for text in batch["text"]]})
 
 
-def _verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Keep the pairs of texts that are similar."""
-    for batch in batches:
-        known: dict[int, np.ndarray] = {}
-        kept = []
-        for a, b, text_a, text_b in batch[["a", "b", "text_a", "text_b"]].itertuples(index=False):
-            for doc_id, text in ((a, text_a), (b, text_b)):
-                if doc_id not in known:
-                    known[doc_id] = shingle_set(text)
-            kept.append(_similar(known[a], known[b]))
-        yield batch.loc[kept, ["a", "b"]]
+SETS = "doc_id long, shingles array<long>"
 
 
-def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    first = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
-    second = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
-    return pairs.join(first, "a").join(second, "b").mapInPandas(_verify, "a long, b long")
+def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs whose sets are similar. Sets are compared row by row, so no batch of them is ever held."""
+    first = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("set_a"))
+    second = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("set_b"))
+    shared = F.size(F.array_intersect("set_a", "set_b"))
+    union = F.size("set_a") + F.size("set_b") - shared
+    return pairs.join(first, "a").join(second, "b").where(
+        shared * SIMILARITY.denominator >= union * SIMILARITY.numerator).select("a", "b")
 
 
 def _only(rows: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
@@ -131,8 +126,8 @@ def _cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     ratio = float(1 / SIMILARITY)
     for batch in batches:
         rows = []
-        for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-            found = shingle_set(text)
+        for doc_id, shingles in zip(batch["doc_id"], batch["shingles"], strict=True):
+            found = shingles.view(np.uint64)
             own_class = int(np.log(len(found)) / np.log(ratio) + 1e-9)
             for size_class in (own_class, own_class + 1):
                 largest = ratio ** (size_class + 1)
@@ -147,7 +142,7 @@ def _cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _compare_blocks(group: pd.DataFrame) -> pd.DataFrame:
     """Similar pairs of an outsider and a member, from one block of each."""
-    sets = [shingle_set(text) for text in group["text"]]
+    sets = [shingles.view(np.uint64) for shingles in group["shingles"]]
     outsiders = np.flatnonzero(group["outsider"])
     members = np.flatnonzero(~group["outsider"])
     sizes = np.array([len(s) for s in sets])
@@ -171,9 +166,9 @@ def _compare_blocks(group: pd.DataFrame) -> pd.DataFrame:
 def _links_of_frequent(heavy: DataFrame, links: DataFrame, save) -> DataFrame:
     """Links among texts made mostly of frequent shingles, found by combinations.
 
-    ``heavy`` has ``doc_id``, ``text`` and ``weight``, by which hubs are chosen.
+    ``heavy`` has ``doc_id``, ``shingles`` and ``weight``, by which hubs are chosen.
     """
-    keyed = save(heavy.select("doc_id", "text").mapInPandas(_cells, "doc_id long, n long, keys array<long>").select(
+    keyed = save(heavy.select("doc_id", "shingles").mapInPandas(_cells, "doc_id long, n long, keys array<long>").select(
         "doc_id", "n", F.explode("keys").alias("key")).join(heavy.select("doc_id", "weight"), "doc_id"), "combinations")
     counts = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1")
     few = keyed.join(counts.where(F.col("texts") <= FREQUENT), "key").select("key", F.struct("n", F.col("doc_id").alias("id")).alias("member"))
@@ -203,7 +198,7 @@ def _links_of_frequent(heavy: DataFrame, links: DataFrame, save) -> DataFrame:
     outsiders = sided.where("outsider").select("doc_id", "cluster", F.lit(True).alias("outsider"), block.alias("i"), F.explode(every).alias("j"))
     sought = outsiders.select("cluster", "i").distinct()
     members = sided.withColumn("j", block).join(sought, "cluster").select("doc_id", "cluster", F.lit(False).alias("outsider"), "i", "j")
-    rest = outsiders.unionByName(members).join(heavy.select("doc_id", "text"), "doc_id").groupBy("cluster", "i", "j").applyInPandas(
+    rest = outsiders.unionByName(members).join(heavy.select("doc_id", "shingles"), "doc_id").groupBy("cluster", "i", "j").applyInPandas(
         _compare_blocks, "a long, b long")
     return links.unionByName(rest)
 
@@ -250,9 +245,9 @@ def similar_texts(documents: DataFrame) -> DataFrame:
         "doc_id", (F.col("lost") / F.col("n")).alias("weight")).dropDuplicates(["doc_id"]), "heavy")
 
     ends = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    links = save(_verified(pairs, save(_only(texts, ends), "candidates")), "links")
+    links = save(_verified(pairs, save(_only(texts, ends).mapInPandas(_sets, SETS), "candidates")), "links")
     if not heavy_ids.isEmpty():
-        heavy = save(_only(texts, heavy_ids.select("doc_id")).join(heavy_ids, "doc_id"), "heavy-texts")
+        heavy = save(_only(texts, heavy_ids.select("doc_id")).mapInPandas(_sets, SETS).join(heavy_ids, "doc_id"), "heavy-sets")
         links = save(_links_of_frequent(heavy, links, save), "all-links")
 
     components = connected_components(links).withColumnRenamed("id", "first_id")
