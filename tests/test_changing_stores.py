@@ -121,7 +121,8 @@ def test_large_tables_are_spread_and_small_ones_stay_whole(spark, scratch):
     report = {r["table_name"]: r for r in compaction.compact(spark, store, target_bytes=400_000).collect()}
     assert report["large"]["files_after"] >= 4 and report["large"]["files_before"] == 30
     assert {r["files_after"] for name, r in report.items() if name and name != "large"} == {1}
-    assert len(compaction.read_batched_store(spark, store).inputFiles()) <= 30
+    read = compaction._rows(spark, store, compaction.newest_version(spark, store))
+    assert read.select("_file").distinct().count() <= 30
 
 
 def test_failed_compaction_leaves_the_old_rows(spark, scratch, monkeypatch):
