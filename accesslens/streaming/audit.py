@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -50,17 +52,30 @@ def read_enriched_store(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.parquet(target).drop(BATCH)
 
 
-def start_dedup(stream: DataFrame, target: str, checkpoint: str, trigger: dict | None = None,
-                key: str = "event_id") -> StreamingQuery:
+DEDUP_COLUMNS = ("logged_at", "evtTime", "user", "resource_path", "result")
+
+
+def start_dedup(stream: DataFrame, target: str, checkpoint: str, trigger: dict | None = None, key: str = "event_id",
+                order: str = "logged_at", keep: Sequence[str] = DEDUP_COLUMNS) -> StreamingQuery:
     """Pass each record on only if no record with the same id passed before.
 
-    The seen ids live in the state store and survive restarts; no watermark
-    bounds them, so a repeat is dropped however late it comes (at scale, use
-    the RocksDB state store provider).
+    Of copies in one micro-batch the one with the smallest ``order`` passes,
+    wherever it stands.  The state store holds, for every id, its earliest
+    copy (the columns ``keep``) and the time of the micro-batch that brought
+    it; an id passes in that micro-batch only.  No watermark bounds the
+    state, so a repeat is dropped however late it comes, also after a
+    restart (at scale, use the RocksDB state store provider).  Results are
+    stored per micro-batch, so one that is repeated replaces its own.
     """
-    deduped = stream.dropDuplicates([key])
-    return (checkpointed_stream(deduped, checkpoint, trigger, "append").format("parquet")
-            .option("path", target).start())
+    now = F.current_timestamp()  # the same for all of a micro-batch, also when it is repeated
+    seen = stream.withColumn("_now", now).groupBy(key).agg(F.min_by(F.struct(*keep), F.col(order)).alias("_first"), F.min("_now").alias("_since"))
+    fresh = seen.where(F.col("_since") == now).select(key, "_first.*")
+    return checkpointed_stream(fresh, checkpoint, trigger).foreachBatch(_upsert(target)).start()
+
+
+def read_deduped(spark: SparkSession, target: str) -> DataFrame:
+    """The records that ``start_dedup`` passed on."""
+    return spark.read.parquet(target).drop(BATCH)
 
 
 def _upsert(target: str):

@@ -72,7 +72,18 @@ def test_dedup_drops_a_repeat_arriving_after_restart(spark, scratch):
                source, "b", 1_700_000_100)
     q = saudit.start_dedup(audit_stream(spark, source, files_per_batch=1), target, ck)
     q.awaitTermination()
-    assert sorted(r[0] for r in spark.read.parquet(target).select("event_id").collect()) == ["e1", "e2"]
+    assert sorted(r[0] for r in saudit.read_deduped(spark, target).select("event_id").collect()) == ["e1", "e2"]
+
+
+def test_dedup_passes_the_earliest_copy_of_a_micro_batch(spark, scratch):
+    """The later copy stands first; copies that come after a restart, even earlier ones, pass no more."""
+    source, target, ck = (os.path.join(scratch, p) for p in ("src", "dedup", "ck"))
+    first = [("e1", "2026-03-02 12:00:00.000", "late", 1), ("e1", "2026-03-02 10:00:00.000", "early", 1), ("e1", "2026-03-02 11:00:00.000", "late", 1)]
+    again = [("e1", "2026-03-02 09:00:00.000", "again", 1), ("e2", "2026-03-05 10:00:00.000", "late", 0), ("e2", "2026-03-04 10:00:00.000", "early", 0)]
+    for name, clock, rows in (("a", 1_700_000_000, first), ("b", 1_700_000_100, again), ("c", 1_700_000_200, first + again)):
+        _drop_file(_audit_rows(spark, rows), source, name, clock)
+        saudit.start_dedup(audit_stream(spark, source, files_per_batch=1), target, ck).awaitTermination()
+    assert sorted((r["event_id"], r["user"]) for r in saudit.read_deduped(spark, target).collect()) == [("e1", "early"), ("e2", "early")]
 
 
 def test_error_alert_reports_first_message(spark, scratch):
