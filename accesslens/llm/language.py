@@ -20,13 +20,33 @@ UNDETERMINED = "und"
 #: Bytes of labelled text per language that the automata are built from, and the number of texts they come from.
 SAMPLE_BYTES = 40_000
 SAMPLE_TEXTS = 40
+#: Length of the pieces that stand for a text of which a sample can't hold all.
+EXCERPT = 250
 CHUNK = 1024
 BATCH_BYTES = 16_000_000
 
 
 def letters(text: Column) -> Column:
-    """Lower-case letters with single spaces for everything else; null reads as empty."""
-    return F.trim(F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{M}]+", " "))
+    """Lower-case letters and their marks with single spaces for everything else; empty without any letter or text."""
+    return F.when(F.regexp_like(text, F.lit(r"\p{L}")), F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{M}]+", " "))).otherwise("")
+
+
+def spread_excerpt(text: bytes, size: int) -> bytes:
+    """The whole text or, if it is longer than ``size``, pieces from all over it that have this size together."""
+    if len(text) <= size:
+        return text
+    pieces = max(1, size // EXCERPT)
+    starts = np.linspace(0, len(text) - size // pieces, pieces).astype(int)
+    return b"".join(text[start: start + size // pieces] for start in starts)
+
+
+def fair_shares(sizes: list[int], total: int) -> list[int]:
+    """Shares of ``total`` for texts of these sizes: equal ones, but what short texts leave goes to the longer ones."""
+    shares = [0] * len(sizes)
+    for done, i in enumerate(sorted(range(len(sizes)), key=sizes.__getitem__)):
+        shares[i] = min(sizes[i], total // (len(sizes) - done))
+        total -= shares[i]
+    return shares
 
 
 def learn_samples(
@@ -34,28 +54,34 @@ def learn_samples(
 ) -> dict[str, bytes]:
     """Sample of labelled text per language, from rows of ``key``, ``text`` and ``lang``.
 
-    About ``3 * sample_texts`` texts per language are drawn by a hash of their
-    key; the first ``sample_texts`` of them in that order give equal shares.
-    This bounds what reaches the driver, whatever the size of the table.
-    Rows without language or letters are not used.
+    Up to ``sample_texts`` different texts per language are drawn by a hash of
+    their key.  Together they give ``sample_bytes``: short ones all they have,
+    long ones pieces from their whole length.  This bounds what reaches the
+    driver, whatever the size of the table.  Rows without language or letters
+    are not used.
     """
     texts = labelled.where(F.col("lang").isNotNull() & (F.trim("text") != ""))
     counts = {row["lang"]: row["n"] for row in texts.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
     if not counts:
         return {}
-    share = sample_bytes // sample_texts
     draw = F.xxhash64(F.col(key)).cast("double") / float(1 << 63) / 2 + 0.5
     wanted = F.lit(False)
     for lang, n in counts.items():
         wanted = wanted | ((F.col("lang") == lang) & (draw <= min(1.0, 3 * sample_texts / n)))
-    rows = texts.where(wanted).select("lang", draw.alias("draw"), F.substring("text", 1, 4 * share).alias("text")).select(
-        "lang", "draw", letters(F.col("text")).alias("text")).where("text != ''").collect()
+
+    def excerpts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield batch.assign(text=[spread_excerpt(text.encode(), sample_bytes) for text in batch["text"]])
+
+    rows = texts.where(wanted).select("lang", draw.alias("draw"), letters(F.col("text")).alias("text")).where("text != ''").mapInPandas(
+        excerpts, "lang string, draw double, text binary").collect()
     samples: dict[str, bytes] = {}
     for lang in sorted(counts):
-        own = [row["text"] for row in sorted(rows, key=lambda row: row["draw"]) if row["lang"] == lang]
-        taken = [text.encode()[:share] for text in dict.fromkeys(own)]
-        if taken:
-            samples[lang] = b" ".join(taken)[:sample_bytes]
+        own = [bytes(row["text"]) for row in sorted(rows, key=lambda row: row["draw"]) if row["lang"] == lang]
+        chosen = list(dict.fromkeys(own))[:sample_texts]
+        if chosen:
+            shares = fair_shares([len(text) for text in chosen], sample_bytes)
+            samples[lang] = b" ".join(spread_excerpt(text, share) for text, share in zip(chosen, shares, strict=True))
     return samples
 
 

@@ -106,7 +106,15 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     shared = F.size(F.array_intersect("set_a", "set_b"))
     union = F.size("set_a") + F.size("set_b") - shared
     return pairs.join(first, "a").join(second, "b").where(
-        shared * SIMILARITY.denominator >= union * SIMILARITY.numerator).select("a", "b")
+        shared * SIMILARITY.denominator >= union * SIMILARITY.numerator).select(pairs.columns)
+
+
+def _stars(links: DataFrame) -> DataFrame:
+    """Links from texts ``a`` to hubs ``b``, with fewer that connect the same texts: one from each text, and some between hubs."""
+    hubs = links.groupBy("a").agg(F.sort_array(F.collect_set("b")).alias("hubs"))
+    first = F.col("hubs")[0]
+    ends = F.transform("hubs", lambda hub, i: F.struct(F.when(i == 0, F.col("a")).otherwise(first).alias("a"), hub.alias("b")))
+    return hubs.select(F.explode(ends).alias("link")).select("link.*").distinct()
 
 
 def _only(rows: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
@@ -181,9 +189,9 @@ def _links_of_frequent(heavy: DataFrame, links: DataFrame, save) -> DataFrame:
     near = save(common.join(hubs, "key").groupBy("doc_id").agg(
         F.array_distinct(F.flatten(F.collect_set("hubs.hub"))).alias("hubs"),
         F.collect_set(F.col("hubs")[0]["hub"]).alias("clusters")), "hubs")
-    to_hubs = near.select("doc_id", F.explode("hubs").alias("hub")).where("doc_id != hub").select(
-        F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b"))
-    links = save(links.unionByName(_verified(pairs.unionByName(to_hubs).distinct(), heavy)), "links-of-frequent")
+    to_hubs = near.select(F.col("doc_id").alias("a"), F.explode("hubs").alias("b")).where("a != b")
+    checked = save(_verified(pairs.withColumn("to_hub", F.lit(False)).unionByName(to_hubs.withColumn("to_hub", F.lit(True))), heavy), "checked")
+    links = save(links.unionByName(checked.where("NOT to_hub").select("a", "b")).unionByName(_stars(checked.where("to_hub"))), "links-of-frequent")
 
     placed = near.select("doc_id", F.explode("clusters").alias("cluster")).join(
         connected_components(links).withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn(

@@ -23,7 +23,7 @@ WORD = re.compile(r"[^\W\d_]+")
 #: Word starts of these lengths are features beside the whole word, for inflected and compound words.
 STARTS = (4, 5, 6, 7)
 TRAINING_DOCUMENTS = 8000
-TRAINING_CHARS = 20_000
+TRAINING_CHARS = 40_000_000
 LEAST_DOCUMENTS = 4
 #: Log-odds of a sentence without any known word; low, so that length alone never makes a text toxic.
 CLEAN = -9.0
@@ -82,17 +82,19 @@ def fit(texts: list[str], toxic: list[int], penalty: float = 2e-4, rate: float =
     return Model({f: float(w) for f, w in zip(names, weights, strict=True) if w > 1e-3})
 
 
-def learn(labelled: DataFrame, key: str = "doc_id", documents: int = TRAINING_DOCUMENTS) -> Model:
-    """Fit on rows of ``key``, ``text`` and ``toxic``; at most about ``documents`` of them, drawn by a hash of the key.
+def learn(labelled: DataFrame, key: str = "doc_id", documents: int = TRAINING_DOCUMENTS, chars: int = TRAINING_CHARS) -> Model:
+    """Fit on rows of ``key``, ``text`` and ``toxic``, drawn by a hash of the key.
 
-    Of texts over ``TRAINING_CHARS`` characters, the rest is not used for
-    learning, which bounds what reaches the driver.  Rows without text or
-    label are not used.
+    About ``documents`` rows at most are drawn, and fewer if their texts would
+    exceed about ``chars`` characters together; this bounds what reaches the
+    driver.  Texts are used whole, since a label can rest on any sentence.
+    Rows without text or label are not used.
     """
     usable = labelled.where(F.col("text").isNotNull() & F.col("toxic").isNotNull())
-    share = min(1.0, documents / max(1, usable.count()))
+    size = usable.agg(F.count("*").alias("rows"), F.sum(F.length("text")).alias("chars")).first()
+    share = min(1.0, documents / max(1, size["rows"]), chars / max(1, size["chars"] or 0))
     draw = F.xxhash64(F.col(key)).cast("double") / float(1 << 63) / 2 + 0.5
-    rows = usable.where(draw <= share).select(key, F.substring("text", 1, TRAINING_CHARS).alias("text"), F.col("toxic").cast("int"))
+    rows = usable.where(draw <= share).select(key, "text", F.col("toxic").cast("int"))
     drawn = sorted(rows.collect(), key=lambda row: str(row[key]))
     return fit([row["text"] for row in drawn], [row["toxic"] for row in drawn])
 

@@ -11,12 +11,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from accesslens.llm.text import ascii_lower
+
 HASH_PREFIX_CHARS = 8
 
 
 def url_host(url: Column) -> Column:
-    """Lower-case host: after the first ``://`` up to ``/``, ``?``, ``#`` or the end; else empty."""
-    return F.coalesce(F.lower(F.regexp_extract(url, r"^(?s:.*?)://([^/?#]*)", 1)), F.lit(""))
+    """Host with A-Z lower-cased: after the first ``://`` up to ``/``, ``?``, ``#`` or the end; else empty."""
+    return ascii_lower(F.regexp_extract(url, r"^(?s:.*?)://([^/?#]*)", 1))
 
 
 def url_path(url: Column) -> Column:

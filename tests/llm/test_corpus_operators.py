@@ -240,3 +240,23 @@ def test_odd_and_empty_tables(odd, empty):
         assert language_model.score_texts(documents, language_model.train(documents)).count() == n
         assert fingerprints.next_keys(documents, "doc_id").count() == n
         assert decontamination.find_leaks(documents, documents.withColumnRenamed("doc_id", "item_id").limit(0)).count() == 0
+
+
+def test_learning_reads_whole_texts(spark):
+    """A sentence far into a long text, and a language of which there are only two long texts."""
+    filler = "all is well here. " * 2000
+    rows = [(i, filler + ("you awful grobnik." if i % 3 == 0 else "you kind friend."), int(i % 3 == 0)) for i in range(60)]
+    model = toxicity.learn(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    assert toxicity.judge_text("you awful grobnik.", {}, model.weights)[0] > 0.5 > toxicity.judge_text("you kind friend.", {}, model.weights)[0]
+    texts = [(1, "ab " * 30_000 + "cd " * 30_000, "x"), (2, "ef " * 9_000, "x"), (3, "gh", "y")]
+    samples = language.learn_samples(spark.createDataFrame(texts, "doc_id long, text string, lang string"))
+    assert abs(len(samples["x"]) - language.SAMPLE_BYTES) < 500 and all(w in samples["x"] for w in (b"ab ab", b"cd cd", b"ef ef"))
+    assert samples["y"] == b"gh"
+
+
+def test_marks_are_no_letters_and_only_ascii_hosts_are_folded(spark):
+    asked = spark.createDataFrame([(1, "\u0301\u0302 12"), (2, "\u0301a")], "doc_id long, text string")
+    assert [r["lang_pred"] for r in language.identify_languages(asked, {"x": b"a b"}).orderBy("doc_id").collect()] == ["und", "x"]
+    pages = spark.createDataFrame([(1, "http://\u00c9COLE.Org/A")], "page_id long, url string")
+    rules = spark.createDataFrame([("org", "/A", "block")], "host string, path string, verdict string")
+    assert tuple(url_filter.judge_urls(pages, rules).first())[1:] == ("\u00c9cole.org", "/A", "org/A", "block")
