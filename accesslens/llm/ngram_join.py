@@ -32,7 +32,7 @@ from accesslens.session import scratch_path
 SIMILARITY = Fraction(4, 5)
 #: A key is frequent when more texts than this hold it.
 FREQUENT = 30
-HUBS = 8
+HUBS = 3
 BLOCK = 1000
 #: Candidate keys are shortened to so many bits; a clash costs a verification, not a wrong link.
 KEY_BITS = 48
