@@ -91,9 +91,11 @@ def learn(labelled: DataFrame, key: str = "doc_id", documents: int = TRAINING_DO
     Rows without text or label are not used.
     """
     usable = labelled.where(F.col("text").isNotNull() & F.col("toxic").isNotNull())
-    size = usable.agg(F.count("*").alias("rows"), F.sum(F.length("text")).alias("chars")).first()
-    share = min(1.0, documents / max(1, size["rows"]), chars / max(1, size["chars"] or 0))
     draw = F.xxhash64(F.col(key)).cast("double") / float(1 << 63) / 2 + 0.5
+    share = min(1.0, documents / max(1, usable.count()))
+    # Only the texts of drawn rows are measured, so that a join before this moves no others.
+    drawn_chars = usable.where(draw <= share).agg(F.sum(F.length("text"))).first()[0] or 0
+    share *= min(1.0, chars / max(1, drawn_chars))
     rows = usable.where(draw <= share).select(key, "text", F.col("toxic").cast("int"))
     drawn = sorted(rows.collect(), key=lambda row: str(row[key]))
     return fit([row["text"] for row in drawn], [row["toxic"] for row in drawn])
