@@ -19,11 +19,13 @@ def shared_dir(spark: SparkSession) -> str:
     """Return the shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this must be a filesystem every executor can reach (HDFS,
-    S3, ...).  Only when the setting is absent, as in local tests, a fresh
-    local folder is created and recorded in the session.
+    S3, ...), and its absence is an error.  Only a session that runs in one
+    local process gets a fresh local folder, which is recorded in the session.
     """
     configured = spark.conf.get(CHECKPOINT_CONF, None)
     if not configured:
+        if spark.sparkContext.master.split("[")[0] != "local":
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that the driver and all executors share")
         configured = tempfile.mkdtemp(prefix="accesslens-ckpt-")
         spark.conf.set(CHECKPOINT_CONF, configured)
     spark.sparkContext.setCheckpointDir(configured)
