@@ -139,7 +139,7 @@ def test_license_phrases_and_suppression(spark):
 
 def test_every_known_licence_is_found_without_other_words_on_licensing(spark):
     names = {
-        "mit": "MIT", "apache-1.1": "Apache 1.1", "apache-2": "Apache 2.0", "gpl-2": "GPL v2", "gpl-3": "GPL v3",
+        "mit": "MIT License", "apache-1.1": "Apache 1.1", "apache-2": "Apache 2.0", "gpl-2": "GPL v2", "gpl-3": "GPL v3",
         "lgpl-2.1": "GNU LGPL 2.1", "lgpl-3": "LGPLv3", "agpl-3": "AGPL 3.0", "gfdl-1.3": "GNU Free Documentation License 1.3",
         "bsd-2-clause": "2-clause BSD", "bsd-3-clause": "new BSD", "isc": "ISC License", "zlib": "zlib License",
         "mpl-1.1": "Mozilla Public License 1.1", "mpl-2": "MPL 2.0", "epl-1": "Eclipse Public License 1.0",
@@ -150,7 +150,7 @@ def test_every_known_licence_is_found_without_other_words_on_licensing(spark):
         "cc-by-nc": "Creative Commons Attribution-NonCommercial 4.0", "cc-by-nc-sa": "CC BY-NC-SA", "cc-by-nc-nd": "CC BY-NC-ND",
         "public-domain": "public domain",
     }
-    assert set(names) == {licence.label for licence in licenses.LICENCES}
+    assert set(names) | {"postgresql"} == {rule.label for rule in licenses.signature_rules()}
     ways = ["Released under the {}", "distributed under {}", "dedicated to the {}", "subject to {}", "Governed by the {}", "Under {}"]
     texts = [(label, way.format(name)) for label, name in names.items() for way in ways]
     found = licenses.scan_licenses(spark.createDataFrame(texts, "doc_id string, text string")).collect()
