@@ -22,6 +22,8 @@ NEARBY = 0.5
 #: Places are compared in this many parts of an item's length.
 PARTS = 1_000_000
 BROADCAST_ROWS = 1_000_000
+#: Words of a document whose windows are looked up together, at least.
+BLOCK = 1024
 
 UNITS = (
     "kg g mg lb lbs oz km m cm mm mile miles foot feet inch inches meter meters metre metres liter liters litre litres "
@@ -57,10 +59,12 @@ def _word_list(joined: Column) -> Column:
     return F.array_remove(F.split(joined, " "), "")
 
 
-def _windows(words: Column, width: Column | int) -> Column:
-    """Hash of every window of ``width`` words, in order; none when there are fewer words."""
+def _windows(words: Column, width: Column | int, window: int) -> Column:
+    """Hash of every run of ``width`` words, at most ``window``, in order; none when there are fewer words."""
     last = F.size(words) - width
-    every = F.transform(F.sequence(F.lit(0), last), lambda i: F.xxhash64(F.slice(words, i + 1, width)))
+    # Words are read one by one: slices would copy the whole text for each window.
+    every = F.transform(F.sequence(F.lit(0), last), lambda i: F.xxhash64(
+        *(F.when(F.lit(j) < width, F.get(words, i + j)) for j in range(window))))
     return F.when(last >= 0, every).otherwise(F.array().cast("array<bigint>"))
 
 
@@ -80,7 +84,7 @@ def benchmark_windows(benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
         "item_id", _word_list(F.col("marked")).alias("item_words"), _word_list(template(F.col("marked"))).alias("words")
     ).where(F.size("words") > 0).withColumn("width", F.least(F.size("words"), F.lit(window)))
     placed = items.select(
-        "item_id", "width", "item_words", "words", F.posexplode(_windows(F.col("words"), F.col("width"))).alias("item_at", "hash")
+        "item_id", "width", "item_words", "words", F.posexplode(_windows(F.col("words"), F.col("width"), window)).alias("item_at", "hash")
     )
     inside = F.slice("words", F.col("item_at") + 1, F.col("width"))
     literal = F.filter(inside, lambda w: ~w.isin("<name>", "<number>", "<unit>"))
@@ -90,6 +94,36 @@ def benchmark_windows(benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     ).withColumn("key", _key(F.col("item_values")))
 
 
+def _joined_names(words: Column) -> Column:
+    """How many words of names were joined to the one before them."""
+    return F.size(F.split(words, "_" + NAME_MARK)) - 1
+
+
+def blocks(documents: DataFrame, length: int, window: int = WINDOW) -> DataFrame:
+    """Documents in blocks of ``length`` words, so that no window carries a long text.
+
+    ``words`` are the template words of a block and of the first windows' rest
+    in the next one; ``marked`` are the same words as marked, after those of
+    the block before, ``lead`` in number.  ``more_names`` counts the joined
+    names before ``marked``.
+    """
+    listed = documents.select("doc_id", marked_words(F.col("text")).alias("marked")).select(
+        "doc_id", _word_list(F.col("marked")).alias("marked"), _word_list(template(F.col("marked"))).alias("words"))
+    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - 1, F.lit(0)), F.lit(length))
+    counted = listed.withColumn("names", F.transform(starts, lambda at: _joined_names(
+        F.array_join(F.slice("marked", at + 1, length), " "))))
+
+    def block(at: Column) -> Column:
+        lead = F.least(at, F.lit(length))
+        earlier = F.slice("names", F.lit(1), F.greatest((at / length).cast("int") - 1, F.lit(0)))
+        return F.struct(
+            at.alias("start"), lead.alias("lead"), F.slice("words", at + 1, length + window - 1).alias("words"),
+            F.array_join(F.slice("marked", at - lead + 1, lead + length + window - 1), " ").alias("marked"),
+            F.aggregate(earlier, F.lit(0), lambda total, n: total + n).alias("more_names"))
+
+    return counted.select("doc_id", F.explode(F.transform(starts, block)).alias("block")).select("doc_id", "block.*")
+
+
 def _longest_run(places: Column) -> Column:
     """Length of the longest run of consecutive numbers in sorted distinct ``places``."""
     start = F.struct(F.lit(-2).alias("last"), F.lit(0).alias("length"), F.lit(0).alias("longest"))
@@ -143,21 +177,27 @@ def find_leaks(
     sought = benchmark_windows(benchmark, window)
     widths = sorted(r[0] for r in sought.select("width").distinct().collect())
     small = sought.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
+    longest = sought.agg(F.max("item_size")).first()[0] or 0
     templates = sought.select("width", "hash", "verbatim").distinct()
     sought, templates = (F.broadcast(sought), F.broadcast(templates)) if small else (sought, templates)
-    texts = documents.select("doc_id", marked_words(F.col("text")).alias("marked")).select(
-        "doc_id", "marked", _word_list(template(F.col("marked"))).alias("words")
-    )
+    texts = blocks(documents.where(F.col("text").isNotNull()), max(BLOCK, longest), window)
     found = None
     for width in widths:
-        placed = texts.select("doc_id", "marked", F.posexplode(_windows(F.col("words"), width)).alias("at", "hash"))
-        first_word = F.col("at") - F.col("item_at")
-        before = F.array_join(F.slice(_word_list(F.col("marked")), F.lit(1), F.greatest(first_word, F.lit(0))), " ")
-        values = F.slice(_word_list(F.col("marked")), F.col("at") + 1, width)
-        alike = placed.join(templates.where(F.col("width") == width).drop("width"), "hash").withColumn("key", _key(values))
-        matched = alike.drop("verbatim").join(sought.where(F.col("width") == width), ["hash", "key"]).select(
-            "doc_id", "item_id", "item_at", "item_size", "item_values", "width", "verbatim", first_word.alias("first_word"), values.alias("values"),
-            (F.size(F.split(before, "_" + NAME_MARK)) - 1).alias("more_names"),
+        of_width = templates.where(F.col("width") == width).drop("width")
+        hashes = F.posexplode(_windows(F.col("words"), width, width)).alias("at", "hash")
+        if small:
+            alike = texts.select("doc_id", "start", "lead", "marked", "more_names", hashes).join(of_width, "hash")
+        else:
+            # Only hashes are shuffled with the benchmark's; those that match meet their texts again.
+            places = texts.select(F.col("doc_id").alias("_id"), F.col("start").alias("_start"), hashes).join(of_width, "hash").distinct()
+            alike = texts.join(places, (F.col("doc_id").eqNullSafe(F.col("_id"))) & (F.col("start") == F.col("_start")))
+        words = _word_list(F.col("marked"))
+        values = F.slice(words, F.col("lead") + F.col("at") + 1, width)
+        before = F.array_join(F.slice(words, F.lit(1), F.greatest(F.col("lead") + F.col("at") - F.col("item_at"), F.lit(0))), " ")
+        matched = alike.withColumn("key", _key(values)).drop("verbatim").join(sought.where(F.col("width") == width), ["hash", "key"]).select(
+            "doc_id", "item_id", "item_at", "item_size", "item_values", "width", "verbatim",
+            (F.col("start") + F.col("at") - F.col("item_at")).alias("first_word"), values.alias("values"),
+            (F.col("more_names") + _joined_names(before)).alias("more_names"),
         )
         found = matched if found is None else found.unionByName(matched)
     if found is None:
