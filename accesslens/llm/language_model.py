@@ -1,106 +1,224 @@
-"""Word n-gram language model with Katz backoff.
-
-Every bigram of the training texts keeps a Good-Turing discounted share of its
-history's count.  What the discounts free goes to all other words in
-proportion to their unigram probability, through a backoff weight that makes
-each history's probabilities sum to exactly one.
-
-The model is two tables, one of words and one of bigrams, keyed and
-partitioned by hashes.  Scoring a text is a sum over its tokens, in which a
-bigram that is not in the table backs off:
-
-    log p(w|h) = log p(w) + log backoff(h)                          always, plus
-                 log discounted(h, w) - log p(w) - log backoff(h)   for bigrams in the table
-
-so texts meet each table in one join, whichever way a token is evaluated.
+"""Word n-gram language model with Katz backoff over three words.
+
+A word's probability after two others is looked up in turn among word
+triples, pairs and single words.  Triples and pairs of the training texts keep
+a Good-Turing discounted share of their history's count.  What the discounts
+free goes to all other words in proportion to their probability after one word
+less, through a backoff weight that makes each history's probabilities sum to
+exactly one.
+
+The model is a table of counted triples, dealt into buckets by the middle
+word, so that one bucket holds everything that follows a word: its pairs,
+their histories and all backoff weights come from the bucket itself.  A middle
+word too frequent for one bucket is split by the word before it, and its pairs,
+which no single bucket can count, are counted across buckets and handed to
+each of them.  Texts are scored by sending their triples to the buckets.
+Buckets hold a fixed number of tokens, so a larger corpus has more of them.
 
 Words above a fixed share of all tokens, of which there can be no more than
-one by that share, are looked up inside the tasks and have short numbers; only
-the others, and bigrams that are not as frequent, are shuffled.
+one by that share, have short numbers and known probabilities in every task;
+the others are known by their hash and looked up in the table of words.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Observation
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accesslens.llm.shingles import word_hashes
+from accesslens.llm.shingles import mix, word_hashes
 from accesslens.session import scratch_path
 
 #: Good-Turing discounts apply up to this count; higher counts are reliable as they are.
 LARGEST_DISCOUNTED = 7
-#: Least share of all training tokens of a frequent word or bigram; at most ``1 / share`` of them exist.
+#: Least share of all training tokens of a frequent word; at most ``1 / share`` of them exist.
 FREQUENT_SHARE = 5e-7
+#: Training tokens of a bucket, which one task holds in memory.
+BUCKET_TOKENS = 2_000_000
+#: Characters of the texts that a task counts together before it passes them on; bounds its memory.
+CHARACTERS_AT_ONCE = 8_000_000
 #: Numbers of the end token, which is scored, and of the start, which is only a history.
 END = np.uint64(1)
 START = np.uint64(2)
-#: Stand in for the history where a word is looked up by itself, and where a row holds a text's own sums.
-ALONE = -(1 << 63)
-OWN = ALONE + 1
+#: Stands for a pair's word where a row holds what the rare words after a history have in all.
+RARE_WORDS = -(1 << 63)
 
-#: Texts whose bigrams a task counts together before it passes them on; bounds its memory.
-TEXTS_AT_ONCE = 500
+CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+PACKED = "bucket long, kind int, width int, length long, packed binary"
+TRIPLES, FOLLOWERS, TEXTS = 0, 1, 2
 
 
 class Model(NamedTuple):
-    """``words``: word, texts' log10 probability and backoff; ``bigrams``: history, word and log10 gain over backing off."""
+    """``words``: word, count and log10 probability; ``buckets``: packed triples and followers; the rest describes them."""
 
     words: DataFrame
-    bigrams: DataFrame
-    frequent_words: np.ndarray
+    buckets: DataFrame
+    layout: Layout
+    ratios: tuple[np.ndarray, np.ndarray]
     tokens: int
     vocabulary: int
 
 
-def coded(words: np.ndarray, frequent: np.ndarray) -> np.ndarray:
-    """Place in the sorted ``frequent`` words, or the negative hash of other words."""
-    hashed = -(words >> np.uint64(2)).astype(np.int64) - 1
-    if not len(frequent):
-        return hashed
-    place = np.minimum(np.searchsorted(frequent, words), len(frequent) - 1)
-    return np.where(frequent[place] == words, place, hashed)
+class Layout(NamedTuple):
+    """Hashes of the frequent words in order, their log10 probability, the pieces each is split into, and the number of buckets."""
+
+    frequent: np.ndarray
+    log_p: np.ndarray
+    pieces: np.ndarray
+    buckets: int
+
+    def coded(self, words: np.ndarray) -> np.ndarray:
+        """Place among the frequent words, or the negative hash of other words."""
+        hashed = -(words >> np.uint64(2)).astype(np.int64) - 1
+        if not len(self.frequent):
+            return hashed
+        place = np.minimum(np.searchsorted(self.frequent, words), len(self.frequent) - 1)
+        return np.where(self.frequent[place] == words, place, hashed)
+
+    def pieces_of(self, words: np.ndarray) -> np.ndarray:
+        return np.where(words >= 0, self.pieces[np.maximum(words, 0)], 1) if len(self.pieces) else np.ones(len(words), np.int64)
+
+    def places(self, middle: np.ndarray, piece: np.ndarray) -> np.ndarray:
+        """Numbers whose order puts buckets, and middle words inside them, together."""
+        return keyed(middle, piece)
+
+    def bucket(self, places: np.ndarray) -> np.ndarray:
+        return ((places >> np.uint64(32)) * np.uint64(self.buckets) >> np.uint64(32)).astype(np.int64)
+
+
+def keyed(*codes: np.ndarray) -> np.ndarray:
+    """One hash per row of the given columns."""
+    key = np.zeros(len(codes[0]), np.uint64)
+    for code in codes:
+        key = mix(key * np.uint64(0x9E3779B97F4A7C15) + code.astype(np.int64).view(np.uint64) + np.uint64(1))
+    return key
 
 
-def _tokens(texts: pd.Series) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct hashes of the start, words and end of all texts; each token's place among them; tokens per text."""
-    tokens = [np.concatenate(([START], word_hashes(text), [END])) for text in texts]
-    place, distinct = pd.factorize(np.concatenate(tokens))
-    return distinct, place, np.array([len(t) for t in tokens])
+def pack(columns: list[np.ndarray]) -> bytes:
+    """Compress columns of 64-bit numbers, each byte of the numbers by itself."""
+    planes = [np.ascontiguousarray(c).view(np.uint8).reshape(-1, 8).T.tobytes() for c in columns]
+    return pa.Codec("zstd", 1).compress(b"".join(planes), asbytes=True)
+
+
+def unpack(packed: bytes, width: int, length: int) -> list[np.ndarray]:
+    raw = np.frombuffer(pa.Codec("zstd").decompress(packed, width * length * 8), np.uint8).reshape(width, 8, length)
+    return [np.ascontiguousarray(planes.T).view(np.int64).ravel() for planes in raw]
+
+
+def _added_up(columns: list[np.ndarray], n: np.ndarray | None = None) -> list[np.ndarray]:
+    """Distinct rows of the columns and how often each occurs."""
+    _, first, place = np.unique(keyed(*columns), return_index=True, return_inverse=True)
+    return [c[first] for c in columns] + [np.bincount(place, n, len(first)).astype(np.int64)]
 
 
 def _parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The batches in parts of a few texts."""
     for batch in batches:
-        for start in range(0, len(batch), TEXTS_AT_ONCE):
-            yield batch.iloc[start: start + TEXTS_AT_ONCE]
+        part = batch["text"].str.len().fillna(0).cumsum() // CHARACTERS_AT_ONCE
+        for _, rows in batch.groupby(part.to_numpy()):
+            yield rows
+
+
+def _tokens(texts: pd.Series) -> tuple[np.ndarray, np.ndarray]:
+    """Two starts, the words and the end of all texts in a row; tokens per text."""
+    tokens = [np.concatenate(([START, START], word_hashes(text), [END])) for text in texts]
+    return np.concatenate(tokens), np.array([len(t) for t in tokens])
 
 
 def _words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Counts of the tokens of each batch of texts."""
-    for batch in batches:
-        if len(batch):
-            distinct, place, _ = _tokens(batch["text"])
-            yield pd.DataFrame({"word": distinct.view(np.int64), "n": np.bincount(place)})
+    for part in _parts(batches):
+        distinct, n = np.unique(_tokens(part["text"])[0], return_counts=True)
+        yield pd.DataFrame({"word": distinct.view(np.int64), "n": n})[distinct != START]
+
 
+def _triples(layout: Layout, by_text: bool) -> Callable:
+    """Counted triples of each part of the texts, packed by bucket; with the text's ``doc_id`` if asked."""
 
-def _bigrams(frequent: np.ndarray) -> Callable:
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in _parts(batches):
-            distinct, place, lengths = _tokens(part["text"])
-            inside = np.delete(np.arange(len(place)), np.cumsum(lengths) - 1)
-            pair, pairs = pd.factorize(place[inside] * len(distinct) + place[inside + 1])
-            words = coded(distinct, frequent)
-            yield pd.DataFrame({"history": words[pairs // len(distinct)], "word": words[pairs % len(distinct)], "n": np.bincount(pair)})
+            tokens, lengths = _tokens(part["text"])
+            words = layout.coded(tokens)
+            scored = np.ones(len(words), bool)
+            starts = np.cumsum(lengths) - lengths
+            scored[starts] = scored[starts + 1] = False
+            at = np.flatnonzero(scored)
+            columns = [words[at - 1], words[at - 2], words[at]]
+            if by_text:
+                columns.append(np.repeat(part["doc_id"].to_numpy(np.int64), lengths - 2))
+            columns = _added_up(columns)
+            places = layout.places(columns[0], keyed(columns[1]) % layout.pieces_of(columns[0]).astype(np.uint64))
+            order = np.argsort(places)
+            yield _by_bucket(TEXTS if by_text else TRIPLES, layout.bucket(places[order]), [c[order] for c in columns])
 
     return count
 
 
+def _by_bucket(kind: int, buckets: np.ndarray, columns: list[np.ndarray]) -> pd.DataFrame:
+    """One packed row for each run of equal buckets."""
+    edges = np.flatnonzero(np.diff(buckets, prepend=-1, append=-1))
+    return pd.DataFrame([(buckets[a], kind, len(columns), b - a, pack([c[a:b] for c in columns])) for a, b in zip(edges, edges[1:])],
+                        columns=["bucket", "kind", "width", "length", "packed"])
+
+
+def _unpacked(rows: pd.DataFrame) -> list[np.ndarray]:
+    parts = [unpack(*row) for row in zip(rows["packed"], rows["width"], rows["length"])]
+    return [np.concatenate(column) for column in zip(*parts)]
+
+
+def _merge(rows: pd.DataFrame) -> pd.DataFrame:
+    """All triples of a bucket, those of one middle word and one word before it together."""
+    *columns, n = _unpacked(rows)
+    columns = _added_up(columns, n)
+    order = np.lexsort((columns[1], columns[0]))
+    return _by_bucket(TRIPLES, np.full(len(order), rows["bucket"].iloc[0]), [c[order] for c in columns])
+
+
+def _kinds(n: np.ndarray) -> np.ndarray:
+    return np.bincount(np.minimum(n, LARGEST_DISCOUNTED + 2), minlength=LARGEST_DISCOUNTED + 3)[1: LARGEST_DISCOUNTED + 2]
+
+
+def _pairs(layout: Layout) -> Callable:
+    """Pairs to be counted across buckets or to be joined with their rare word, and how many triples and pairs have each small count."""
+
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for i in range(len(batch)):
+                middle, _, word, n = _unpacked(batch.iloc[i: i + 1])
+                triples = _kinds(n)
+                middle, word, n = _added_up([middle, word], n)
+                split = layout.pieces_of(middle) > 1
+                out = split | (word < 0)
+                yield pd.DataFrame({"history": middle[out], "word": word[out], "n": n[out], "split": split[out], "size": 0})
+                for size, kinds in ((3, triples), (2, _kinds(n[~split]))):
+                    yield pd.DataFrame({"history": np.arange(1, len(kinds) + 1), "word": 0, "n": kinds, "split": False, "size": size})
+
+    return find
+
+
+def _handed_out(layout: Layout) -> Callable:
+    """What is known of the followers of a word, sent to each bucket that holds a piece of that word."""
+
+    def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            pieces = layout.pieces_of(batch["history"].to_numpy())
+            rows = batch.loc[batch.index.repeat(pieces)]
+            piece = np.arange(len(rows)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+            yield rows.assign(bucket=layout.bucket(layout.places(rows["history"].to_numpy(), piece))).drop_duplicates()
+
+    return send
+
+
+def _pack_followers(rows: pd.DataFrame) -> pd.DataFrame:
+    columns = [rows["history"].to_numpy(), rows["word"].to_numpy(), rows["value"].to_numpy(float).view(np.int64)]
+    return _by_bucket(FOLLOWERS, rows["bucket"].to_numpy(), columns)
+
+
 def discounts(counts_of_counts: dict[int, int], largest: int = LARGEST_DISCOUNTED) -> dict[int, float]:
     """Katz's discount ratio for counts up to ``largest``; 1 where the counts of counts give no valid one."""
     n = counts_of_counts
@@ -113,91 +231,164 @@ def discounts(counts_of_counts: dict[int, int], largest: int = LARGEST_DISCOUNTE
     return ratios
 
 
-def train(texts: DataFrame, frequent_share: float = FREQUENT_SHARE) -> Model:
+@contextmanager
+def _shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Let Spark delete the shuffle files of each job that ends inside, whose results are saved."""
+    before = spark.conf.get(CLEAN_UP)
+    spark.conf.set(CLEAN_UP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(CLEAN_UP, before)
+
+
+def train(texts: DataFrame, frequent_share: float = FREQUENT_SHARE, bucket_tokens: int = BUCKET_TOKENS) -> Model:
     """Learn from the column ``text``; null texts count as empty and have only an end token."""
     spark = texts.sparkSession
     folder = scratch_path(spark, "language-model")
 
     def save(rows: DataFrame, name: str) -> DataFrame:
         rows.write.parquet(f"{folder}/{name}")
-        return spark.read.parquet(f"{folder}/{name}")
+        return spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
 
     texts = texts.select("text")
-    counted = save(texts.mapInPandas(_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
-    start = int(START)
-    sums = counted.where(F.col("word") != start).agg(F.sum("n"), F.count("n")).first()
-    tokens, vocabulary = sums[0] or 0, sums[1]
-    often = counted.where((F.col("n") >= max(2, frequent_share * tokens)) | (F.col("word") == start)).select("word").toArrow()["word"].to_numpy()
-    frequent = np.sort(often.view(np.uint64))
-
-    def code(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    with _shuffles_removed(spark):
+        counted = save(texts.mapInPandas(_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
+        sums = counted.agg(F.sum("n"), F.count("n")).first()
+        tokens, vocabulary = sums[0] or 0, sums[1]
+        often = counted.where(F.col("n") >= max(2, frequent_share * tokens)).toArrow().to_pandas()
+        often = often.assign(word=often["word"].to_numpy(np.int64).view(np.uint64)).sort_values("word")
+        n = often["n"].to_numpy(np.int64)
+        buckets = -(-tokens // bucket_tokens) or 1
+        layout = Layout(often["word"].to_numpy(), np.log10((n + 1) / (tokens + vocabulary + 1)),
+                        np.maximum(1, np.ceil(2 * n * buckets / max(1, tokens))).astype(np.int64) if buckets > 1 else np.ones(len(n), np.int64), buckets)
+
+        def code(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                yield batch.assign(word=layout.coded(batch["word"].to_numpy(np.int64).view(np.uint64)))
+
+        words = counted.mapInPandas(code, "word long, n long").withColumn("log_p", F.log10((F.col("n") + 1) / F.lit(float(tokens + vocabulary + 1))))
+        triples = save(texts.mapInPandas(_triples(layout, False), PACKED).groupBy("bucket").applyInPandas(_merge, PACKED), "triples")
+
+        found = save(triples.mapInPandas(_pairs(layout), "history long, word long, n long, split boolean, size int"), "pairs")
+        split = found.where("split").groupBy("history", "word").agg(F.sum("n").alias("n"))
+        kinds = found.where("size > 0").select("size", F.col("history").alias("n"), F.col("n").alias("pairs")).unionByName(
+            split.where(F.col("n") <= LARGEST_DISCOUNTED + 1).groupBy("n").agg(F.count("*").alias("pairs")).withColumn("size", F.lit(2)))
+        seen = {(row["size"], row["n"]): row["pairs"] for row in kinds.groupBy("size", "n").agg(F.sum("pairs").alias("pairs")).collect()}
+        ratios = tuple(np.array([0.0, *discounts({r: n for (s, r), n in seen.items() if s == size}).values(), 1.0]) for size in (2, 3))
+
+        rare = found.where("size = 0 and not split").select("history", "word").unionByName(split.where("word < 0").select("history", "word"))
+        shares = rare.join(words.where("word < 0"), "word").groupBy("history").agg(F.sum(F.pow(F.lit(10.0), "log_p")).alias("value"))
+        followers = split.select("history", "word", F.col("n").cast("double").alias("value")).unionByName(
+            shares.select("history", F.lit(RARE_WORDS).alias("word"), "value"))
+        followers = save(followers.mapInPandas(_handed_out(layout), "history long, word long, value double, bucket long")
+                         .groupBy("bucket").applyInPandas(_pack_followers, PACKED), "followers")
+    return Model(words, triples.unionByName(followers), layout, ratios, tokens, vocabulary)
+
+
+class _Table:
+    """Values by key; ``find`` returns those of the given keys and which of them are known."""
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray):
+        order = np.argsort(keys)
+        self.keys, self.values = keys[order], values[order]
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        if not len(self.keys):
+            return np.zeros(len(keys)), np.zeros(len(keys), bool)
+        order = np.argsort(keys)
+        at = np.empty(len(keys), np.int64)
+        at[order] = np.minimum(np.searchsorted(self.keys, keys[order]), len(self.keys) - 1)
+        known = self.keys[at] == keys
+        return np.where(known, self.values[at], 0.0), known
+
+
+def _sums(keys: np.ndarray, *weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    distinct, place = np.unique(keys, return_inverse=True)
+    return distinct, place, [np.bincount(place, w, len(distinct)) for w in weights]
+
+
+class Bucket:
+    """Probabilities of all words after the middle words of one bucket."""
+
+    def __init__(self, layout: Layout, ratios: tuple[np.ndarray, np.ndarray], triples: list[np.ndarray], followers: list[np.ndarray]):
+        self.layout = layout
+        middle, before, word, n = triples
+        history, follower, value = followers[0], followers[1], followers[2].view(float)
+        counted = follower != RARE_WORDS
+
+        whole = layout.pieces_of(middle) == 1
+        first, second, pair_n = _added_up([middle[whole], word[whole]], n[whole])
+        first, second = np.concatenate((first, history[counted])), np.concatenate((second, follower[counted]))
+        pair_n = np.concatenate((pair_n, value[counted]))
+        alone = np.where(second >= 0, 10 ** self._known(second), 0.0)
+        keys, place, (total, lower) = _sums(keyed(first), pair_n, alone)
+        p = self._discounted(ratios[0], pair_n) / (total[place] + 1)
+        rare, _ = _Table(keyed(history[~counted]), value[~counted]).find(keys)
+        self.after_one = _Table(keys, np.log10((1 - np.bincount(place, p, len(keys))) / (1 - lower - rare)))
+        self.pairs = _Table(keyed(first, second), np.log10(p))
+
+        lower = 10 ** self.pairs.find(keyed(middle, word))[0]
+        keys, place, (total, lower) = _sums(keyed(middle, before), n, lower)
+        p = self._discounted(ratios[1], n) / (total[place] + 1)
+        self.after_two = _Table(keys, np.log10((1 - np.bincount(place, p, len(keys))) / (1 - lower)))
+        self.triples = _Table(keyed(middle, before, word), np.log10(p))
+
+    def _known(self, words: np.ndarray) -> np.ndarray:
+        return self.layout.log_p[np.maximum(words, 0)] if len(self.layout.log_p) else np.zeros(len(words))
+
+    @staticmethod
+    def _discounted(ratio: np.ndarray, n: np.ndarray) -> np.ndarray:
+        return ratio[np.minimum(n, len(ratio) - 1).astype(np.int64)] * n
+
+    def score(self, middle: np.ndarray, before: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """log10 probability of each word, and which of them still lack that of a rare word by itself."""
+        lacking = np.zeros(len(word), bool)
+        score, found = self.triples.find(keyed(middle, before, word))
+        left = np.flatnonzero(~found)
+        score[left] = self.after_two.find(keyed(middle[left], before[left]))[0]
+        pair, found = self.pairs.find(keyed(middle[left], word[left]))
+        score[left] += pair
+        left = left[~found]
+        score[left] += self.after_one.find(keyed(middle[left]))[0] + np.where(word[left] >= 0, self._known(word[left]), 0.0)
+        lacking[left] = word[left] < 0
+        return score, lacking
+
+
+def _score(layout: Layout, ratios: tuple[np.ndarray, np.ndarray]) -> Callable:
+    """Sums per text over each packed part; rows with a ``word`` are rare words to look up, and how many of them backed off."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        number, parts, bucket = None, {}, None
         for batch in batches:
-            yield batch.assign(word=coded(batch["word"].to_numpy(np.int64).view(np.uint64), frequent))
-
-    log_p = F.log10((F.col("n") + 1) / F.lit(float(tokens + vocabulary + 1)))
-    words = save(counted.withColumn("log_p", F.when(F.col("word") == start, 0.0).otherwise(log_p)).mapInPandas(
-        code, "word long, n long, log_p double"), "words")
-
-    seen = Observation()
-    kinds = [F.count(F.when(F.col("n") == r, 1)).alias(str(r)) for r in range(1, LARGEST_DISCOUNTED + 2)]
-    pairs = texts.mapInPandas(_bigrams(frequent), "history long, word long, n long").groupBy("history", "word").agg(F.sum("n").alias("n"))
-    kept = save(pairs.observe(seen, *kinds), "bigram-counts")
-    ratios = discounts({int(r): n for r, n in seen.get.items()})
-
-    ratio = F.element_at(F.array(*(F.lit(ratios[r]) for r in sorted(ratios)), F.lit(1.0)), F.least("n", F.lit(len(ratios) + 1)).cast("int"))
-    share = save(
-        kept.join(words.select("word", "log_p"), "word")
-        .join(words.select(F.col("word").alias("history"), F.col("n").alias("history_n")), "history")
-        .select("history", "word", "n", "log_p", (ratio * F.col("n") / (F.col("history_n") + 1)).alias("p")), "discounted")
-    backoff = share.groupBy("history").agg(
-        F.log10((1 - F.sum("p")) / (1 - F.sum(F.pow(F.lit(10.0), "log_p")))).alias("log_backoff"))
-    bigrams = share.join(backoff, "history").select(
-        "history", "word", "n", (F.log10("p") - F.col("log_p") - F.col("log_backoff")).alias("gain"))
-    weighed = words.join(backoff.withColumnRenamed("history", "word"), "word", "left").select(
-        "word", "n", "log_p", F.coalesce("log_backoff", F.lit(0.0)).alias("log_backoff"))
-    return Model(save(weighed, "model-words"), save(bigrams, "model-bigrams"), frequent, tokens, vocabulary)
-
-
-def _sums(frequent: np.ndarray, known: np.ndarray, pair_keys: np.ndarray, gains: np.ndarray) -> Callable:
-    """One row per text with the sums over its frequent words and bigrams, and one per word or bigram to look up."""
-    width = len(frequent)
-
-    def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in _parts(batches):
-            distinct, place, lengths = _tokens(part["text"])
-            ids, text = part["doc_id"].to_numpy(np.int64), np.repeat(np.arange(len(part)), lengths)
-            codes = coded(distinct, frequent)
-            values = np.where(codes[:, None] >= 0, known[np.maximum(codes, 0)], 0.0) if width else np.zeros((len(codes), 2))
-            words = codes[place]
-            ends = np.cumsum(lengths) - 1
-            scored = np.delete(np.arange(len(words)), ends - lengths + 1)
-
-            history, word = words[scored - 1], words[scored]
-            gain, found = np.zeros(len(scored)), np.zeros(len(scored), bool)
-            common = np.flatnonzero((history >= 0) & (word >= 0))
-            if len(pair_keys):
-                keys = history[common] * width + word[common]
-                at = np.minimum(np.searchsorted(pair_keys, keys), len(pair_keys) - 1)
-                hit = pair_keys[at] == keys
-                found[common[hit]], gain[common[hit]] = True, gains[at[hit]]
-
-            def total(of: np.ndarray, weights: np.ndarray) -> np.ndarray:
-                return np.bincount(of, weights, len(part))
-
-            base = total(text, values[place, 0])
-            score = base + total(text, values[place, 1]) + total(text[scored], gain)
-            yield pd.DataFrame({"doc_id": ids, "history": OWN, "word": ids, "n_tokens": lengths - 1,
-                                "n_known": total(text[scored], word >= 0).astype(np.int64), "base": base, "score": score})
-            rare = word < 0
-            yield pd.DataFrame({
-                "doc_id": ids[text[scored]][np.concatenate((np.flatnonzero(rare), np.flatnonzero(~found)))],
-                "history": np.concatenate((np.full(rare.sum(), ALONE), history[~found])),
-                "word": np.concatenate((word[rare], word[~found])), "n_tokens": 0, "n_known": 0, "base": 0.0, "score": 0.0})
-
-    return look_up
-
-
-def score_texts(documents: DataFrame, model: Model, frequent_share: float = FREQUENT_SHARE) -> DataFrame:
+            for i, row in enumerate(batch.itertuples(index=False)):
+                if row.bucket != number:
+                    number, parts, bucket = row.bucket, {}, None
+                columns = _unpacked(batch.iloc[i: i + 1])
+                if row.kind != TEXTS:
+                    parts[row.kind] = columns
+                    continue
+                if bucket is None:
+                    nothing = np.zeros(0, np.int64)
+                    bucket = Bucket(layout, ratios, parts.get(TRIPLES, [nothing] * 4), parts.get(FOLLOWERS, [nothing] * 3))
+                    parts = {}
+                middle, before, word, text, n = columns
+                score, lacking = bucket.score(middle, before, word)
+                texts, place = np.unique(text, return_inverse=True)
+                common = word >= 0
+                ends = layout.coded(np.array([END]))[0]
+                yield pd.DataFrame({
+                    "doc_id": texts, "word": None, "n_tokens": np.bincount(place, n), "n_known": np.bincount(place, n * common),
+                    "copies": np.bincount(place, n * (word == ends)), "backed_off": 0,
+                    "base": np.bincount(place, n * np.where(common, bucket._known(word), 0.0)), "score": np.bincount(place, n * score)})
+                yield pd.DataFrame({
+                    "doc_id": text[~common], "word": word[~common], "n_tokens": n[~common], "n_known": 0, "copies": 0,
+                    "backed_off": (n * lacking)[~common], "base": 0.0, "score": 0.0})
+
+    return run
+
+
+def score_texts(documents: DataFrame, model: Model) -> DataFrame:
     """Score every row of ``doc_id`` and ``text``.
 
     Returns ``doc_id``, ``n_tokens`` (words and the end), ``n_known`` (seen in
@@ -206,27 +397,23 @@ def score_texts(documents: DataFrame, model: Model, frequent_share: float = FREQ
     and empty texts have only the end token.  Equal rows give one result; different texts of one
     ``doc_id`` give their mean.  Rows without ``doc_id`` are left out.
     """
-    width = len(model.frequent_words)
-    is_frequent = (F.col("n") >= max(2, frequent_share * model.tokens)) & (F.col("history") >= 0) & (F.col("word") >= 0)
-    known = model.words.where("word >= 0").select("word", "log_p", "log_backoff").toArrow().to_pandas().sort_values("word")
-    pairs = model.bigrams.where(is_frequent).select(
-        (F.col("history") * width + F.col("word")).alias("pair"), "gain").toArrow().to_pandas().sort_values("pair")
-    look_up = _sums(model.frequent_words, known[["log_p", "log_backoff"]].to_numpy(float),
-                    pairs["pair"].to_numpy(np.int64), pairs["gain"].to_numpy(float))
-
+    spark = documents.sparkSession
+    folder = scratch_path(spark, "language-scores")
     sought = documents.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInPandas(
-        look_up, "doc_id long, history long, word long, n_tokens long, n_known long, base double, score double")
-    nothing = F.lit(0.0)
-    entries = model.words.where("word < 0").select(
-        F.lit(ALONE).alias("history"), "word", F.col("log_p").alias("word_log_p"), (F.col("log_p") + F.col("log_backoff")).alias("gain")
-    ).unionByName(model.bigrams.where(~is_frequent).select("history", "word", nothing.alias("word_log_p"), "gain"))
-    # Entries are unique and spread evenly by their hashes, so a partition's share of them fits a hash table.
-    joined = sought.join(entries.hint("shuffle_hash"), ["history", "word"], "left")
-    alone, seen = F.col("history") == ALONE, F.col("gain").isNotNull()
-    missing = F.when(alone, -math.log10(model.tokens + model.vocabulary + 1)).otherwise(0.0)
-    copies = F.count(F.when(F.col("history") == OWN, 1))
-    return joined.groupBy("doc_id").agg(
-        F.floor(F.sum("n_tokens") / copies).alias("n_tokens"),
-        F.floor(F.sum(F.col("n_known") + (alone & seen).cast("long")) / copies).alias("n_known"),
-        (F.sum(F.col("base") + F.coalesce("word_log_p", missing)) / copies).alias("base_score"),
-        (F.sum(F.col("score") + F.coalesce("gain", missing)) / copies).alias("score"))
+        _triples(model.layout, True), PACKED)
+    with _shuffles_removed(spark):
+        model.buckets.unionByName(sought).repartition("bucket").sortWithinPartitions("bucket", "kind").mapInPandas(
+            _score(model.layout, model.ratios),
+            "doc_id long, word long, n_tokens long, n_known long, copies long, backed_off long, base double, score double",
+        ).write.parquet(folder)
+    sums = spark.read.parquet(folder)
+    unseen = -float(np.log10(model.tokens + model.vocabulary + 1))
+    rare = sums.where("word is not null").select("doc_id", "word", "n_tokens", "backed_off").join(
+        model.words.where("word < 0").select("word", "log_p"), "word", "left")
+    log_p = F.coalesce("log_p", F.lit(unseen))
+    rare = rare.select("doc_id", F.lit(0).alias("n_tokens"), F.when(F.col("log_p").isNotNull(), F.col("n_tokens")).otherwise(0).alias("n_known"),
+                       F.lit(0).alias("copies"), (F.col("n_tokens") * log_p).alias("base"), (F.col("backed_off") * log_p).alias("score"))
+    total = sums.where("word is null").select(rare.columns).unionByName(rare).groupBy("doc_id")
+    return total.agg(*(F.sum(c).alias(c) for c in rare.columns[1:])).select(
+        "doc_id", F.floor(F.col("n_tokens") / F.col("copies")).alias("n_tokens"), F.floor(F.col("n_known") / F.col("copies")).alias("n_known"),
+        (F.col("base") / F.col("copies")).alias("base_score"), (F.col("score") / F.col("copies")).alias("score"))
