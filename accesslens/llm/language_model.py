@@ -40,9 +40,9 @@ LARGEST_DISCOUNTED = 7
 #: Least share of all training tokens of a frequent word; at most ``1 / share`` of them exist.
 FREQUENT_SHARE = 5e-7
 #: Training tokens of a bucket, which one task holds in memory.
-BUCKET_TOKENS = 2_000_000
+BUCKET_TOKENS = 1_000_000
 #: Characters of the texts that a task counts together before it passes them on; bounds its memory.
-CHARACTERS_AT_ONCE = 8_000_000
+CHARACTERS_AT_ONCE = 4_000_000
 #: Numbers of the end token, which is scored, and of the start, which is only a history.
 END = np.uint64(1)
 START = np.uint64(2)
@@ -51,7 +51,9 @@ RARE_WORDS = -(1 << 63)
 
 CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 PACKED = "bucket long, kind int, width int, length long, packed binary"
-TRIPLES, FOLLOWERS, TEXTS = 0, 1, 2
+TRIPLES, FOLLOWERS, TEXTS, TOTALS = 0, 1, 2, 3
+#: Odd factors that keep the columns of a joint hash apart.
+FACTORS = [np.uint64(f) for f in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93)]
 
 
 class Model(NamedTuple):
@@ -66,24 +68,34 @@ class Model(NamedTuple):
 
 
 class Layout(NamedTuple):
-    """Hashes of the frequent words in order, their log10 probability, the pieces each is split into, and the number of buckets."""
+    """How words are numbered and triples dealt out.
+
+    ``frequent`` holds the sorted hashes of the frequent words and ``ranks``
+    their numbers, 0 for the most frequent.  By number, ``log_p`` has the log10
+    probability and ``pieces`` how many pieces the word's triples are split into.
+    """
 
     frequent: np.ndarray
+    ranks: np.ndarray
     log_p: np.ndarray
     pieces: np.ndarray
     buckets: int
 
     def coded(self, words: np.ndarray) -> np.ndarray:
-        """Place among the frequent words, or the negative hash of other words."""
+        """Rank among the frequent words, or the negative hash of other words."""
         hashed = -(words >> np.uint64(2)).astype(np.int64) - 1
         if not len(self.frequent):
             return hashed
         place = np.minimum(np.searchsorted(self.frequent, words), len(self.frequent) - 1)
-        return np.where(self.frequent[place] == words, place, hashed)
+        return np.where(self.frequent[place] == words, self.ranks[place], hashed)
 
     def pieces_of(self, words: np.ndarray) -> np.ndarray:
         return np.where(words >= 0, self.pieces[np.maximum(words, 0)], 1) if len(self.pieces) else np.ones(len(words), np.int64)
 
+    def known(self, words: np.ndarray) -> np.ndarray:
+        """log10 probability of frequent words by themselves."""
+        return self.log_p[np.maximum(words, 0)] if len(self.log_p) else np.zeros(len(words))
+
     def places(self, middle: np.ndarray, piece: np.ndarray) -> np.ndarray:
         """Numbers whose order puts buckets, and middle words inside them, together."""
         return keyed(middle, piece)
@@ -92,12 +104,29 @@ class Layout(NamedTuple):
         return ((places >> np.uint64(32)) * np.uint64(self.buckets) >> np.uint64(32)).astype(np.int64)
 
 
+def spread(codes: np.ndarray) -> np.ndarray:
+    """An evenly spread hash of each number."""
+    return mix(codes.astype(np.int64, copy=False).view(np.uint64) + np.uint64(1))
+
+
+def joint(*hashes: np.ndarray) -> np.ndarray:
+    """One hash per row of columns of hashes."""
+    return sum(h * factor for h, factor in zip(hashes, FACTORS))
+
+
 def keyed(*codes: np.ndarray) -> np.ndarray:
-    """One hash per row of the given columns."""
-    key = np.zeros(len(codes[0]), np.uint64)
-    for code in codes:
-        key = mix(key * np.uint64(0x9E3779B97F4A7C15) + code.astype(np.int64).view(np.uint64) + np.uint64(1))
-    return key
+    """One hash per row of columns of numbers."""
+    return joint(*map(spread, codes))
+
+
+def grouped(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A row of each distinct key, in the keys' order, and each row's place among the distinct keys."""
+    order = np.argsort(keys)
+    fresh = np.ones(len(keys), bool)
+    np.not_equal(keys[order[1:]], keys[order[:-1]], out=fresh[1:])
+    place = np.empty(len(keys), np.int64)
+    place[order] = np.cumsum(fresh) - 1
+    return order[fresh], place
 
 
 def pack(columns: list[np.ndarray]) -> bytes:
@@ -113,7 +142,7 @@ def unpack(packed: bytes, width: int, length: int) -> list[np.ndarray]:
 
 def _added_up(columns: list[np.ndarray], n: np.ndarray | None = None) -> list[np.ndarray]:
     """Distinct rows of the columns and how often each occurs."""
-    _, first, place = np.unique(keyed(*columns), return_index=True, return_inverse=True)
+    first, place = grouped(keyed(*columns))
     return [c[first] for c in columns] + [np.bincount(place, n, len(first)).astype(np.int64)]
 
 
@@ -148,17 +177,29 @@ def _triples(layout: Layout, by_text: bool) -> Callable:
             starts = np.cumsum(lengths) - lengths
             scored[starts] = scored[starts + 1] = False
             at = np.flatnonzero(scored)
-            columns = [words[at - 1], words[at - 2], words[at]]
+            columns, hashes = [words[at - 1], words[at - 2], words[at]], [tokens[at - 1], tokens[at - 2], tokens[at]]
             if by_text:
                 columns.append(np.repeat(part["doc_id"].to_numpy(np.int64), lengths - 2))
-            columns = _added_up(columns)
-            places = layout.places(columns[0], keyed(columns[1]) % layout.pieces_of(columns[0]).astype(np.uint64))
-            order = np.argsort(places)
-            yield _by_bucket(TEXTS if by_text else TRIPLES, layout.bucket(places[order]), [c[order] for c in columns])
+                hashes.append(spread(columns[-1]))
+            first, place = grouped(joint(*hashes))
+            places = layout.places(columns[0][first], spread(columns[1][first]) % layout.pieces_of(columns[0][first]).astype(np.uint64))
+            order = np.lexsort((first, places))
+            columns = [c[first[order]] for c in columns] + [np.bincount(place, minlength=len(first))[order]]
+            buckets = layout.bucket(places[order])
+            yield _by_bucket(TEXTS if by_text else TRIPLES, buckets, columns)
+            if by_text:
+                yield _by_bucket(TOTALS, buckets[:1].repeat(len(part)), _totals(layout, part["doc_id"].to_numpy(np.int64), words[at], lengths - 2))
 
     return count
 
 
+def _totals(layout: Layout, texts: np.ndarray, words: np.ndarray, lengths: np.ndarray) -> list[np.ndarray]:
+    """Per text: its id, number of tokens, number of frequent ones, and their log10 probability as bits."""
+    text, frequent = np.repeat(np.arange(len(texts)), lengths), words >= 0
+    base = np.bincount(text, np.where(frequent, layout.known(words), 0.0), len(texts))
+    return [texts, lengths, np.bincount(text, frequent, len(texts)).astype(np.int64), base.view(np.int64)]
+
+
 def _by_bucket(kind: int, buckets: np.ndarray, columns: list[np.ndarray]) -> pd.DataFrame:
     """One packed row for each run of equal buckets."""
     edges = np.flatnonzero(np.diff(buckets, prepend=-1, append=-1))
@@ -231,6 +272,12 @@ def discounts(counts_of_counts: dict[int, int], largest: int = LARGEST_DISCOUNTE
     return ratios
 
 
+def _remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a table that this run wrote and has no more use for."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    place.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(place, True)
+
+
 @contextmanager
 def _shuffles_removed(spark: SparkSession) -> Iterator[None]:
     """Let Spark delete the shuffle files of each job that ends inside, whose results are saved."""
@@ -260,7 +307,11 @@ def train(texts: DataFrame, frequent_share: float = FREQUENT_SHARE, bucket_token
         often = often.assign(word=often["word"].to_numpy(np.int64).view(np.uint64)).sort_values("word")
         n = often["n"].to_numpy(np.int64)
         buckets = -(-tokens // bucket_tokens) or 1
-        layout = Layout(often["word"].to_numpy(), np.log10((n + 1) / (tokens + vocabulary + 1)),
+        by_rank = np.argsort(-n, kind="stable")
+        ranks = np.empty(len(n), np.int64)
+        ranks[by_rank] = np.arange(len(n))
+        n = n[by_rank]
+        layout = Layout(often["word"].to_numpy(), ranks, np.log10((n + 1) / (tokens + vocabulary + 1)),
                         np.maximum(1, np.ceil(2 * n * buckets / max(1, tokens))).astype(np.int64) if buckets > 1 else np.ones(len(n), np.int64), buckets)
 
         def code(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -283,6 +334,7 @@ def train(texts: DataFrame, frequent_share: float = FREQUENT_SHARE, bucket_token
             shares.select("history", F.lit(RARE_WORDS).alias("word"), "value"))
         followers = save(followers.mapInPandas(_handed_out(layout), "history long, word long, value double, bucket long")
                          .groupBy("bucket").applyInPandas(_pack_followers, PACKED), "followers")
+        _remove_own(spark, f"{folder}/pairs")
     return Model(words, triples.unionByName(followers), layout, ratios, tokens, vocabulary)
 
 
@@ -304,8 +356,8 @@ class _Table:
 
 
 def _sums(keys: np.ndarray, *weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-    distinct, place = np.unique(keys, return_inverse=True)
-    return distinct, place, [np.bincount(place, w, len(distinct)) for w in weights]
+    first, place = grouped(keys)
+    return keys[first], place, [np.bincount(place, w, len(first)) for w in weights]
 
 
 class Bucket:
@@ -321,7 +373,7 @@ class Bucket:
         first, second, pair_n = _added_up([middle[whole], word[whole]], n[whole])
         first, second = np.concatenate((first, history[counted])), np.concatenate((second, follower[counted]))
         pair_n = np.concatenate((pair_n, value[counted]))
-        alone = np.where(second >= 0, 10 ** self._known(second), 0.0)
+        alone = np.where(second >= 0, 10 ** self.layout.known(second), 0.0)
         keys, place, (total, lower) = _sums(keyed(first), pair_n, alone)
         p = self._discounted(ratios[0], pair_n) / (total[place] + 1)
         rare, _ = _Table(keyed(history[~counted]), value[~counted]).find(keys)
@@ -334,9 +386,6 @@ class Bucket:
         self.after_two = _Table(keys, np.log10((1 - np.bincount(place, p, len(keys))) / (1 - lower)))
         self.triples = _Table(keyed(middle, before, word), np.log10(p))
 
-    def _known(self, words: np.ndarray) -> np.ndarray:
-        return self.layout.log_p[np.maximum(words, 0)] if len(self.layout.log_p) else np.zeros(len(words))
-
     @staticmethod
     def _discounted(ratio: np.ndarray, n: np.ndarray) -> np.ndarray:
         return ratio[np.minimum(n, len(ratio) - 1).astype(np.int64)] * n
@@ -350,7 +399,7 @@ class Bucket:
         pair, found = self.pairs.find(keyed(middle[left], word[left]))
         score[left] += pair
         left = left[~found]
-        score[left] += self.after_one.find(keyed(middle[left]))[0] + np.where(word[left] >= 0, self._known(word[left]), 0.0)
+        score[left] += self.after_one.find(keyed(middle[left]))[0] + np.where(word[left] >= 0, self.layout.known(word[left]), 0.0)
         lacking[left] = word[left] < 0
         return score, lacking
 
@@ -365,6 +414,11 @@ def _score(layout: Layout, ratios: tuple[np.ndarray, np.ndarray]) -> Callable:
                 if row.bucket != number:
                     number, parts, bucket = row.bucket, {}, None
                 columns = _unpacked(batch.iloc[i: i + 1])
+                if row.kind == TOTALS:
+                    texts, n, known, base = columns
+                    yield pd.DataFrame({"doc_id": texts, "word": None, "n_tokens": n, "n_known": known, "copies": 1, "backed_off": 0,
+                                        "base": base.view(float), "score": 0.0})
+                    continue
                 if row.kind != TEXTS:
                     parts[row.kind] = columns
                     continue
@@ -374,16 +428,12 @@ def _score(layout: Layout, ratios: tuple[np.ndarray, np.ndarray]) -> Callable:
                     parts = {}
                 middle, before, word, text, n = columns
                 score, lacking = bucket.score(middle, before, word)
-                texts, place = np.unique(text, return_inverse=True)
-                common = word >= 0
-                ends = layout.coded(np.array([END]))[0]
-                yield pd.DataFrame({
-                    "doc_id": texts, "word": None, "n_tokens": np.bincount(place, n), "n_known": np.bincount(place, n * common),
-                    "copies": np.bincount(place, n * (word == ends)), "backed_off": 0,
-                    "base": np.bincount(place, n * np.where(common, bucket._known(word), 0.0)), "score": np.bincount(place, n * score)})
-                yield pd.DataFrame({
-                    "doc_id": text[~common], "word": word[~common], "n_tokens": n[~common], "n_known": 0, "copies": 0,
-                    "backed_off": (n * lacking)[~common], "base": 0.0, "score": 0.0})
+                first, place = grouped(text)
+                yield pd.DataFrame({"doc_id": text[first], "word": None, "n_tokens": 0, "n_known": 0, "copies": 0, "backed_off": 0,
+                                    "base": 0.0, "score": np.bincount(place, n * score, len(first))})
+                rare = word < 0
+                yield pd.DataFrame({"doc_id": text[rare], "word": word[rare], "n_tokens": n[rare], "n_known": 0, "copies": 0,
+                                    "backed_off": (n * lacking)[rare], "base": 0.0, "score": 0.0})
 
     return run
 
@@ -404,7 +454,7 @@ def score_texts(documents: DataFrame, model: Model) -> DataFrame:
     with _shuffles_removed(spark):
         model.buckets.unionByName(sought).repartition("bucket").sortWithinPartitions("bucket", "kind").mapInPandas(
             _score(model.layout, model.ratios),
-            "doc_id long, word long, n_tokens long, n_known long, copies long, backed_off long, base double, score double",
+            "doc_id long, word long, n_tokens long, n_known long, copies long, backed_off long, base double, score float",
         ).write.parquet(folder)
     sums = spark.read.parquet(folder)
     unseen = -float(np.log10(model.tokens + model.vocabulary + 1))
