@@ -29,7 +29,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accesslens.llm.shingles import mix, word_hashes
@@ -49,7 +49,11 @@ START = np.uint64(2)
 #: Stands for a pair's word where a row holds what the rare words after a history have in all.
 RARE_WORDS = -(1 << 63)
 
-CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+#: Passes over the buckets in which texts are scored; each has its share of the texts in shuffle files.
+SCORING_PASSES = 2
+
+#: Settings of the jobs whose results are saved: Spark deletes their shuffle files as they end, and Python gets few rows at a time.
+SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true", "spark.sql.execution.arrow.maxRecordsPerBatch": "1000"}
 PACKED = "bucket long, kind int, width int, length long, packed binary"
 TRIPLES, FOLLOWERS, TEXTS, TOTALS = 0, 1, 2, 3
 #: Odd factors that keep the columns of a joint hash apart.
@@ -279,14 +283,16 @@ def _remove_own(spark: SparkSession, path: str) -> None:
 
 
 @contextmanager
-def _shuffles_removed(spark: SparkSession) -> Iterator[None]:
-    """Let Spark delete the shuffle files of each job that ends inside, whose results are saved."""
-    before = spark.conf.get(CLEAN_UP)
-    spark.conf.set(CLEAN_UP, "true")
+def _saving(spark: SparkSession) -> Iterator[None]:
+    """Run jobs with ``SETTINGS``, and restore the session's own afterwards."""
+    before = {name: spark.conf.get(name) for name in SETTINGS}
     try:
+        for name, value in SETTINGS.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.set(CLEAN_UP, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def train(texts: DataFrame, frequent_share: float = FREQUENT_SHARE, bucket_tokens: int = BUCKET_TOKENS) -> Model:
@@ -299,7 +305,7 @@ def train(texts: DataFrame, frequent_share: float = FREQUENT_SHARE, bucket_token
         return spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
 
     texts = texts.select("text")
-    with _shuffles_removed(spark):
+    with _saving(spark):
         counted = save(texts.mapInPandas(_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
         sums = counted.agg(F.sum("n"), F.count("n")).first()
         tokens, vocabulary = sums[0] or 0, sums[1]
@@ -438,7 +444,7 @@ def _score(layout: Layout, ratios: tuple[np.ndarray, np.ndarray]) -> Callable:
     return run
 
 
-def score_texts(documents: DataFrame, model: Model) -> DataFrame:
+def score_texts(documents: DataFrame, model: Model, passes: int = SCORING_PASSES) -> DataFrame:
     """Score every row of ``doc_id`` and ``text``.
 
     Returns ``doc_id``, ``n_tokens`` (words and the end), ``n_known`` (seen in
@@ -449,13 +455,18 @@ def score_texts(documents: DataFrame, model: Model) -> DataFrame:
     """
     spark = documents.sparkSession
     folder = scratch_path(spark, "language-scores")
-    sought = documents.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInPandas(
-        _triples(model.layout, True), PACKED)
-    with _shuffles_removed(spark):
-        model.buckets.unionByName(sought).repartition("bucket").sortWithinPartitions("bucket", "kind").mapInPandas(
-            _score(model.layout, model.ratios),
-            "doc_id long, word long, n_tokens long, n_known long, copies long, backed_off long, base double, score float",
-        ).write.parquet(folder)
+    documents = documents.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+
+    def sought(which: Column) -> DataFrame:
+        return documents.where(which).mapInPandas(_triples(model.layout, True), PACKED)
+
+    with _saving(spark):
+        for turn in range(passes):
+            share = sought(F.pmod(F.xxhash64("doc_id"), F.lit(passes)) == turn)
+            model.buckets.unionByName(share).repartition("bucket").sortWithinPartitions("bucket", "kind").mapInPandas(
+                _score(model.layout, model.ratios),
+                "doc_id long, word long, n_tokens long, n_known long, copies long, backed_off long, base double, score float",
+            ).write.mode("append").parquet(folder)
     sums = spark.read.parquet(folder)
     unseen = -float(np.log10(model.tokens + model.vocabulary + 1))
     rare = sums.where("word is not null").select("doc_id", "word", "n_tokens", "backed_off").join(
