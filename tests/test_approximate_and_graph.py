@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import itertools
 import math
+import random
+import re
+from datetime import datetime
 
 import numpy as np
 
+from accesslens.operators import graph
 from accesslens.plans import audit_analytics, cross_queries, graph_queries
 from accesslens.plans.sql import EVENT_TS, with_enriched
 from tests.conftest import duck, folder
@@ -149,6 +154,26 @@ def test_table_rank_matches_power_iteration(spark):
         assert got[node]["degree"] == int((w[idx[node]] > 0).sum())
 
 
+def _basket_rows(spark, baskets):
+    rows = [(user, datetime(2026, 3, 2, hour), node) for (user, hour), nodes in baskets.items() for node in nodes]
+    return spark.createDataFrame(rows, "user string, hour timestamp, node string")
+
+
+def test_pairs_are_counted_where_they_are_formed(spark, monkeypatch):
+    monkeypatch.setattr(graph, "PAIRS_IN_CELL", 20)
+    draw = random.Random(5)
+    baskets = {(f"u{u}", hour): draw.sample([f"d.t{t}" for t in range(40)], draw.choice([1, 2, 3, 25]))
+               for u in range(6) for hour in range(5)}
+    want = {}
+    for (user, _), nodes in baskets.items():
+        for pair in itertools.combinations(sorted(nodes), 2):
+            want.setdefault(pair, []).append(user)
+    pairs = graph.co_access_pairs(_basket_rows(spark, baskets))
+    assert {(r[0], r[1]): (r[2], r[3]) for r in pairs.collect()} == {p: (len(u), len(set(u))) for p, u in want.items()}
+    after_forming = re.split("Generate|Join", pairs._jdf.queryExecution().executedPlan().toString())[0]
+    assert "Aggregate" in after_forming and "Exchange" not in after_forming
+
+
 def test_stratified_sample_bounds_and_repeatability(spark):
     path = folder("sf0.1")
     sample = graph_queries.stratified_audit_sample(spark, path)
