@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import math
+import os
 import random
 import re
 from datetime import datetime
@@ -13,6 +14,7 @@ import numpy as np
 from accesslens.operators import graph
 from accesslens.plans import audit_analytics, cross_queries, graph_queries
 from accesslens.plans.sql import EVENT_TS, with_enriched
+from accesslens.session import shared_dir
 from tests.conftest import duck, folder
 
 
@@ -174,6 +176,20 @@ def test_pairs_are_counted_where_they_are_formed(spark, monkeypatch):
     assert "Aggregate" in after_forming and "Exchange" not in after_forming
 
 
+def _bytes_under(place):
+    return sum(os.path.getsize(os.path.join(where, name)) for where, _, names in os.walk(place) for name in names)
+
+
+def test_table_rank_saves_no_pairs(spark):
+    rows = _basket_rows(spark, {("u", 1): [f"d.t{t}" for t in range(600)], ("v", 1): ["d.alone"]})
+    place = shared_dir(spark).removeprefix("file:")
+    before = _bytes_under(place)
+    ranks = {r["node"]: r for r in graph.table_rank(rows).collect()}
+    assert _bytes_under(place) - before < 1_000_000
+    assert ranks["d.alone"]["degree"] == 0 and ranks["d.t7"]["degree"] == 599
+    assert abs(sum(r["rank"] for r in ranks.values()) - 1) < 1e-9
+
+
 def test_stratified_sample_bounds_and_repeatability(spark):
     path = folder("sf0.1")
     sample = graph_queries.stratified_audit_sample(spark, path)
