@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from accesslens.llm.components import connected_components
 from accesslens.llm.shingles import distinct, mix, shingle_set
-from accesslens.session import scratch_path
+from accesslens.session import FREE_SHUFFLES, scratch_path, using
 
 SIMILARITY = Fraction(4, 5)
 #: A key is frequent when more texts than this hold it.
@@ -220,6 +220,11 @@ def similar_texts(documents: DataFrame) -> DataFrame:
     without ``doc_id`` are left out, repeated rows are repeated, other columns
     are ignored.
     """
+    with using(documents.sparkSession, FREE_SHUFFLES):
+        return _similar_texts(documents)
+
+
+def _similar_texts(documents: DataFrame) -> DataFrame:
     spark = documents.sparkSession
     folder = scratch_path(spark, "similar-texts")
 
