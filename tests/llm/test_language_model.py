@@ -4,9 +4,12 @@ import math
 import random
 from collections import Counter
 
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from accesslens.llm import language_model
+from accesslens.session import using
 
 END = "</end>"
 
@@ -86,3 +89,14 @@ def test_probabilities_after_each_history_sum_to_one(spark, texts):
     before = math.log10(direct.p("<start>", "<start>", "the")) + math.log10(direct.p("<start>", "the", "a"))
     total = sum(10 ** (scores[i] - before - math.log10(direct.p("a", w, END))) for i, w in enumerate(words))
     assert total + 10 ** (scores[len(words)] - before) == pytest.approx(1)
+
+
+def test_large_packed_rows_reach_python_a_few_at_a_time(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pd.DataFrame({"bytes": [int(batch["packed"].str.len().sum())]})
+
+    rows = spark.range(0, 40, 1, 1).select(F.encode(F.repeat(F.lit("x"), 1_000_000), "utf-8").alias("packed"))
+    with using(spark, language_model.SETTINGS):
+        seen = [r[0] for r in rows.mapInPandas(sizes, "bytes long").collect()]
+    assert sum(seen) == 40_000_000 and max(seen) <= 6_000_000
