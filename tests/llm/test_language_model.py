@@ -2,8 +2,10 @@
 
 import math
 import random
+import tracemalloc
 from collections import Counter
 
+import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
@@ -100,3 +102,20 @@ def test_large_packed_rows_reach_python_a_few_at_a_time(spark):
     with using(spark, language_model.SETTINGS):
         seen = [r[0] for r in rows.mapInPandas(sizes, "bytes long").collect()]
     assert sum(seen) == 40_000_000 and max(seen) <= 6_000_000
+
+
+def test_triples_are_given_up_while_a_bucket_is_built():
+    n, draw = 200_000, np.random.default_rng(5)
+    nothing, ratios = np.zeros(0, np.int64), (np.full(9, 0.5),) * 2
+    layout = language_model.Layout(nothing.view(np.uint64), nothing, np.zeros(0), nothing, 1)
+    packed = language_model.pack([draw.integers(-n, 0, n), draw.integers(-n, 0, n), np.arange(-n, 0), np.ones(n, np.int64)])
+    rows = pd.DataFrame([(0, language_model.TRIPLES, 4, n, packed), (0, language_model.TEXTS, 5, 1, language_model.pack([np.full(1, -1)] * 5))],
+                        columns=["bucket", "kind", "width", "length", "packed"])
+    tracemalloc.start()
+    try:
+        found = pd.concat(language_model._score(layout, ratios)(iter([rows])))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(found) == 2
+    assert peak < 5.5 * 32 * n  # four columns of 8 bytes
