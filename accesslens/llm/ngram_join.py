@@ -36,6 +36,7 @@ HUBS = 3
 BLOCK = 1000
 #: Candidate keys are shortened to so many bits; a clash costs a verification, not a wrong link.
 KEY_BITS = 48
+#: Most ids, or pairs of ids, that are sent to every task.
 BROADCAST_IDS = 1_000_000
 
 
@@ -100,12 +101,15 @@ SETS = "doc_id long, shingles array<long>"
 
 
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs whose sets are similar. Sets are compared row by row, so no batch of them is ever held."""
+    """The pairs whose sets are similar, from saved pairs. Sets are compared row by row, so no batch of them is ever held.
+
+    Sets are far larger than pairs, so pairs go to the first sets while they are few.
+    """
     first = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("set_a"))
     second = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("set_b"))
     shared = F.size(F.array_intersect("set_a", "set_b"))
     union = F.size("set_a") + F.size("set_b") - shared
-    return pairs.join(first, "a").join(second, "b").where(
+    return _sent(pairs).join(first, "a").join(second, "b").where(
         shared * SIMILARITY.denominator >= union * SIMILARITY.numerator).select(pairs.columns)
 
 
@@ -117,10 +121,14 @@ def _stars(links: DataFrame) -> DataFrame:
     return hubs.select(F.explode(ends).alias("link")).select("link.*").distinct()
 
 
+def _sent(ids: DataFrame) -> DataFrame:
+    """The same rows of ids, to be broadcast only while they are few."""
+    return F.broadcast(ids) if ids.limit(BROADCAST_IDS + 1).count() <= BROADCAST_IDS else ids
+
+
 def _only(rows: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
-    """Rows with (or, by ``left_anti``, without) one of the ids, which are broadcast only while they are few."""
-    few = ids.limit(BROADCAST_IDS + 1).count() <= BROADCAST_IDS
-    return rows.join(F.broadcast(ids) if few else ids, "doc_id", how)
+    """Rows with (or, by ``left_anti``, without) one of the ids."""
+    return rows.join(_sent(ids), "doc_id", how)
 
 
 def _cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -190,7 +198,8 @@ def _links_of_frequent(heavy: DataFrame, links: DataFrame, save) -> DataFrame:
         F.array_distinct(F.flatten(F.collect_set("hubs.hub"))).alias("hubs"),
         F.collect_set(F.col("hubs")[0]["hub"]).alias("clusters")), "hubs")
     to_hubs = near.select(F.col("doc_id").alias("a"), F.explode("hubs").alias("b")).where("a != b")
-    checked = save(_verified(pairs.withColumn("to_hub", F.lit(False)).unionByName(to_hubs.withColumn("to_hub", F.lit(True))), heavy), "checked")
+    sought = save(pairs.withColumn("to_hub", F.lit(False)).unionByName(to_hubs.withColumn("to_hub", F.lit(True))), "pairs-of-frequent")
+    checked = save(_verified(sought, heavy), "checked")
     links = save(links.unionByName(checked.where("NOT to_hub").select("a", "b")).unionByName(_stars(checked.where("to_hub"))), "links-of-frequent")
 
     placed = near.select("doc_id", F.explode("clusters").alias("cluster")).join(
